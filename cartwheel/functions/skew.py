@@ -1,0 +1,68 @@
+"""Equi-joins that stay balanced when one key holds a large share of the rows.
+
+A product bought by a third of all customers turns a self-join on product into
+one enormous task.  :func:`salted_join` splits every hot key of the left side
+into several salt buckets (by a hash of other columns) and copies the matching
+right-side rows once per bucket, so the work of one key is shared by several
+tasks.  Keys are found hot from their row counts inside the same plan; nothing
+is collected to the driver, and cold keys pass through with a single bucket.
+Adaptive execution still splits skewed shuffle partitions on top of this.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows one key may produce in a single join task before the key is split.
+DEFAULT_ROWS_PER_BUCKET = 2_000_000
+# Upper bound on buckets per key: the right side is copied this many times.
+DEFAULT_MAX_BUCKETS = 64
+
+_SALT = "__salt"
+_BUCKETS = "__buckets"
+
+
+def key_buckets(left: DataFrame, right: DataFrame | None, keys: list[str],
+                rows_per_bucket: int, max_buckets: int) -> DataFrame:
+    """Per hot key, the number of salt buckets it is split into (> 1 only).
+
+    Without ``right`` a key's load is its left row count; with ``right`` it is
+    the number of joined rows the key produces (left rows x right rows), which
+    is what a many-to-many join task actually has to emit.
+    """
+    load = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
+    if right is not None:
+        right_rows = right.groupBy(*keys).agg(F.count(F.lit(1)).alias("__right_rows"))
+        load = load.join(right_rows, keys).select(
+            *keys, (F.col("__rows") * F.col("__right_rows")).alias("__rows"))
+    buckets = F.least(F.ceil(F.col("__rows") / F.lit(rows_per_bucket)),
+                      F.lit(max_buckets)).cast("int")
+    return (load.select(*keys, buckets.alias(_BUCKETS))
+            .where(F.col(_BUCKETS) > 1))
+
+
+def salted_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner",
+                *, salt_by: list[str] | None = None, by_output: bool = True,
+                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                max_buckets: int = DEFAULT_MAX_BUCKETS) -> DataFrame:
+    """``left.join(right, keys, how)`` with hot keys split over buckets.
+
+    ``salt_by`` names left columns hashed to pick a row's bucket (default: all
+    non-key columns).  With ``by_output`` a key is hot when it produces many
+    joined rows; otherwise when it has many left rows.  Only ``inner`` and
+    ``left`` joins are supported, since copies of right rows must never surface
+    unmatched.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("salted_join supports inner and left joins")
+    hot = key_buckets(left, right if by_output else None, keys, rows_per_bucket, max_buckets)
+    salt_cols = salt_by or [c for c in left.columns if c not in keys]
+    n = F.coalesce(F.col(_BUCKETS), F.lit(1))
+    salted_left = (left.join(hot, keys, "left")
+                   .withColumn(_SALT, F.pmod(F.xxhash64(*salt_cols), n).cast("int"))
+                   .drop(_BUCKETS))
+    salted_right = (right.join(hot, keys, "left")
+                    .withColumn(_SALT, F.explode(F.sequence(F.lit(0), n - 1)))
+                    .drop(_BUCKETS))
+    return salted_left.join(salted_right, keys + [_SALT], how).drop(_SALT)
