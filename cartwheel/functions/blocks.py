@@ -1,0 +1,145 @@
+"""Block-partitioned sparse matrix products on Spark.
+
+Several graph measures are matrix products over the purchase matrix
+``A[customer, product]``: co-purchase overlaps are ``A A^T`` and landing scores
+``A G`` with a product-pair weight matrix ``G``.  Computing them as a join
+followed by an aggregation makes every task hold a hash map over almost all
+output keys, which spills badly once the output is dense.
+
+Instead, as in a distributed block matrix product, Spark assigns rows and
+columns to a grid of blocks by hashing their ids, copies each operand's rows to
+every block of the other axis, and cogroups the two sides per block.  Each task
+then multiplies one block with a small numpy kernel: an exact dense product
+when the block is small enough, otherwise a sparse pair expansion accumulated
+with ``bincount`` in bounded chunks.  Spark does all partitioning, shuffling
+and the final merge across blocks; a hot product or customer is spread over
+the grid like any other.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest dense operand or result tile (cells) a task builds in memory.
+MAX_DENSE_CELLS = 1 << 24
+# Largest number of expanded pairs handled at once on the sparse path.
+PAIR_CHUNK = 1 << 22
+# Upper bound on rows of one operand that a single block may hold.
+MAX_BLOCK_ROWS = 4_000_000
+
+
+def block_of(col: str, n: int) -> Column:
+    """Block index in ``[0, n)`` of an id column (a stable hash, not the id's order)."""
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(n)).cast("int")
+
+
+def copies(first: Column | int, last: Column | int) -> Column:
+    """One row per block index in ``[first, last]`` (explode of a sequence)."""
+    first_c = first if isinstance(first, Column) else F.lit(first)
+    last_c = last if isinstance(last, Column) else F.lit(last)
+    return F.explode(F.sequence(first_c, last_c))
+
+
+@dataclass(frozen=True)
+class EdgeStats:
+    """Sizes of a purchase-edge table, used to size the block grid."""
+
+    rows: int
+    customers: int
+    products: int
+    sum_sq_degree: int
+    parallelism: int
+
+    @classmethod
+    def of(cls, edges: DataFrame) -> "EdgeStats":
+        degrees = edges.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
+        per_customer = degrees.agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("customers"),
+                                   F.sum(F.col("n") * F.col("n")).alias("sum_sq"))
+        per_product = edges.agg(F.approx_count_distinct("product_id").alias("products"))
+        row = per_customer.crossJoin(per_product).first()
+        parallelism = edges.sparkSession.sparkContext.defaultParallelism
+        return cls(rows=int(row["rows"] or 0), customers=int(row["customers"] or 0),
+                   products=int(row["products"] or 0), sum_sq_degree=int(row["sum_sq"] or 0),
+                   parallelism=max(1, parallelism))
+
+
+def grid(left_rows: int, right_rows: int, out_rows: int, out_cols: int, parallelism: int,
+         max_block_rows: int = MAX_BLOCK_ROWS, max_cells: int = MAX_DENSE_CELLS) -> tuple[int, int]:
+    """Row and column block counts for a product with the given operand sizes.
+
+    Rows split the left operand (so a block holds at most ``max_block_rows``
+    of it); columns split the right operand likewise; and together they keep a
+    block's result tile within ``max_cells`` while giving at least two blocks
+    per core.
+    """
+    row_blocks = max(1, math.ceil(left_rows / max_block_rows))
+    col_blocks = max(1, math.ceil(right_rows / max_block_rows),
+                     math.ceil(2 * parallelism / row_blocks),
+                     math.ceil(out_rows * out_cols / (row_blocks * max_cells)))
+    return row_blocks, col_blocks
+
+
+def sparse_product(li: np.ndarray, lk: np.ndarray, lv: np.ndarray,
+                   rk: np.ndarray, rj: np.ndarray, rw: np.ndarray,
+                   n_i: int, n_k: int, n_j: int) -> np.ndarray:
+    """Dense ``(n_i, n_j)`` result of ``L @ R`` for coordinate lists.
+
+    ``L[li, lk] = lv`` and ``R[rk, rj] = rw`` with integer index arrays; each
+    (row, column) pair appears at most once per operand.  Values are float64,
+    exact for integer sums below 2**53.
+    """
+    out = np.zeros((n_i, n_j))
+    if n_i == 0 or n_j == 0 or len(li) == 0 or len(rk) == 0:
+        return out
+    dense_flops = n_i * n_k * n_j
+    counts_k = np.bincount(rk, minlength=n_k)
+    pairs = int(counts_k[lk].sum())
+    if (n_i * n_k <= MAX_DENSE_CELLS and n_k * n_j <= MAX_DENSE_CELLS
+            and dense_flops <= 64 * max(pairs, 1)):
+        lm = np.zeros((n_i, n_k))
+        lm[li, lk] = lv
+        rm = np.zeros((n_k, n_j))
+        rm[rk, rj] = rw
+        return lm @ rm
+    order = np.argsort(rk, kind="stable")
+    rj_sorted, rw_sorted = rj[order], rw[order]
+    starts = np.concatenate(([0], np.cumsum(counts_k)[:-1]))
+    flat = out.reshape(-1)
+    row_pairs = counts_k[lk]
+    bounds = np.searchsorted(np.cumsum(row_pairs), np.arange(PAIR_CHUNK, pairs + PAIR_CHUNK,
+                                                             PAIR_CHUNK), side="right")
+    begin = 0
+    for end in np.unique(np.concatenate((bounds, [len(li)]))):
+        end = int(max(end, begin + 1)) if begin < len(li) else begin
+        if end <= begin:
+            continue
+        n = row_pairs[begin:end]
+        total = int(n.sum())
+        if total:
+            offsets = np.repeat(starts[lk[begin:end]] - np.concatenate(([0], np.cumsum(n)[:-1])), n)
+            idx = offsets + np.arange(total)
+            keys = np.repeat(li[begin:end], n) * n_j + rj_sorted[idx]
+            flat += np.bincount(keys, weights=np.repeat(lv[begin:end], n) * rw_sorted[idx],
+                                minlength=n_i * n_j)
+        begin = end
+    return out
+
+
+def top_k_per_row(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """(row, column) of each row's ``k`` largest positive entries.
+
+    Ties go to the smaller column index, so callers order columns by id.
+    """
+    if scores.size == 0:
+        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+    kk = min(k, scores.shape[1])
+    order = np.argsort(-scores, axis=1, kind="stable")[:, :kk]
+    rows = np.repeat(np.arange(scores.shape[0]), kk)
+    cols = order.reshape(-1)
+    keep = scores[rows, cols] > 0.5
+    return rows[keep], cols[keep]

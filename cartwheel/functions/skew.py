@@ -24,15 +24,18 @@ _BUCKETS = "__buckets"
 
 
 def key_buckets(left: DataFrame, right: DataFrame | None, keys: list[str],
-                rows_per_bucket: int, max_buckets: int) -> DataFrame:
+                rows_per_bucket: int, max_buckets: int, symmetric: bool = False) -> DataFrame:
     """Per hot key, the number of salt buckets it is split into (> 1 only).
 
     Without ``right`` a key's load is its left row count; with ``right`` it is
     the number of joined rows the key produces (left rows x right rows), which
-    is what a many-to-many join task actually has to emit.
+    is what a many-to-many join task actually has to emit.  ``symmetric`` marks
+    a self-join whose sides have equal row counts per key, counted once.
     """
     load = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
-    if right is not None:
+    if symmetric:
+        load = load.select(*keys, (F.col("__rows") * F.col("__rows")).alias("__rows"))
+    elif right is not None:
         right_rows = right.groupBy(*keys).agg(F.count(F.lit(1)).alias("__right_rows"))
         load = load.join(right_rows, keys).select(
             *keys, (F.col("__rows") * F.col("__right_rows")).alias("__rows"))
@@ -44,19 +47,22 @@ def key_buckets(left: DataFrame, right: DataFrame | None, keys: list[str],
 
 def salted_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner",
                 *, salt_by: list[str] | None = None, by_output: bool = True,
+                symmetric: bool = False,
                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
                 max_buckets: int = DEFAULT_MAX_BUCKETS) -> DataFrame:
     """``left.join(right, keys, how)`` with hot keys split over buckets.
 
     ``salt_by`` names left columns hashed to pick a row's bucket (default: all
     non-key columns).  With ``by_output`` a key is hot when it produces many
-    joined rows; otherwise when it has many left rows.  Only ``inner`` and
+    joined rows (``symmetric``: a self-join, counted from the left side
+    only); otherwise when it has many left rows.  Only ``inner`` and
     ``left`` joins are supported, since copies of right rows must never surface
     unmatched.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    hot = key_buckets(left, right if by_output else None, keys, rows_per_bucket, max_buckets)
+    hot = key_buckets(left, right if by_output else None, keys, rows_per_bucket, max_buckets,
+                      symmetric and by_output)
     salt_cols = salt_by or [c for c in left.columns if c not in keys]
     n = F.coalesce(F.col(_BUCKETS), F.lit(1))
     salted_left = (left.join(hot, keys, "left")

@@ -10,6 +10,7 @@ patterns of fixed length are plain equi-joins.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame
@@ -104,26 +105,33 @@ def load_catalog(products: DataFrame, aisles: DataFrame) -> Catalog:
 
 def build_graph(products: DataFrame, aisles: DataFrame, counts: DataFrame,
                 event_counts: DataFrame, similarity_k: int = 3,
-                similarity_cutoff: float = 0.1) -> Graph:
+                similarity_cutoff: float = 0.1,
+                materialize: Callable[[DataFrame], DataFrame] | None = None) -> Graph:
     """Assemble the graph in dependency order: catalog, purchases, interactions, similarity.
 
     ``counts`` are purchase counts and ``event_counts`` the stacked per-source
-    event counts (with ``source_index``).  Nothing is computed until a table is
-    used or stored.
+    event counts (with ``source_index``).  ``materialize`` (for example
+    :func:`cartwheel.session.cut_lineage`) is applied to the purchase and
+    interaction edges, which every later stage reads; without it nothing is
+    computed until a table is used or stored.
     """
+    from cartwheel.functions.blocks import EdgeStats
     from cartwheel.operators import similarity
 
+    keep = materialize or (lambda df: df)
     cat = load_catalog(products, aisles)
-    edges = purchase_edges(counts, products)
+    edges = keep(purchase_edges(counts, products))
     customers = customer_vertices(edges)
     valid = valid_interactions(prepare.known_events(event_counts), customers, products)
-    pairs = similarity.jaccard_pairs(edges, similarity_cutoff)
+    interactions = keep(interaction_edges(valid))
+    stats = EdgeStats.of(edges) if materialize else None
+    pairs = similarity.jaccard_pairs(edges, similarity_cutoff, stats=stats)
     return Graph(product_vertices=cat.product_vertices,
                  category_vertices=cat.category_vertices,
                  product_categories=cat.product_categories,
                  customer_vertices=customers,
                  purchase_edges=edges,
-                 interaction_edges=interaction_edges(valid),
+                 interaction_edges=interactions,
                  similar_customers=similarity.similar_customers(pairs, similarity_k))
 
 

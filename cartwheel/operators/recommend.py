@@ -28,9 +28,12 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.functions import blocks
 from cartwheel.functions.columns import CART, LANDING, VIEW, top_k
 from cartwheel.functions.skew import salted_join
 from cartwheel.operators import catalog, graph, prepare
@@ -53,7 +56,8 @@ def product_pair_weights(edges: DataFrame) -> DataFrame:
     shared = edges.select("customer_id", F.col("product_id").alias("shared_product_id"),
                           F.col("total_order").alias("t"))
     other = edges.select("customer_id", "product_id")
-    return (salted_join(shared, other, ["customer_id"], salt_by=["shared_product_id"])
+    return (salted_join(shared, other, ["customer_id"], salt_by=["shared_product_id"],
+                        symmetric=True)
             .groupBy("shared_product_id", "product_id")
             .agg(F.sum("t").alias("g")))
 
@@ -64,26 +68,138 @@ def _restrict(df: DataFrame, customers: DataFrame | None) -> DataFrame:
     return df.join(customers.select("customer_id").distinct(), "customer_id", "left_semi")
 
 
-def landing_scores(edges: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+_SCORE_SCHEMA = "customer_id long, product_id long, score long"
+
+
+def _landing_block_kernel(k: int | None):
+    """Per block: scores of the block's customers for the block's products.
+
+    ``bought`` holds every purchase (u, s, t) of the block's customers and
+    ``weights`` every ``G(s, r)`` whose r falls in the block's product range,
+    so each block sees all the paths of its (u, r) cells.
+    """
+
+    def kernel(bought: pd.DataFrame, weights: pd.DataFrame) -> pd.DataFrame:
+        if bought.empty or weights.empty:
+            return pd.DataFrame({"customer_id": [], "product_id": [], "score": []})
+        u_vals, u_idx = np.unique(bought["customer_id"].to_numpy(), return_inverse=True)
+        a_s = bought["product_id"].to_numpy()
+        a_t = bought["total_order"].to_numpy().astype(np.float64)
+        g_s = weights["shared_product_id"].to_numpy()
+        g_r = weights["product_id"].to_numpy()
+        g_w = weights["g"].to_numpy().astype(np.float64)
+        s_vals = np.unique(g_s)
+        r_vals = np.unique(g_r)
+        s_pos = np.minimum(np.searchsorted(s_vals, a_s), len(s_vals) - 1)
+        on_s = s_vals[s_pos] == a_s
+        gs_idx = np.searchsorted(s_vals, g_s)
+        gr_idx = np.searchsorted(r_vals, g_r)
+        scores = blocks.sparse_product(u_idx[on_s], s_pos[on_s], np.ones(int(on_s.sum())),
+                                       gs_idx, gr_idx, g_w,
+                                       len(u_vals), len(s_vals), len(r_vals))
+        # Remove the paths through the customer itself and through r == s for
+        # products the customer owns: A(u,r) (Tot(u) + Pop(r) - t(u,r)), with
+        # Pop(r) = G(r, r).
+        totals = np.bincount(u_idx, weights=a_t, minlength=len(u_vals))
+        popularity = np.zeros(len(r_vals))
+        diagonal = g_s == g_r
+        popularity[gr_idx[diagonal]] = g_w[diagonal]
+        r_pos = np.minimum(np.searchsorted(r_vals, a_s), len(r_vals) - 1)
+        own = r_vals[r_pos] == a_s
+        ou, orr = u_idx[own], r_pos[own]
+        scores[ou, orr] -= totals[ou] + popularity[orr] - a_t[own]
+        return _finish_landing(scores, u_vals, r_vals, k)
+
+    return kernel
+
+
+def _finish_landing(scores: np.ndarray, u_vals: np.ndarray, r_vals: np.ndarray,
+                    k: int | None) -> pd.DataFrame:
+    if k is None:
+        rows, cols = np.nonzero(scores > 0.5)
+    else:
+        rows, cols = blocks.top_k_per_row(scores, k)
+    return pd.DataFrame({"customer_id": u_vals[rows], "product_id": r_vals[cols],
+                         "score": np.rint(scores[rows, cols]).astype(np.int64)})
+
+
+def _landing_local_kernel(k: int | None):
+    """Per product block, when every purchase fits in one task.
+
+    ``rows`` are all purchases (c, s, t), flagged ``in_block`` when the product
+    falls in this block and ``scored`` when the customer is to be scored.  The
+    block's weight columns ``G[:, block] = T^T A[:, block]`` are computed here
+    from the same rows, then the scores as in :func:`_landing_block_kernel`.
+    """
+
+    def kernel(rows: pd.DataFrame) -> pd.DataFrame:
+        in_block = rows["in_block"].to_numpy()
+        scored = rows["scored"].to_numpy()
+        if not in_block.any() or not scored.any():
+            return pd.DataFrame({"customer_id": [], "product_id": [], "score": []})
+        c_vals, c_idx = np.unique(rows["customer_id"].to_numpy(), return_inverse=True)
+        p = rows["product_id"].to_numpy()
+        s_vals, s_idx = np.unique(p, return_inverse=True)
+        t = rows["total_order"].to_numpy().astype(np.float64)
+        r_vals, r_sub = np.unique(p[in_block], return_inverse=True)
+        weights = blocks.sparse_product(s_idx, c_idx, t, c_idx[in_block], r_sub,
+                                        np.ones(int(in_block.sum())),
+                                        len(s_vals), len(c_vals), len(r_vals))
+        u_vals, u_idx = np.unique(c_idx[scored], return_inverse=True)
+        ws, wr = np.nonzero(weights)
+        scores = blocks.sparse_product(u_idx, s_idx[scored], np.ones(int(scored.sum())),
+                                       ws, wr, weights[ws, wr],
+                                       len(u_vals), len(s_vals), len(r_vals))
+        totals = np.bincount(u_idx, weights=t[scored], minlength=len(u_vals))
+        popularity = weights[np.searchsorted(s_vals, r_vals), np.arange(len(r_vals))]
+        own = in_block & scored
+        own_u = np.searchsorted(u_vals, c_idx[own])
+        own_r = np.searchsorted(r_vals, p[own])
+        scores[own_u, own_r] -= totals[own_u] + popularity[own_r] - t[own]
+        return _finish_landing(scores, c_vals[u_vals], r_vals, k)
+
+    return kernel
+
+
+def landing_scores(edges: DataFrame, customers: DataFrame | None = None,
+                   k: int | None = None, stats: blocks.EdgeStats | None = None) -> DataFrame:
     """(customer_id, product_id, score) for every pair reached by a three-hop path.
 
     ``customers`` optionally limits the scored customers; neighbours and the
-    weights always range over all purchase edges.
+    weights always range over all purchase edges.  With ``k`` only each
+    block's best ``k`` products per customer are returned, a superset of the
+    overall top ``k`` that :func:`recommend_landing` then merges.
+
+    The product ``A G`` runs on a grid of customer blocks x product blocks
+    (see :mod:`cartwheel.functions.blocks`).  When all purchases fit in one
+    block row, each product block gets every purchase and derives its own
+    weight columns; otherwise ``G`` is computed by Spark, copied to every
+    customer block, and cogrouped with that block's purchases.  Sizing the grid
+    reads a few counts of ``edges``.
     """
-    weights = product_pair_weights(edges)
-    bought = _restrict(edges.select("customer_id", F.col("product_id").alias("shared_product_id")),
-                       customers)
-    paths = (salted_join(bought, weights, ["shared_product_id"], salt_by=["customer_id"])
-             .select("customer_id", "product_id", F.col("g").alias("w")))
-    totals = edges.groupBy("customer_id").agg(F.sum("total_order").alias("tot"))
-    popularity = edges.groupBy("product_id").agg(F.sum("total_order").alias("pop"))
-    corrections = (_restrict(edges.select("customer_id", "product_id", "total_order"), customers)
-                   .join(totals, "customer_id").join(popularity, "product_id")
-                   .select("customer_id", "product_id",
-                           (F.col("total_order") - F.col("tot") - F.col("pop")).alias("w")))
-    return (paths.unionByName(corrections)
-            .groupBy("customer_id", "product_id").agg(F.sum("w").cast("long").alias("score"))
-            .where(F.col("score") > 0))
+    stats = stats or blocks.EdgeStats.of(edges)
+    row_blocks, col_blocks = blocks.grid(stats.rows, stats.sum_sq_degree, stats.customers,
+                                         stats.products, stats.parallelism)
+    purchases = edges.select("customer_id", "product_id", "total_order")
+    if row_blocks == 1:
+        if customers is None:
+            purchases = purchases.withColumn("scored", F.lit(True))
+        else:
+            flags = customers.select("customer_id").distinct().withColumn("scored", F.lit(True))
+            purchases = purchases.join(flags, "customer_id", "left").withColumn(
+                "scored", F.coalesce("scored", F.lit(False)))
+        replicated = (purchases.withColumn("rb", blocks.copies(0, col_blocks - 1))
+                      .withColumn("in_block",
+                                  blocks.block_of("product_id", col_blocks) == F.col("rb")))
+        return replicated.groupBy("rb").applyInPandas(_landing_local_kernel(k), _SCORE_SCHEMA)
+    weights = (product_pair_weights(edges)
+               .withColumn("rb", blocks.block_of("product_id", col_blocks))
+               .withColumn("ub", blocks.copies(0, row_blocks - 1)))
+    bought = (_restrict(purchases, customers)
+              .withColumn("ub", blocks.block_of("customer_id", row_blocks))
+              .withColumn("rb", blocks.copies(0, col_blocks - 1)))
+    return (bought.groupBy("ub", "rb").cogroup(weights.groupBy("ub", "rb"))
+            .applyInPandas(_landing_block_kernel(k), _SCORE_SCHEMA))
 
 
 def _with_names(df: DataFrame, vertices: DataFrame) -> DataFrame:
@@ -93,7 +209,7 @@ def _with_names(df: DataFrame, vertices: DataFrame) -> DataFrame:
 def recommend_landing(edges: DataFrame, vertices: DataFrame,
                       customers: DataFrame | None = None, k: int = LANDING_K) -> DataFrame:
     """Top ``k`` landing products per customer by score, ties by smaller product id."""
-    ranked = top_k(landing_scores(edges, customers), ["customer_id"],
+    ranked = top_k(landing_scores(edges, customers, k=k), ["customer_id"],
                    [F.desc("score"), F.asc("product_id")], k)
     return _with_names(ranked, vertices).select(
         "customer_id", "rank", "product_id", "product_name", "score")

@@ -1,44 +1,123 @@
 """Customer similarity over purchase sets.
 
 Exact Jaccard similarity ``|P(a) & P(b)| / |P(a) | P(b)|`` for every pair of
-customers that share a product, computed without a cross join: a self-join of
-purchase edges on product, salted so that a product bought by a large share of
-customers is split across tasks.  Only pairs with ``a < b`` are generated and
-pairs whose basket sizes alone rule out the cutoff are dropped inside the join;
-the kept scores are then mirrored to give both directions.
+customers that share a product.  Overlap counts are the matrix product
+``A A^T`` of the customer x product purchase matrix, computed block by block
+on a grid of customer tiles (see :mod:`cartwheel.functions.blocks`), so no
+task ever expands all buyer pairs of a popular product and no cross join is
+planned.  Only tiles on or above the diagonal are scored; the kept scores are
+mirrored to give both directions.
 """
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.functions import blocks
 from cartwheel.functions.columns import top_k
-from cartwheel.functions.skew import salted_join
 from cartwheel.operators import graph
 
-# Slack for the basket-size pre-filter, so float rounding can only keep extra
-# candidates (which the exact score filter then decides), never drop one.
-_SIZE_SLACK = 1e-9
 
+_PAIR_SCHEMA = "customer_id long, neighbor_id long, shared_products long, weight long"
+_SCORE_SCHEMA = "customer_id long, neighbor_id long, score double"
 
-def co_purchasers(edges: DataFrame, customers: DataFrame | None = None) -> DataFrame:
-    """Ordered pairs of different customers sharing a product.
 
-    ``shared_products`` counts the distinct shared products and ``weight`` sums
-    the neighbour's ``total_order`` over them.  ``customers`` optionally limits
-    the first column to the given customer ids.
+def _pair_tiles(edges: DataFrame, row_blocks: int, upper_only: bool,
+                customers: DataFrame | None = None):
+    """Both sides of the customer x customer tile grid, grouped by tile (ub, vb).
+
+    The left side carries customers of row block ``ub`` and the right side
+    customers of column block ``vb``; each side is copied to every tile of its
+    row or column (only tiles with ``ub <= vb`` when ``upper_only``).
     """
+    last = row_blocks - 1
     left = edges.select("customer_id", "product_id")
     if customers is not None:
         left = left.join(customers.select("customer_id").distinct(), "customer_id", "left_semi")
-    right = edges.select(F.col("customer_id").alias("neighbor_id"), "product_id",
+    left = left.withColumn("ub", blocks.block_of("customer_id", row_blocks))
+    left = left.withColumn("vb", blocks.copies(F.col("ub") if upper_only else 0, last))
+    # Fresh aliases keep the two sides of the self-product distinct for the analyzer.
+    right = edges.select(F.col("customer_id").alias("neighbor_id"),
+                         F.col("product_id").alias("neighbor_product_id"),
                          F.col("total_order").alias("neighbor_total"))
-    pairs = (salted_join(left, right, ["product_id"], salt_by=["customer_id"])
-             .where(F.col("customer_id") != F.col("neighbor_id")))
-    return pairs.groupBy("customer_id", "neighbor_id").agg(
-        F.count(F.lit(1)).alias("shared_products"),
-        F.sum("neighbor_total").cast("long").alias("weight"))
+    right = right.withColumn("vb", blocks.block_of("neighbor_id", row_blocks))
+    right = right.withColumn("ub", blocks.copies(0, F.col("vb") if upper_only else last))
+    return left.groupBy("ub", "vb"), right.groupBy("ub", "vb")
+
+
+def _tile_grid(stats: blocks.EdgeStats, upper_only: bool) -> int:
+    """Customer blocks for a customer x customer product (tiles ~ blocks^2)."""
+    n = max(1, math.ceil(stats.rows / blocks.MAX_BLOCK_ROWS),
+            math.ceil(stats.customers / math.sqrt(blocks.MAX_DENSE_CELLS)))
+    target = 2 * stats.parallelism
+    while (n * (n + 1) // 2 if upper_only else n * n) < target and n < stats.customers:
+        n += 1
+    return n
+
+
+@dataclass
+class _Tile:
+    """Index arrays of one tile: row customers u, column customers c, products p."""
+
+    u_vals: np.ndarray
+    u_idx: np.ndarray
+    c_vals: np.ndarray
+    c_idx: np.ndarray
+    left_p: np.ndarray
+    right_p: np.ndarray
+    n_products: int
+
+    @classmethod
+    def of(cls, left: pd.DataFrame, right: pd.DataFrame) -> "_Tile":
+        u_vals, u_idx = np.unique(left["customer_id"].to_numpy(), return_inverse=True)
+        c_vals, c_idx = np.unique(right["neighbor_id"].to_numpy(), return_inverse=True)
+        products, p_idx = np.unique(np.concatenate((left["product_id"].to_numpy(),
+                                                    right["neighbor_product_id"].to_numpy())),
+                                    return_inverse=True)
+        return cls(u_vals, u_idx, c_vals, c_idx, p_idx[:len(left)], p_idx[len(left):],
+                   len(products))
+
+    def product(self, right_values: np.ndarray) -> np.ndarray:
+        """``A_u @ V_c^T``: per (u, c), the sum of c's values over shared products."""
+        return blocks.sparse_product(self.u_idx, self.left_p, np.ones(len(self.u_idx)),
+                                     self.right_p, self.c_idx, right_values,
+                                     len(self.u_vals), self.n_products, len(self.c_vals))
+
+
+def _co_purchase_kernel(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+    if left.empty or right.empty:
+        return pd.DataFrame({"customer_id": [], "neighbor_id": [], "shared_products": [],
+                             "weight": []})
+    tile = _Tile.of(left, right)
+    shared = tile.product(np.ones(len(right)))
+    weight = tile.product(right["neighbor_total"].to_numpy().astype(np.float64))
+    rows, cols = np.nonzero(shared > 0.5)
+    keep = tile.u_vals[rows] != tile.c_vals[cols]
+    rows, cols = rows[keep], cols[keep]
+    return pd.DataFrame({"customer_id": tile.u_vals[rows], "neighbor_id": tile.c_vals[cols],
+                         "shared_products": np.rint(shared[rows, cols]).astype(np.int64),
+                         "weight": np.rint(weight[rows, cols]).astype(np.int64)})
+
+
+def co_purchasers(edges: DataFrame, customers: DataFrame | None = None,
+                  stats: blocks.EdgeStats | None = None) -> DataFrame:
+    """Ordered pairs of different customers sharing a product.
+
+    ``shared_products`` counts the distinct shared products and ``weight`` sums
+    the neighbour's ``total_order`` over them.  ``customers`` optionally limits
+    the first column to the given customer ids.  Computed as the block product
+    ``A A^T`` (and ``A T^T`` for the weights) over a customer x customer tile
+    grid, so a product bought by many customers never lands in one task.
+    """
+    stats = stats or blocks.EdgeStats.of(edges)
+    left, right = _pair_tiles(edges, _tile_grid(stats, False), False, customers)
+    return left.cogroup(right).applyInPandas(_co_purchase_kernel, _PAIR_SCHEMA)
 
 
 def customer_baskets(edges: DataFrame) -> DataFrame:
@@ -48,30 +127,43 @@ def customer_baskets(edges: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("basket_size"))
 
 
-def basket_sizes(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("customer_id").agg(F.count(F.lit(1)).alias("basket_size"))
-
-
-def jaccard_pairs(edges: DataFrame, cutoff: float = 0.1) -> DataFrame:
-    """(customer_id, neighbor_id, score) for every pair with Jaccard >= ``cutoff``, both ways."""
-    tokens = edges.select("customer_id", "product_id").join(basket_sizes(edges), "customer_id")
-    left = tokens.select(F.col("customer_id").alias("a"), "product_id",
-                         F.col("basket_size").alias("size_a"))
-    right = tokens.select(F.col("customer_id").alias("b"), "product_id",
-                          F.col("basket_size").alias("size_b"))
-    size_a, size_b = F.col("size_a"), F.col("size_b")
-    candidates = salted_join(left, right, ["product_id"], salt_by=["a"]).where(
-        (F.col("a") < F.col("b"))
-        & (size_a >= F.lit(cutoff) * size_b - _SIZE_SLACK)
-        & (size_b >= F.lit(cutoff) * size_a - _SIZE_SLACK))
-    overlap = candidates.groupBy("a", "b", "size_a", "size_b").agg(
-        F.count(F.lit(1)).alias("shared"))
-    score = F.col("shared") / (size_a + size_b - F.col("shared"))
-    kept = overlap.select("a", "b", score.cast("double").alias("score")) \
-        .where(F.col("score") >= F.lit(cutoff))
-    forward = kept.select(F.col("a").alias("customer_id"), F.col("b").alias("neighbor_id"), "score")
-    backward = kept.select(F.col("b").alias("customer_id"), F.col("a").alias("neighbor_id"), "score")
-    return forward.unionByName(backward)
+def _jaccard_kernel(cutoff: float):
+    def kernel(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        if left.empty or right.empty:
+            return pd.DataFrame({"customer_id": [], "neighbor_id": [], "score": []})
+        tile = _Tile.of(left, right)
+        shared = tile.product(np.ones(len(right)))
+        sizes_u = np.bincount(tile.u_idx, minlength=len(tile.u_vals)).astype(np.float64)
+        sizes_c = np.bincount(tile.c_idx, minlength=len(tile.c_vals)).astype(np.float64)
+        rows, cols = np.nonzero(shared > 0.5)
+        if left["ub"].iloc[0] == left["vb"].iloc[0]:
+            # A diagonal tile sees each pair twice and every customer with itself.
+            keep = tile.u_vals[rows] < tile.c_vals[cols]
+            rows, cols = rows[keep], cols[keep]
+        inter = shared[rows, cols]
+        score = inter / (sizes_u[rows] + sizes_c[cols] - inter)
+        hit = score >= cutoff
+        return pd.DataFrame({"customer_id": tile.u_vals[rows[hit]],
+                             "neighbor_id": tile.c_vals[cols[hit]], "score": score[hit]})
+
+    return kernel
+
+
+def jaccard_pairs(edges: DataFrame, cutoff: float = 0.1,
+                  stats: blocks.EdgeStats | None = None) -> DataFrame:
+    """(customer_id, neighbor_id, score) for every pair with Jaccard >= ``cutoff``, both ways.
+
+    Overlaps come from the block product ``A A^T`` over the upper triangle of
+    a customer x customer tile grid, so each unordered pair is scored once;
+    kept scores are then mirrored.  Every pair sharing a
+    product is scored exactly, however popular the product.
+    """
+    stats = stats or blocks.EdgeStats.of(edges)
+    left, right = _pair_tiles(edges, _tile_grid(stats, True), True)
+    kept = left.cogroup(right).applyInPandas(_jaccard_kernel(cutoff), _SCORE_SCHEMA)
+    backward = kept.select(F.col("neighbor_id").alias("customer_id"),
+                           F.col("customer_id").alias("neighbor_id"), "score")
+    return kept.unionByName(backward)
 
 
 def similar_customers(pairs: DataFrame, k: int = 3) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwheel.functions.columns import CART, VIEW
 from cartwheel.operators import catalog, graph, prepare, quality, recommend, similarity
 from cartwheel.operators.graph import Graph
+from cartwheel.session import cut_lineage
 from cartwheel.sources.tables import RawTables
 
 
@@ -28,14 +29,20 @@ def raw_event_counts(t: RawTables) -> DataFrame:
 
 
 def raw_graph(t: RawTables) -> Graph:
-    """The full graph built from the raw tables."""
-    return graph.build_graph(t.products, t.aisles, raw_purchase_counts(t), raw_event_counts(t))
+    """The full graph built from the raw tables, its edge tables checkpointed."""
+    return graph.build_graph(t.products, t.aisles, raw_purchase_counts(t), raw_event_counts(t),
+                             materialize=cut_lineage)
 
 
 def raw_purchase_edges(t: RawTables) -> DataFrame:
     return graph.purchase_edges(raw_purchase_counts(t), t.products)
 
 
+def stored_purchase_edges(t: RawTables) -> DataFrame:
+    """Purchase edges checkpointed, for queries that read them several times."""
+    return cut_lineage(raw_purchase_edges(t))
+
+
 def raw_popularity(t: RawTables, g: Graph) -> DataFrame:
     return recommend.product_popularity(t.products, g.purchase_edges)
 
@@ -127,7 +134,7 @@ def interaction_edges(spark: SparkSession, root: str) -> DataFrame:
 
 
 def co_purchasers(spark: SparkSession, root: str) -> DataFrame:
-    return similarity.co_purchasers(raw_purchase_edges(RawTables(spark, root)))
+    return similarity.co_purchasers(stored_purchase_edges(RawTables(spark, root)))
 
 
 def customer_baskets(spark: SparkSession, root: str) -> DataFrame:
@@ -135,7 +142,7 @@ def customer_baskets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def jaccard_pairs(spark: SparkSession, root: str) -> DataFrame:
-    return similarity.jaccard_pairs(raw_purchase_edges(RawTables(spark, root)), 0.1)
+    return similarity.jaccard_pairs(stored_purchase_edges(RawTables(spark, root)), 0.1)
 
 
 def similar_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -165,12 +172,12 @@ def product_popularity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def landing_scores(spark: SparkSession, root: str) -> DataFrame:
-    return recommend.landing_scores(raw_purchase_edges(RawTables(spark, root)))
+    return recommend.landing_scores(stored_purchase_edges(RawTables(spark, root)))
 
 
 def recommend_landing(spark: SparkSession, root: str) -> DataFrame:
     t = RawTables(spark, root)
-    edges = raw_purchase_edges(t)
+    edges = stored_purchase_edges(t)
     return recommend.recommend_landing(edges, catalog.product_vertices(t.products),
                                        recommend.landing_requests(t.rec_requests))
 
@@ -178,7 +185,7 @@ def recommend_landing(spark: SparkSession, root: str) -> DataFrame:
 def landing_lists(spark: SparkSession, root: str) -> DataFrame:
     """Top-10 landing lists of every customer with a purchase edge."""
     t = RawTables(spark, root)
-    return recommend.recommend_landing(raw_purchase_edges(t), catalog.product_vertices(t.products))
+    return recommend.recommend_landing(stored_purchase_edges(t), catalog.product_vertices(t.products))
 
 
 def _both_page_requests(t: RawTables) -> DataFrame:
