@@ -127,7 +127,7 @@ def customer_baskets(edges: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("basket_size"))
 
 
-def _jaccard_kernel(cutoff: float):
+def _jaccard_kernel(cutoff: float, upper_only: bool):
     def kernel(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
             return pd.DataFrame({"customer_id": [], "neighbor_id": [], "score": []})
@@ -136,7 +136,10 @@ def _jaccard_kernel(cutoff: float):
         sizes_u = np.bincount(tile.u_idx, minlength=len(tile.u_vals)).astype(np.float64)
         sizes_c = np.bincount(tile.c_idx, minlength=len(tile.c_vals)).astype(np.float64)
         rows, cols = np.nonzero(shared > 0.5)
-        if left["ub"].iloc[0] == left["vb"].iloc[0]:
+        if not upper_only:
+            keep = tile.u_vals[rows] != tile.c_vals[cols]
+            rows, cols = rows[keep], cols[keep]
+        elif left["ub"].iloc[0] == left["vb"].iloc[0]:
             # A diagonal tile sees each pair twice and every customer with itself.
             keep = tile.u_vals[rows] < tile.c_vals[cols]
             rows, cols = rows[keep], cols[keep]
@@ -150,17 +153,23 @@ def _jaccard_kernel(cutoff: float):
 
 
 def jaccard_pairs(edges: DataFrame, cutoff: float = 0.1,
-                  stats: blocks.EdgeStats | None = None) -> DataFrame:
+                  stats: blocks.EdgeStats | None = None,
+                  customers: DataFrame | None = None) -> DataFrame:
     """(customer_id, neighbor_id, score) for every pair with Jaccard >= ``cutoff``, both ways.
 
     Overlaps come from the block product ``A A^T`` over the upper triangle of
     a customer x customer tile grid, so each unordered pair is scored once;
-    kept scores are then mirrored.  Every pair sharing a
-    product is scored exactly, however popular the product.
+    kept scores are then mirrored.  Every pair sharing a product is scored
+    exactly, however popular the product.  With ``customers`` only pairs whose
+    first customer is listed are returned (the full tile grid, left side
+    restricted), for refreshing the lists of some customers.
     """
     stats = stats or blocks.EdgeStats.of(edges)
+    if customers is not None:
+        left, right = _pair_tiles(edges, _tile_grid(stats, False), False, customers)
+        return left.cogroup(right).applyInPandas(_jaccard_kernel(cutoff, False), _SCORE_SCHEMA)
     left, right = _pair_tiles(edges, _tile_grid(stats, True), True)
-    kept = left.cogroup(right).applyInPandas(_jaccard_kernel(cutoff), _SCORE_SCHEMA)
+    kept = left.cogroup(right).applyInPandas(_jaccard_kernel(cutoff, True), _SCORE_SCHEMA)
     backward = kept.select(F.col("neighbor_id").alias("customer_id"),
                            F.col("customer_id").alias("neighbor_id"), "score")
     return kept.unionByName(backward)

@@ -266,3 +266,21 @@ def rejected_event_rows(spark: SparkSession, root: str) -> DataFrame:
 def unanswered_requests(spark: SparkSession, root: str) -> DataFrame:
     t = RawTables(spark, root)
     return quality.unanswered_requests(t.rec_requests, raw_graph(t))
+
+
+# Graph algorithms and models
+
+
+def customer_communities(spark: SparkSession, root: str) -> DataFrame:
+    from cartwheel.operators import communities
+
+    g = raw_graph(RawTables(spark, root))
+    return communities.customer_communities(g.customer_vertices, g.similar_customers)
+
+
+def learned_landing_model(spark: SparkSession, root: str) -> DataFrame:
+    from cartwheel.operators import model
+
+    t = RawTables(spark, root)
+    return model.learned_landing_lists(stored_purchase_edges(t),
+                                       catalog.product_vertices(t.products))
