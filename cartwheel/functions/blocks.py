@@ -69,7 +69,7 @@ class EdgeStats:
 
 
 def grid(left_rows: int, right_rows: int, out_rows: int, out_cols: int, parallelism: int,
-         max_block_rows: int = MAX_BLOCK_ROWS, max_cells: int = MAX_DENSE_CELLS) -> tuple[int, int]:
+         max_block_rows: int | None = None, max_cells: int | None = None) -> tuple[int, int]:
     """Row and column block counts for a product with the given operand sizes.
 
     Rows split the left operand (so a block holds at most ``max_block_rows``
@@ -77,6 +77,8 @@ def grid(left_rows: int, right_rows: int, out_rows: int, out_cols: int, parallel
     block's result tile within ``max_cells`` while giving at least two blocks
     per core.
     """
+    max_block_rows = max_block_rows or MAX_BLOCK_ROWS
+    max_cells = max_cells or MAX_DENSE_CELLS
     row_blocks = max(1, math.ceil(left_rows / max_block_rows))
     col_blocks = max(1, math.ceil(right_rows / max_block_rows),
                      math.ceil(2 * parallelism / row_blocks),

@@ -11,7 +11,7 @@ patterns of fixed length are plain equi-joins.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,21 +67,37 @@ def upsert_interactions(existing: DataFrame, incoming: DataFrame) -> DataFrame:
                                 for c in COUNTER_COLUMNS])
 
 
-@dataclass(frozen=True)
 class Graph:
-    """The seven graph tables (lazy DataFrames)."""
+    """The seven graph tables (lazy DataFrames).
 
-    product_vertices: DataFrame
-    category_vertices: DataFrame
-    product_categories: DataFrame
-    customer_vertices: DataFrame
-    purchase_edges: DataFrame
-    interaction_edges: DataFrame
-    similar_customers: DataFrame
+    ``similar_customers`` may be given as a function that builds it, so that
+    jobs which never read the similarity edges never plan them.
+    """
+
+    _TABLES = ("product_vertices", "category_vertices", "product_categories",
+               "customer_vertices", "purchase_edges", "interaction_edges", "similar_customers")
+
+    def __init__(self, product_vertices: DataFrame, category_vertices: DataFrame,
+                 product_categories: DataFrame, customer_vertices: DataFrame,
+                 purchase_edges: DataFrame, interaction_edges: DataFrame,
+                 similar_customers: DataFrame | Callable[[], DataFrame]):
+        self.product_vertices = product_vertices
+        self.category_vertices = category_vertices
+        self.product_categories = product_categories
+        self.customer_vertices = customer_vertices
+        self.purchase_edges = purchase_edges
+        self.interaction_edges = interaction_edges
+        self._similar = similar_customers
+
+    @property
+    def similar_customers(self) -> DataFrame:
+        if callable(self._similar):
+            self._similar = self._similar()
+        return self._similar
 
     @classmethod
     def table_names(cls) -> list[str]:
-        return [f.name for f in fields(cls)]
+        return list(cls._TABLES)
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in self.table_names()}
@@ -124,15 +140,18 @@ def build_graph(products: DataFrame, aisles: DataFrame, counts: DataFrame,
     customers = customer_vertices(edges)
     valid = valid_interactions(prepare.known_events(event_counts), customers, products)
     interactions = keep(interaction_edges(valid))
-    stats = EdgeStats.of(edges) if materialize else None
-    pairs = similarity.jaccard_pairs(edges, similarity_cutoff, stats=stats)
+
+    def similar() -> DataFrame:
+        pairs = similarity.jaccard_pairs(edges, similarity_cutoff, stats=EdgeStats.of(edges))
+        return similarity.similar_customers(pairs, similarity_k)
+
     return Graph(product_vertices=cat.product_vertices,
                  category_vertices=cat.category_vertices,
                  product_categories=cat.product_categories,
                  customer_vertices=customers,
                  purchase_edges=edges,
                  interaction_edges=interactions,
-                 similar_customers=similarity.similar_customers(pairs, similarity_k))
+                 similar_customers=similar)
 
 
 # Reference SQL over the raw tables (DuckDB dialect), used by the tests.
