@@ -102,7 +102,7 @@ def sparse_product(li: np.ndarray, lk: np.ndarray, lv: np.ndarray,
     counts_k = np.bincount(rk, minlength=n_k)
     pairs = int(counts_k[lk].sum())
     if (n_i * n_k <= MAX_DENSE_CELLS and n_k * n_j <= MAX_DENSE_CELLS
-            and dense_flops <= 64 * max(pairs, 1)):
+            and dense_flops <= 256 * max(pairs, 1)):
         lm = np.zeros((n_i, n_k))
         lm[li, lk] = lv
         rm = np.zeros((n_k, n_j))

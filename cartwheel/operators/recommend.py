@@ -21,7 +21,9 @@ Product view / add to cart (per customer and seed product)
     candidate lists are computed once per distinct seed and joined back to the
     requests: the seed's buyers (the peers) and the same-category products they
     interacted with (view) or bought (cart, seed excluded), ranked by
-    popularity.
+    popularity.  Joining requests to a popular seed's list emits rows in
+    proportion to the output; adaptive execution splits such a skewed
+    partition across tasks, so no key-count pre-pass is spent on it.
 """
 
 from __future__ import annotations
@@ -249,7 +251,7 @@ def seed_peers(requests: DataFrame, g: Graph) -> DataFrame:
     buyers = g.purchase_edges.select(F.col("product_id").alias("seed_product_id"),
                                      F.col("customer_id").alias("peer_id"))
     with_category = gated.join(categories, "seed_product_id")
-    return (salted_join(with_category, buyers, ["seed_product_id"], salt_by=["customer_id"])
+    return (with_category.join(buyers, "seed_product_id")
             .select("customer_id", "seed_product_id", "peer_id", "category_id"))
 
 
@@ -259,12 +261,14 @@ def seed_candidates(seeds: DataFrame, g: Graph, peer_edges: DataFrame,
 
     ``peer_edges`` are the peers' interaction edges (view lists) or purchase
     edges (cart lists).  Joining on (peer, category) keeps only same-category
-    products, so rows of other categories are never produced.
+    products, so rows of other categories are never produced.  The join's
+    output is linear in its inputs; adaptive execution splits a skewed
+    partition if one peer holds many rows.
     """
     peers = _seed_peer_rows(seeds.select("seed_product_id").distinct(), g)
     peer_items = (peer_edges.select(F.col("customer_id").alias("peer_id"), "product_id")
                   .join(g.product_categories.select("product_id", "category_id"), "product_id"))
-    reached = salted_join(peers, peer_items, ["peer_id", "category_id"], salt_by=["seed_product_id"])
+    reached = peers.join(peer_items, ["peer_id", "category_id"])
     candidates = reached.select("seed_product_id", "product_id").distinct()
     if not include_seed:
         candidates = candidates.where(F.col("product_id") != F.col("seed_product_id"))
@@ -275,7 +279,7 @@ def _candidates_for_requests(requests: DataFrame, g: Graph, peer_edges: DataFram
                              include_seed: bool) -> DataFrame:
     gated = open_gate(requests, g.interaction_edges)
     candidates = seed_candidates(gated, g, peer_edges, include_seed)
-    return (salted_join(gated, candidates, ["seed_product_id"], salt_by=["customer_id"])
+    return (gated.join(candidates, "seed_product_id")
             .select("customer_id", "seed_product_id", "product_id"))
 
 
@@ -303,7 +307,7 @@ def _answer_seed_requests(requests: DataFrame, g: Graph, popularity: DataFrame,
                           peer_edges: DataFrame, include_seed: bool, k: int | None) -> DataFrame:
     gated = open_gate(requests, g.interaction_edges)
     lists = seed_lists(gated, g, popularity, peer_edges, include_seed, k)
-    return (salted_join(gated, lists, ["seed_product_id"], salt_by=["customer_id"])
+    return (gated.join(lists, "seed_product_id")
             .select("customer_id", "seed_product_id", "rank", "product_id", "product_name",
                     "total_order"))
 
@@ -344,8 +348,7 @@ def answer_request_log(log: DataFrame, g: Graph, popularity: DataFrame) -> DataF
     landing_log = keys.where(F.col("page") == F.lit(LANDING))
     landing = recommend_landing(g.purchase_edges, g.product_vertices,
                                 landing_requests(log))
-    answered = [salted_join(landing_log, landing, ["customer_id"], salt_by=["request_id"])
-                .select(*_LOG_COLUMNS)]
+    answered = [landing_log.join(landing, "customer_id").select(*_LOG_COLUMNS)]
     for page, peer_edges, include_seed, k in ((VIEW, g.interaction_edges, True, None),
                                               (CART, g.purchase_edges, False, CART_K)):
         page_log = keys.where((F.col("page") == F.lit(page))
@@ -354,7 +357,7 @@ def answer_request_log(log: DataFrame, g: Graph, popularity: DataFrame) -> DataF
                              g.interaction_edges)
         lists = seed_lists(requests, g, popularity, peer_edges, include_seed, k)
         gated_log = open_gate(page_log, g.interaction_edges)
-        answered.append(salted_join(gated_log, lists, ["seed_product_id"], salt_by=["request_id"])
+        answered.append(gated_log.join(lists, "seed_product_id")
                         .withColumn("score", F.col("total_order"))
                         .select(*_LOG_COLUMNS))
     return reduce(DataFrame.unionByName, answered)

@@ -28,10 +28,15 @@ def raw_event_counts(t: RawTables) -> DataFrame:
     return prepare.union_event_counts(t.event_sources())
 
 
-def raw_graph(t: RawTables) -> Graph:
-    """The full graph built from the raw tables, its edge tables checkpointed."""
+def raw_graph(t: RawTables, materialize: bool = False) -> Graph:
+    """The full graph built from the raw tables.
+
+    Within one query Spark computes each shared table once (exchange reuse);
+    jobs that run several actions over the graph pass ``materialize`` to
+    checkpoint the edge tables instead of recomputing them per action.
+    """
     return graph.build_graph(t.products, t.aisles, raw_purchase_counts(t), raw_event_counts(t),
-                             materialize=cut_lineage)
+                             materialize=cut_lineage if materialize else None)
 
 
 def raw_purchase_edges(t: RawTables) -> DataFrame:
@@ -146,16 +151,16 @@ def jaccard_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def similar_customers(spark: SparkSession, root: str) -> DataFrame:
-    return raw_graph(RawTables(spark, root)).similar_customers
+    return raw_graph(RawTables(spark, root), materialize=True).similar_customers
 
 
 def similarity_stats(spark: SparkSession, root: str) -> DataFrame:
-    g = raw_graph(RawTables(spark, root))
+    g = raw_graph(RawTables(spark, root), materialize=True)
     return similarity.similarity_stats(g.customer_vertices, g.similar_customers)
 
 
 def approx_similarity_stats(spark: SparkSession, root: str) -> DataFrame:
-    g = raw_graph(RawTables(spark, root))
+    g = raw_graph(RawTables(spark, root), materialize=True)
     return similarity.similarity_stats(g.customer_vertices, g.similar_customers, exact=False)
 
 
@@ -245,7 +250,7 @@ def category_top_products(spark: SparkSession, root: str) -> DataFrame:
 
 def answer_request_log(spark: SparkSession, root: str) -> DataFrame:
     t = RawTables(spark, root)
-    g = raw_graph(t)
+    g = raw_graph(t, materialize=True)
     return recommend.answer_request_log(t.rec_requests, g, raw_popularity(t, g))
 
 
@@ -274,7 +279,7 @@ def unanswered_requests(spark: SparkSession, root: str) -> DataFrame:
 def customer_communities(spark: SparkSession, root: str) -> DataFrame:
     from cartwheel.operators import communities
 
-    g = raw_graph(RawTables(spark, root))
+    g = raw_graph(RawTables(spark, root), materialize=True)
     return communities.customer_communities(g.customer_vertices, g.similar_customers)
 
 

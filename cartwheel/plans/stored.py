@@ -68,12 +68,13 @@ def store_graph(g: Graph, out: str) -> DataFrame:
 
 def build_graph(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Build the seven graph tables from the raw logs and store them."""
-    return store_graph(batch.raw_graph(RawTables(spark, root)), _out(spark, out, "build_graph"))
+    return store_graph(batch.raw_graph(RawTables(spark, root), materialize=True),
+                       _out(spark, out, "build_graph"))
 
 
 def write_graph_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Store every graph table as a Parquet folder and report rows read back."""
-    return store_graph(batch.raw_graph(RawTables(spark, root)),
+    return store_graph(batch.raw_graph(RawTables(spark, root), materialize=True),
                        _out(spark, out, "write_graph_tables"))
 
 
