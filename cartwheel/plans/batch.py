@@ -289,3 +289,21 @@ def learned_landing_model(spark: SparkSession, root: str) -> DataFrame:
     t = RawTables(spark, root)
     return model.learned_landing_lists(stored_purchase_edges(t),
                                        catalog.product_vertices(t.products))
+
+
+# Profiles
+
+
+def product_reorder_rates(spark: SparkSession, root: str) -> DataFrame:
+    from cartwheel.operators import profiles
+
+    return profiles.product_reorder_rates(raw_purchase_edges(RawTables(spark, root)))
+
+
+def customer_category_shares(spark: SparkSession, root: str) -> DataFrame:
+    from cartwheel.operators import profiles
+
+    t = RawTables(spark, root)
+    return profiles.customer_category_shares(
+        raw_purchase_edges(t), catalog.product_categories(t.products,
+                                                          catalog.category_lookup(t.aisles)))
