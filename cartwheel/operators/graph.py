@@ -122,36 +122,40 @@ def load_catalog(products: DataFrame, aisles: DataFrame) -> Catalog:
 def build_graph(products: DataFrame, aisles: DataFrame, counts: DataFrame,
                 event_counts: DataFrame, similarity_k: int = 3,
                 similarity_cutoff: float = 0.1,
-                materialize: Callable[[DataFrame], DataFrame] | None = None) -> Graph:
+                materialize: Callable[[str, DataFrame], DataFrame] | None = None) -> Graph:
     """Assemble the graph in dependency order: catalog, purchases, interactions, similarity.
 
     ``counts`` are purchase counts and ``event_counts`` the stacked per-source
-    event counts (with ``source_index``).  ``materialize`` (for example
-    :func:`cartwheel.session.cut_lineage`) is applied to the purchase and
-    interaction edges, which every later stage reads; without it nothing is
-    computed until a table is used or stored.
+    event counts (with ``source_index``).  ``materialize(name, df)`` is applied
+    to each table as soon as it is built and returns the table later stages
+    read: a checkpoint, or the table stored under ``name`` and read back.
+    Without it nothing is computed until a table is used; the similarity
+    edges are then planned only when first read.
     """
     from cartwheel.functions.blocks import EdgeStats
     from cartwheel.operators import similarity
 
-    keep = materialize or (lambda df: df)
+    keep = materialize or (lambda _name, df: df)
     cat = load_catalog(products, aisles)
-    edges = keep(purchase_edges(counts, products))
-    customers = customer_vertices(edges)
+    vertices = keep("product_vertices", cat.product_vertices)
+    category_vertices = keep("category_vertices", cat.category_vertices)
+    categories = keep("product_categories", cat.product_categories)
+    edges = keep("purchase_edges", purchase_edges(counts, products))
+    customers = keep("customer_vertices", customer_vertices(edges))
     valid = valid_interactions(prepare.known_events(event_counts), customers, products)
-    interactions = keep(interaction_edges(valid))
+    interactions = keep("interaction_edges", interaction_edges(valid))
 
     def similar() -> DataFrame:
         pairs = similarity.jaccard_pairs(edges, similarity_cutoff, stats=EdgeStats.of(edges))
-        return similarity.similar_customers(pairs, similarity_k)
+        return keep("similar_customers", similarity.similar_customers(pairs, similarity_k))
 
-    return Graph(product_vertices=cat.product_vertices,
-                 category_vertices=cat.category_vertices,
-                 product_categories=cat.product_categories,
+    return Graph(product_vertices=vertices,
+                 category_vertices=category_vertices,
+                 product_categories=categories,
                  customer_vertices=customers,
                  purchase_edges=edges,
                  interaction_edges=interactions,
-                 similar_customers=similar)
+                 similar_customers=similar() if materialize else similar)
 
 
 # Reference SQL over the raw tables (DuckDB dialect), used by the tests.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwheel.functions.columns import CART, VIEW
 from cartwheel.operators import catalog, graph, prepare, quality, recommend, similarity
 from cartwheel.operators.graph import Graph
-from cartwheel.session import cut_lineage
+from cartwheel.session import checkpoint_edges, cut_lineage
 from cartwheel.sources.tables import RawTables
 
 
@@ -36,7 +36,7 @@ def raw_graph(t: RawTables, materialize: bool = False) -> Graph:
     checkpoint the edge tables instead of recomputing them per action.
     """
     return graph.build_graph(t.products, t.aisles, raw_purchase_counts(t), raw_event_counts(t),
-                             materialize=cut_lineage if materialize else None)
+                             materialize=checkpoint_edges if materialize else None)
 
 
 def raw_purchase_edges(t: RawTables) -> DataFrame:

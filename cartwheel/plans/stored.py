@@ -66,25 +66,40 @@ def store_graph(g: Graph, out: str) -> DataFrame:
     return graph_store.write_graph_tables(g, out)
 
 
+def build_and_store_graph(products: DataFrame, aisles: DataFrame, counts: DataFrame,
+                          event_counts: DataFrame, out: str) -> DataFrame:
+    """Build the graph table by table, storing each under ``out``; report stored rows.
+
+    Each stage reads the stored tables of the stages before it.  A failure
+    raises before the report exists, so a partial graph is never reported.
+    """
+    graph.build_graph(products, aisles, counts, event_counts,
+                      materialize=graph_store.storing(out))
+    return graph_store.row_counts(products.sparkSession, out, Graph.table_names())
+
+
+def _raw_graph_to(spark: SparkSession, root: str, out: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return build_and_store_graph(t.products, t.aisles, batch.raw_purchase_counts(t),
+                                 batch.raw_event_counts(t), out)
+
+
 def build_graph(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Build the seven graph tables from the raw logs and store them."""
-    return store_graph(batch.raw_graph(RawTables(spark, root), materialize=True),
-                       _out(spark, out, "build_graph"))
+    return _raw_graph_to(spark, root, _out(spark, out, "build_graph"))
 
 
 def write_graph_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Store every graph table as a Parquet folder and report rows read back."""
-    return store_graph(batch.raw_graph(RawTables(spark, root), materialize=True),
-                       _out(spark, out, "write_graph_tables"))
+    return _raw_graph_to(spark, root, _out(spark, out, "write_graph_tables"))
 
 
 def graph_from_relations(spark: SparkSession, relations: str, products: DataFrame,
                          aisles: DataFrame, out: str) -> DataFrame:
     """Build and store the graph from stored purchase-count and event-count folders."""
     rel = read_relations(spark, relations)
-    g = graph.build_graph(products, aisles, rel["purchase_counts"], rel["event_counts"],
-                          materialize=cut_lineage)
-    return store_graph(g, out)
+    return build_and_store_graph(products, aisles, rel["purchase_counts"], rel["event_counts"],
+                                 out)
 
 
 def load_catalog(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -331,9 +346,7 @@ def incremental_graph_refresh(spark: SparkSession, root: str, out: str | None =
     folder = _out(spark, out, "incremental_graph_refresh")
     early_counts = cut_lineage(prepare.purchase_counts(_lines_by_order_number(t, True)))
     event_counts = cut_lineage(batch.raw_event_counts(t))
-    base = graph.build_graph(t.products, t.aisles, early_counts, event_counts,
-                             materialize=cut_lineage)
-    store_graph(base, f"{folder}/base")
+    build_and_store_graph(t.products, t.aisles, early_counts, event_counts, f"{folder}/base")
     return refresh_graph(spark, f"{folder}/base", early_counts, _lines_by_order_number(t, False),
                          event_counts, t.products, f"{folder}/refreshed")
 

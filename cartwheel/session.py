@@ -72,3 +72,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
             return df
         sc.setCheckpointDir(configured)
     return df.checkpoint(eager=True)
+
+
+def checkpoint_edges(name: str, df: DataFrame) -> DataFrame:
+    """Checkpoint the tables many later steps read (the edge tables); pass the rest through."""
+    return cut_lineage(df) if name in ("purchase_edges", "interaction_edges") else df

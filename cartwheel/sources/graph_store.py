@@ -45,3 +45,18 @@ def write_graph_tables(g: Graph, root: str, names: list[str] | None = None) -> D
 
 def read_graph_tables(spark: SparkSession, root: str) -> Graph:
     return Graph(**{name: read_table(spark, root, name) for name in Graph.table_names()})
+
+
+def storing(root: str):
+    """A ``materialize`` step for :func:`cartwheel.operators.graph.build_graph`.
+
+    Each table is written under ``root`` as soon as it is built and later
+    stages read the stored copy, so the build proceeds catalog, purchases,
+    interactions, similarity, and the stored tables cut the lineage.
+    """
+
+    def store(name: str, df: DataFrame) -> DataFrame:
+        write_table(df, root, name)
+        return read_table(df.sparkSession, root, name)
+
+    return store
