@@ -31,6 +31,8 @@ MAX_DENSE_CELLS = 1 << 24
 PAIR_CHUNK = 1 << 22
 # Upper bound on rows of one operand that a single block may hold.
 MAX_BLOCK_ROWS = 4_000_000
+# Most copies of an operand made only to add parallelism.
+MAX_COPIES = 32
 
 
 def block_of(col: str, n: int) -> Column:
@@ -74,16 +76,18 @@ def grid(left_rows: int, right_rows: int, out_rows: int, out_cols: int, parallel
 
     Rows split the left operand (so a block holds at most ``max_block_rows``
     of it); columns split the right operand likewise; and together they keep a
-    block's result tile within ``max_cells`` while giving at least two blocks
-    per core.
+    block's result tile within ``max_cells``.  Beyond that, columns are added
+    for parallelism (two blocks per core), but never past ``MAX_COPIES``
+    copies of the left operand, so a large cluster does not multiply the data
+    shipped.
     """
     max_block_rows = max_block_rows or MAX_BLOCK_ROWS
     max_cells = max_cells or MAX_DENSE_CELLS
     row_blocks = max(1, math.ceil(left_rows / max_block_rows))
     col_blocks = max(1, math.ceil(right_rows / max_block_rows),
-                     math.ceil(2 * parallelism / row_blocks),
                      math.ceil(out_rows * out_cols / (row_blocks * max_cells)))
-    return row_blocks, col_blocks
+    wanted = math.ceil(2 * parallelism / row_blocks)
+    return row_blocks, max(col_blocks, min(wanted, MAX_COPIES))
 
 
 def sparse_product(li: np.ndarray, lk: np.ndarray, lv: np.ndarray,

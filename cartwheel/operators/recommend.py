@@ -28,6 +28,7 @@ Product view / add to cart (per customer and seed product)
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 import numpy as np
@@ -183,7 +184,11 @@ def landing_scores(edges: DataFrame, customers: DataFrame | None = None,
     row_blocks, col_blocks = blocks.grid(stats.rows, stats.sum_sq_degree, stats.customers,
                                          stats.products, stats.parallelism)
     purchases = edges.select("customer_id", "product_id", "total_order")
-    if row_blocks == 1:
+    # The one-row-block path builds a dense (products x block products) weight
+    # slice per block; take it only while enough blocks keep that slice small.
+    local_blocks = max(col_blocks, math.ceil(stats.products ** 2 / blocks.MAX_DENSE_CELLS))
+    if row_blocks == 1 and local_blocks <= blocks.MAX_COPIES:
+        col_blocks = local_blocks
         if customers is None:
             purchases = purchases.withColumn("scored", F.lit(True))
         else:

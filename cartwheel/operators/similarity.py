@@ -55,8 +55,10 @@ def _tile_grid(stats: blocks.EdgeStats, upper_only: bool) -> int:
     """Customer blocks for a customer x customer product (tiles ~ blocks^2)."""
     n = max(1, math.ceil(stats.rows / blocks.MAX_BLOCK_ROWS),
             math.ceil(stats.customers / math.sqrt(blocks.MAX_DENSE_CELLS)))
+    # More tiles for parallelism, without copying each side more than MAX_COPIES times.
     target = 2 * stats.parallelism
-    while (n * (n + 1) // 2 if upper_only else n * n) < target and n < stats.customers:
+    while ((n * (n + 1) // 2 if upper_only else n * n) < target and n < stats.customers
+           and n < blocks.MAX_COPIES):
         n += 1
     return n
 

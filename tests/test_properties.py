@@ -230,3 +230,16 @@ def test_fixture_refresh_equals_full_build(spark):
     refreshed = {r.table_name: r.row_count
                  for r in stored.incremental_graph_refresh(spark, root).collect()}
     assert full == refreshed
+
+
+def test_landing_for_a_catalog_too_wide_for_dense_slices(spark, roots, monkeypatch):
+    """When product x product slices would be too large, weights travel sparsely instead."""
+    monkeypatch.setattr(blocks, "MAX_DENSE_CELLS", 100)
+    root = roots["sf0.001"]
+    assert_matches(batch.landing_scores(spark, root), root, recommend.LANDING_SCORES_SQL)
+    assert_matches(batch.landing_lists(spark, root), root, recommend.LANDING_ALL_CUSTOMERS_SQL)
+
+
+def test_grid_copies_stay_bounded_on_a_large_cluster():
+    rows, cols = blocks.grid(1_000, 1_000, 100, 100, parallelism=8_000)
+    assert rows == 1 and cols == blocks.MAX_COPIES
