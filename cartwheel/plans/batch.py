@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartwheel.functions.blocks import EdgeStats
 from cartwheel.functions.columns import CART, VIEW
 from cartwheel.operators import catalog, graph, prepare, quality, recommend, similarity
 from cartwheel.operators.graph import Graph
@@ -150,18 +151,23 @@ def jaccard_pairs(spark: SparkSession, root: str) -> DataFrame:
     return similarity.jaccard_pairs(stored_purchase_edges(RawTables(spark, root)), 0.1)
 
 
+def _similarity_of(t: RawTables) -> tuple[DataFrame, DataFrame]:
+    """Customer vertices and top-3 similarity edges from checkpointed purchase edges."""
+    edges = stored_purchase_edges(t)
+    pairs = similarity.jaccard_pairs(edges, 0.1, stats=EdgeStats.of(edges))
+    return graph.customer_vertices(edges), similarity.similar_customers(pairs, 3)
+
+
 def similar_customers(spark: SparkSession, root: str) -> DataFrame:
-    return raw_graph(RawTables(spark, root), materialize=True).similar_customers
+    return _similarity_of(RawTables(spark, root))[1]
 
 
 def similarity_stats(spark: SparkSession, root: str) -> DataFrame:
-    g = raw_graph(RawTables(spark, root), materialize=True)
-    return similarity.similarity_stats(g.customer_vertices, g.similar_customers)
+    return similarity.similarity_stats(*_similarity_of(RawTables(spark, root)))
 
 
 def approx_similarity_stats(spark: SparkSession, root: str) -> DataFrame:
-    g = raw_graph(RawTables(spark, root), materialize=True)
-    return similarity.similarity_stats(g.customer_vertices, g.similar_customers, exact=False)
+    return similarity.similarity_stats(*_similarity_of(RawTables(spark, root)), exact=False)
 
 
 def approx_product_buyers(spark: SparkSession, root: str) -> DataFrame:
@@ -279,8 +285,7 @@ def unanswered_requests(spark: SparkSession, root: str) -> DataFrame:
 def customer_communities(spark: SparkSession, root: str) -> DataFrame:
     from cartwheel.operators import communities
 
-    g = raw_graph(RawTables(spark, root), materialize=True)
-    return communities.customer_communities(g.customer_vertices, g.similar_customers)
+    return communities.customer_communities(*_similarity_of(RawTables(spark, root)))
 
 
 def learned_landing_model(spark: SparkSession, root: str) -> DataFrame:
