@@ -95,6 +95,11 @@ class Graph:
             self._similar = self._similar()
         return self._similar
 
+    def resolve(self) -> "Graph":
+        """Plan every table now; under a storing or checkpointing build this runs the last stage."""
+        _ = self.similar_customers
+        return self
+
     @classmethod
     def table_names(cls) -> list[str]:
         return list(cls._TABLES)
@@ -129,8 +134,8 @@ def build_graph(products: DataFrame, aisles: DataFrame, counts: DataFrame,
     event counts (with ``source_index``).  ``materialize(name, df)`` is applied
     to each table as soon as it is built and returns the table later stages
     read: a checkpoint, or the table stored under ``name`` and read back.
-    Without it nothing is computed until a table is used; the similarity
-    edges are then planned only when first read.
+    The similarity edges are planned (and materialized) only when first read,
+    so jobs that never read them pay nothing for them.
     """
     from cartwheel.functions.blocks import EdgeStats
     from cartwheel.operators import similarity
@@ -155,7 +160,7 @@ def build_graph(products: DataFrame, aisles: DataFrame, counts: DataFrame,
                  customer_vertices=customers,
                  purchase_edges=edges,
                  interaction_edges=interactions,
-                 similar_customers=similar() if materialize else similar)
+                 similar_customers=similar)
 
 
 # Reference SQL over the raw tables (DuckDB dialect), used by the tests.

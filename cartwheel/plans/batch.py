@@ -12,7 +12,7 @@ from cartwheel.functions.blocks import EdgeStats
 from cartwheel.functions.columns import CART, VIEW
 from cartwheel.operators import catalog, graph, prepare, quality, recommend, similarity
 from cartwheel.operators.graph import Graph
-from cartwheel.session import checkpoint_edges, cut_lineage
+from cartwheel.session import checkpoint_edges, checkpoint_purchases, cut_lineage
 from cartwheel.sources.tables import RawTables
 
 
@@ -29,15 +29,17 @@ def raw_event_counts(t: RawTables) -> DataFrame:
     return prepare.union_event_counts(t.event_sources())
 
 
-def raw_graph(t: RawTables, materialize: bool = False) -> Graph:
+def raw_graph(t: RawTables, materialize: bool = False, purchases_only: bool = False) -> Graph:
     """The full graph built from the raw tables.
 
     Within one query Spark computes each shared table once (exchange reuse);
     jobs that run several actions over the graph pass ``materialize`` to
-    checkpoint the edge tables instead of recomputing them per action.
+    checkpoint the edge tables instead of recomputing them per action, or
+    ``purchases_only`` when only the purchase edges are read more than once.
     """
+    step = checkpoint_purchases if purchases_only else checkpoint_edges if materialize else None
     return graph.build_graph(t.products, t.aisles, raw_purchase_counts(t), raw_event_counts(t),
-                             materialize=checkpoint_edges if materialize else None)
+                             materialize=step)
 
 
 def raw_purchase_edges(t: RawTables) -> DataFrame:
@@ -256,7 +258,7 @@ def category_top_products(spark: SparkSession, root: str) -> DataFrame:
 
 def answer_request_log(spark: SparkSession, root: str) -> DataFrame:
     t = RawTables(spark, root)
-    g = raw_graph(t, materialize=True)
+    g = raw_graph(t, purchases_only=True)
     return recommend.answer_request_log(t.rec_requests, g, raw_popularity(t, g))
 
 

@@ -74,7 +74,7 @@ def build_and_store_graph(products: DataFrame, aisles: DataFrame, counts: DataFr
     raises before the report exists, so a partial graph is never reported.
     """
     graph.build_graph(products, aisles, counts, event_counts,
-                      materialize=graph_store.storing(out))
+                      materialize=graph_store.storing(out)).resolve()
     return graph_store.row_counts(products.sparkSession, out, Graph.table_names())
 
 

@@ -77,3 +77,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def checkpoint_edges(name: str, df: DataFrame) -> DataFrame:
     """Checkpoint the tables many later steps read (the edge tables); pass the rest through."""
     return cut_lineage(df) if name in ("purchase_edges", "interaction_edges") else df
+
+
+def checkpoint_purchases(name: str, df: DataFrame) -> DataFrame:
+    """Checkpoint only the purchase edges, which block sizing reads in a separate action."""
+    return cut_lineage(df) if name == "purchase_edges" else df
