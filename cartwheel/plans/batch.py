@@ -29,13 +29,15 @@ def raw_event_counts(t: RawTables) -> DataFrame:
     return prepare.union_event_counts(t.event_sources())
 
 
-def raw_graph(t: RawTables, materialize: bool = False, purchases_only: bool = False) -> Graph:
+def raw_graph(t: RawTables, materialize: bool = True, purchases_only: bool = False) -> Graph:
     """The full graph built from the raw tables.
 
-    Within one query Spark computes each shared table once (exchange reuse);
-    jobs that run several actions over the graph pass ``materialize`` to
-    checkpoint the edge tables instead of recomputing them per action, or
-    ``purchases_only`` when only the purchase edges are read more than once.
+    The edge tables are read by many branches of a query, and the optimizer
+    pushes different filters into each branch, so the branches would not share
+    one scan of the raw logs.  By default the edge tables are therefore
+    checkpointed once and every branch reads the stored copy.
+    ``materialize=False`` keeps them lazy (for a query that reads them once);
+    ``purchases_only`` checkpoints just the purchase edges.
     """
     step = checkpoint_purchases if purchases_only else checkpoint_edges if materialize else None
     return graph.build_graph(t.products, t.aisles, raw_purchase_counts(t), raw_event_counts(t),
@@ -135,7 +137,7 @@ def valid_interactions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def interaction_edges(spark: SparkSession, root: str) -> DataFrame:
-    return raw_graph(RawTables(spark, root)).interaction_edges
+    return raw_graph(RawTables(spark, root), materialize=False).interaction_edges
 
 
 # Similarity
@@ -258,8 +260,10 @@ def category_top_products(spark: SparkSession, root: str) -> DataFrame:
 
 def answer_request_log(spark: SparkSession, root: str) -> DataFrame:
     t = RawTables(spark, root)
-    g = raw_graph(t, purchases_only=True)
-    return recommend.answer_request_log(t.rec_requests, g, raw_popularity(t, g))
+    g = raw_graph(t)
+    log = cut_lineage(t.rec_requests.select("request_id", "page", "customer_id",
+                                            "seed_product_id"))
+    return recommend.answer_request_log(log, g, raw_popularity(t, g))
 
 
 # Data quality

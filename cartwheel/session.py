@@ -74,9 +74,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+SHARED_GRAPH_TABLES = ("product_vertices", "product_categories", "purchase_edges",
+                       "interaction_edges")
+
+
 def checkpoint_edges(name: str, df: DataFrame) -> DataFrame:
-    """Checkpoint the tables many later steps read (the edge tables); pass the rest through."""
-    return cut_lineage(df) if name in ("purchase_edges", "interaction_edges") else df
+    """Checkpoint the graph tables that many later steps read; pass the rest through."""
+    return cut_lineage(df) if name in SHARED_GRAPH_TABLES else df
 
 
 def checkpoint_purchases(name: str, df: DataFrame) -> DataFrame:
