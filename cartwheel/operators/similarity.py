@@ -177,6 +177,68 @@ def jaccard_pairs(edges: DataFrame, cutoff: float = 0.1,
     return kept.unionByName(backward)
 
 
+def _candidate_kernel(cutoff: float):
+    """Upper-triangle tile kernel where only non-popular products propose pairs."""
+
+    def kernel(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        if left.empty or right.empty:
+            return pd.DataFrame({"customer_id": [], "neighbor_id": [], "score": []})
+        tile = _Tile.of(left, right)
+        left_hot = left["hot"].to_numpy()
+        right_hot = right["neighbor_hot"].to_numpy()
+        shared = {}
+        for name, lmask, rmask in (("cold", ~left_hot, ~right_hot), ("hot", left_hot, right_hot)):
+            shared[name] = blocks.sparse_product(
+                tile.u_idx[lmask], tile.left_p[lmask], np.ones(int(lmask.sum())),
+                tile.right_p[rmask], tile.c_idx[rmask], np.ones(int(rmask.sum())),
+                len(tile.u_vals), tile.n_products, len(tile.c_vals))
+        sizes_u = np.bincount(tile.u_idx, minlength=len(tile.u_vals)).astype(np.float64)
+        sizes_c = np.bincount(tile.c_idx, minlength=len(tile.c_vals)).astype(np.float64)
+        rows, cols = np.nonzero(shared["cold"] > 0.5)
+        if left["ub"].iloc[0] == left["vb"].iloc[0]:
+            keep = tile.u_vals[rows] < tile.c_vals[cols]
+            rows, cols = rows[keep], cols[keep]
+        inter = shared["cold"][rows, cols] + shared["hot"][rows, cols]
+        score = inter / (sizes_u[rows] + sizes_c[cols] - inter)
+        hit = score >= cutoff
+        return pd.DataFrame({"customer_id": tile.u_vals[rows[hit]],
+                             "neighbor_id": tile.c_vals[cols[hit]], "score": score[hit]})
+
+    return kernel
+
+
+def approx_jaccard_pairs(edges: DataFrame, cutoff: float = 0.1, hot_share: float = 0.5,
+                         stats: blocks.EdgeStats | None = None) -> DataFrame:
+    """Jaccard pairs proposed only by products bought by at most ``hot_share`` of customers.
+
+    For very large catalogs, most pair work comes from the few products that
+    nearly everyone buys.  Here those products propose no pairs, but they are
+    still counted in the overlap of every pair that is proposed, so each
+    returned score is the exact Jaccard score; only pairs sharing nothing but
+    popular products can be missed.
+    """
+    stats = stats or blocks.EdgeStats.of(edges)
+    buyers = edges.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
+    hot = buyers.select("product_id",
+                        (F.col("buyers") > F.lit(hot_share * max(stats.customers, 1)))
+                        .alias("hot"))
+    flagged = edges.join(hot, "product_id")
+    n = _tile_grid(stats, True)
+    left = (flagged.select("customer_id", "product_id", "hot")
+            .withColumn("ub", blocks.block_of("customer_id", n)))
+    left = left.withColumn("vb", blocks.copies(F.col("ub"), n - 1))
+    right = flagged.select(F.col("customer_id").alias("neighbor_id"),
+                           F.col("product_id").alias("neighbor_product_id"),
+                           F.col("hot").alias("neighbor_hot"))
+    right = right.withColumn("vb", blocks.block_of("neighbor_id", n))
+    right = right.withColumn("ub", blocks.copies(0, F.col("vb")))
+    kept = (left.groupBy("ub", "vb").cogroup(right.groupBy("ub", "vb"))
+            .applyInPandas(_candidate_kernel(cutoff), _SCORE_SCHEMA))
+    backward = kept.select(F.col("neighbor_id").alias("customer_id"),
+                           F.col("customer_id").alias("neighbor_id"), "score")
+    return kept.unionByName(backward)
+
+
 def similar_customers(pairs: DataFrame, k: int = 3) -> DataFrame:
     """Each customer's ``k`` best neighbours by score, ties by smaller neighbour id."""
     ranked = top_k(pairs, ["customer_id"], [F.desc("score"), F.asc("neighbor_id")], k)

@@ -170,6 +170,12 @@ def similarity_stats(spark: SparkSession, root: str) -> DataFrame:
     return similarity.similarity_stats(*_similarity_of(RawTables(spark, root)))
 
 
+def approx_similar_customers(spark: SparkSession, root: str) -> DataFrame:
+    edges = stored_purchase_edges(RawTables(spark, root))
+    pairs = similarity.approx_jaccard_pairs(edges, 0.1, stats=EdgeStats.of(edges))
+    return similarity.similar_customers(pairs, 3)
+
+
 def approx_similarity_stats(spark: SparkSession, root: str) -> DataFrame:
     return similarity.similarity_stats(*_similarity_of(RawTables(spark, root)), exact=False)
 

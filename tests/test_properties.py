@@ -243,3 +243,17 @@ def test_landing_for_a_catalog_too_wide_for_dense_slices(spark, roots, monkeypat
 def test_grid_copies_stay_bounded_on_a_large_cluster():
     rows, cols = blocks.grid(1_000, 1_000, 100, 100, parallelism=8_000)
     assert rows == 1 and cols == blocks.MAX_COPIES
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approximate_similarity_keeps_exact_scores_and_most_ranks(spark, roots, scale):
+    root = roots[scale]
+    _, exact = sql_rows(root, similarity.SIMILAR_CUSTOMERS_SQL)
+    _, pairs = sql_rows(root, similarity.JACCARD_PAIRS_SQL)
+    true_scores = {(a, b): s for a, b, s in pairs}
+    got = [tuple(r) for r in batch.approx_similar_customers(spark, root).collect()]
+    assert all(c != n and abs(true_scores[(c, n)] - s) < 1e-9 and s >= 0.1
+               for c, _, n, s in got)
+    by_rank = {(c, r): s for c, r, _, s in exact}
+    matched = sum(1 for c, r, _, s in got if (c, r) in by_rank and abs(by_rank[(c, r)] - s) < 1e-9)
+    assert matched >= 0.9 * len(exact)
