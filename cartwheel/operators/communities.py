@@ -51,10 +51,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame,
                                   F.least("src", "dst").alias("dst")).distinct())
     for _ in range(max_rounds):
         following = cut_lineage(_small_star(_large_star(current)))
-        changed = (following.exceptAll(current).limit(1).count()
-                   + current.exceptAll(following).limit(1).count())
+        difference = following.exceptAll(current).unionByName(current.exceptAll(following))
+        changed = difference.limit(1).count() > 0
         current = following
-        if changed == 0:
+        if not changed:
             break
     else:
         raise RuntimeError("connected components did not converge")
