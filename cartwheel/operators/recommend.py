@@ -251,12 +251,8 @@ def _seed_peer_rows(seeds: DataFrame, g: Graph) -> DataFrame:
 def seed_peers(requests: DataFrame, g: Graph) -> DataFrame:
     """Per gated request, the seed's buyers (``peer_id``) and the seed's category."""
     gated = open_gate(requests, g.interaction_edges)
-    categories = g.product_categories.select(F.col("product_id").alias("seed_product_id"),
-                                             "category_id")
-    buyers = g.purchase_edges.select(F.col("product_id").alias("seed_product_id"),
-                                     F.col("customer_id").alias("peer_id"))
-    with_category = gated.join(categories, "seed_product_id")
-    return (with_category.join(buyers, "seed_product_id")
+    peers = _seed_peer_rows(gated.select("seed_product_id").distinct(), g)
+    return (gated.join(peers, "seed_product_id")
             .select("customer_id", "seed_product_id", "peer_id", "category_id"))
 
 
