@@ -4,9 +4,10 @@ Sources are read with ``readStream`` and fixed schemas; progress lives in each
 query's checkpoint folder, so a stopped job restarts where it left off.  Exact
 counts keep every late row, so the aggregations carry no watermark: their
 state holds one entry per key, like the batch result.  Results are kept in
-stored tables through ``foreachBatch``: every micro-batch writes a new version
-of the table named by its batch id, so a batch replayed after a failure
-rewrites the same version instead of applying its rows twice.
+stored tables through ``foreachBatch``: every micro-batch logs only the rows
+it changed under its batch id, so a batch replayed after a failure rewrites
+its own rows instead of applying them twice, and a batch costs in proportion
+to its changes rather than to the whole table.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.functions.columns import CP
+from cartwheel.functions.columns import CP, EVENT_COUNTERS
 from cartwheel.operators import graph, prepare, quality, recommend
 from cartwheel.plans import batch, stored
 from cartwheel.session import cut_lineage, new_run_dir
@@ -57,54 +58,37 @@ def event_streams(spark: SparkSession, root: str, max_files: int | None = None)
     return reduce(DataFrame.unionByName, tagged)
 
 
-class VersionedTable:
-    """A table stored as one Parquet folder per micro-batch version.
+class ChangeLog:
+    """A table kept as a log of per-batch changes: the latest row per key is current.
 
-    ``current`` is the newest version whose write committed; a batch writes
-    version ``batch_id`` from the newest committed version before it, so
-    replaying a batch is idempotent.
+    Each micro-batch writes only the rows it changed, to its own
+    ``batch_id=N`` partition, with overwrite, so a batch replayed after a
+    failure replaces its own partition and nothing is applied twice.  The cost
+    of a batch is proportional to its changes, not to the table.  Reading
+    takes, per key, the row of the highest batch id (null keys group together,
+    as in the batch result).
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
+    def __init__(self, spark: SparkSession, folder: str, keys: list[str], schema: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.keys = keys
         self.schema = schema
 
-    def _path(self, version: int) -> str:
-        return f"{self.folder}/version-{version:012d}"
+    def write(self, changes: DataFrame, batch_id: int) -> None:
+        changes.write.mode("overwrite").parquet(f"{self.folder}/batch_id={batch_id}")
 
-    def _committed(self) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.folder)
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(root):
-            return []
-        versions = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if name.startswith("version-") and fs.exists(done):
-                versions.append(int(name.split("-", 1)[1]))
-        return sorted(versions)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        versions = [v for v in self._committed() if before is None or v < before]
-        if not versions:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.parquet(self._path(versions[-1]))
-
-    def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(self._path(version))
-
-
-def _null_safe_match(left: DataFrame, right: DataFrame, keys: list[str]):
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
-def upsert_rows(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """``current`` with the rows of ``updates`` replacing those with equal keys (nulls equal)."""
-    kept = current.join(updates, _null_safe_match(current, updates, keys), "left_anti")
-    return kept.unionByName(updates.select(*current.columns))
+    def read(self) -> DataFrame:
+        empty = self.spark.createDataFrame([], self.schema)
+        if not _is_dir(self.spark, self.folder):
+            return empty
+        log = self.spark.read.parquet(self.folder)
+        values = [c for c in empty.columns if c not in self.keys]
+        latest = log.groupBy(*self.keys).agg(
+            F.max(F.struct(F.col("batch_id").cast("long").alias("batch_id"), *values))
+            .alias("latest"))
+        return (latest.select(*self.keys, *[F.col(f"latest.{v}").alias(v) for v in values])
+                .select(*empty.columns))
 
 
 def _run(query_writer, checkpoint: str) -> None:
@@ -117,18 +101,14 @@ _EVENT_COUNTS_SCHEMA = ("customer_id long, product_id long, event string, event_
 
 
 def maintain_event_counts(spark: SparkSession, root: str, folder: str,
-                          max_files: int | None = None) -> VersionedTable:
+                          max_files: int | None = None) -> ChangeLog:
     """Run (or resume) the per-source event-count stream into ``folder`` until caught up."""
-    table = VersionedTable(spark, f"{folder}/event_counts", _EVENT_COUNTS_SCHEMA)
+    table = ChangeLog(spark, f"{folder}/event_counts", COUNT_KEYS, _EVENT_COUNTS_SCHEMA)
     events = event_streams(spark, root, max_files)
     counts = events.select(F.col("visitor_id").alias("customer_id"),
                            F.col("item_id").alias("product_id"), "event", "source_index")
     running = counts.groupBy(*COUNT_KEYS).agg(F.count(F.lit(1)).alias("event_count"))
-
-    def upsert(updates: DataFrame, batch_id: int) -> None:
-        table.write(upsert_rows(table.read(before=batch_id), updates, COUNT_KEYS), batch_id)
-
-    _run(running.writeStream.outputMode("update").foreachBatch(upsert),
+    _run(running.writeStream.outputMode("update").foreachBatch(table.write),
          f"{folder}/checkpoints/event_counts")
     return table
 
@@ -150,34 +130,35 @@ _EDGE_SCHEMA = ("customer_id long, product_id long, view_count long, atc_count l
 
 def maintain_interaction_edges(spark: SparkSession, root: str, customers: DataFrame,
                                products: DataFrame, folder: str,
-                               max_files: int | None = None) -> VersionedTable:
+                               max_files: int | None = None) -> ChangeLog:
     """Run (or resume) the interaction-edge stream into ``folder`` until caught up.
 
-    Each batch updates the full per-source counts of the touched keys (kept in
-    the stream's state), stores them, and rebuilds the edges of the touched
-    (customer, product) pairs from the stored counts.
+    The stream's state holds, per (customer, product), the count of every
+    known event type from every source; each batch turns its touched pairs
+    into finished edges (the highest source holding a type wins, absent types
+    are null) and logs them.
     """
-    counts_table = VersionedTable(spark, f"{folder}/valid_event_counts", _EVENT_COUNTS_SCHEMA)
-    edges_table = VersionedTable(spark, f"{folder}/interaction_edges", _EDGE_SCHEMA)
+    table = ChangeLog(spark, f"{folder}/interaction_edges", CP, _EDGE_SCHEMA)
     events = event_streams(spark, root, max_files)
     keyed = events.select(F.col("visitor_id").alias("customer_id"),
                           F.col("item_id").alias("product_id"), "event", "source_index")
-    valid = graph.valid_interactions(prepare.known_events(keyed), customers, products)
-    running = valid.groupBy(*COUNT_KEYS).agg(F.count(F.lit(1)).alias("event_count"))
-
-    def upsert(updates: DataFrame, batch_id: int) -> None:
-        updates = cut_lineage(updates)
-        all_counts = upsert_rows(counts_table.read(before=batch_id), updates, COUNT_KEYS)
-        counts_table.write(all_counts, batch_id)
-        touched = updates.select(*CP).distinct()
-        fresh = graph.interaction_edges(
-            counts_table.read().join(touched, CP, "left_semi").select(*COUNT_KEYS,
-                                                                      "event_count"))
-        edges_table.write(upsert_rows(edges_table.read(before=batch_id), fresh, CP), batch_id)
-
-    _run(running.writeStream.outputMode("update").foreachBatch(upsert),
+    valid = (prepare.known_events(keyed)
+             .join(customers.select("customer_id"), "customer_id", "left_semi")
+             .join(products.select("product_id"), "product_id", "left_semi"))
+    per_source = [F.count(F.when((F.col("event") == F.lit(event))
+                                 & (F.col("source_index") == F.lit(i)), 1)).alias(f"{col}_{i}")
+                  for event, col in EVENT_COUNTERS for i in range(len(EVENT_SOURCES))]
+    running = valid.groupBy(*CP).agg(*per_source)
+    latest_source = [F.coalesce(*[F.when(F.col(f"{col}_{i}") > 0, F.col(f"{col}_{i}"))
+                                  for i in reversed(range(len(EVENT_SOURCES)))]).alias(col)
+                     for _, col in EVENT_COUNTERS]
+
+    def log_edges(updates: DataFrame, batch_id: int) -> None:
+        table.write(updates.select(*CP, *latest_source), batch_id)
+
+    _run(running.writeStream.outputMode("update").foreachBatch(log_edges),
          f"{folder}/checkpoints/interaction_edges")
-    return edges_table
+    return table
 
 
 def stream_interaction_edges(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -194,16 +175,12 @@ _COUNTS_SCHEMA = "customer_id long, product_id long, total_order long, reorder_c
 
 
 def maintain_purchase_counts(spark: SparkSession, root: str, prior: DataFrame, folder: str,
-                             max_files: int | None = None) -> VersionedTable:
+                             max_files: int | None = None) -> ChangeLog:
     """Run (or resume) the purchase-count stream into ``folder`` until caught up."""
-    table = VersionedTable(spark, f"{folder}/purchase_counts", _COUNTS_SCHEMA)
+    table = ChangeLog(spark, f"{folder}/purchase_counts", CP, _COUNTS_SCHEMA)
     items = prepare.order_items(read_stream(spark, root, "order_products", max_files))
     running = prepare.purchase_counts(prepare.order_lines(prior, items))
-
-    def upsert(updates: DataFrame, batch_id: int) -> None:
-        table.write(upsert_rows(table.read(before=batch_id), updates, CP), batch_id)
-
-    _run(running.writeStream.outputMode("update").foreachBatch(upsert),
+    _run(running.writeStream.outputMode("update").foreachBatch(table.write),
          f"{folder}/checkpoints/purchase_counts")
     return table
 
