@@ -58,6 +58,15 @@ def event_streams(spark: SparkSession, root: str, max_files: int | None = None)
     return reduce(DataFrame.unionByName, tagged)
 
 
+def _list_names(spark: SparkSession, folder: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(path)]
+
+
 class ChangeLog:
     """A table kept as a log of per-batch changes: the latest row per key is current.
 
@@ -66,30 +75,70 @@ class ChangeLog:
     failure replaces its own partition and nothing is applied twice.  The cost
     of a batch is proportional to its changes, not to the table.  Reading
     takes, per key, the row of the highest batch id (null keys group together,
-    as in the batch result).
+    as in the batch result).  Every ``compact_every`` batches a snapshot of the
+    current table is written beside the log, and reads start from the newest
+    snapshot, so they never aggregate more than that many batches of changes.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: list[str], schema: str):
+    def __init__(self, spark: SparkSession, folder: str, keys: list[str], schema: str,
+                 compact_every: int = 100):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.snapshots = f"{self.folder}_snapshots"
         self.keys = keys
         self.schema = schema
+        self.compact_every = compact_every
 
     def write(self, changes: DataFrame, batch_id: int) -> None:
         changes.write.mode("overwrite").parquet(f"{self.folder}/batch_id={batch_id}")
-
-    def read(self) -> DataFrame:
+        if batch_id > 0 and batch_id % self.compact_every == 0:
+            self._latest(through=batch_id).write.mode("overwrite").parquet(
+                f"{self.snapshots}/through-{batch_id:012d}")
+
+    def _snapshot(self, through: int | None) -> tuple[int, DataFrame | None]:
+        done = []
+        for name in _list_names(self.spark, self.snapshots):
+            if name.startswith("through-") and _is_dir(self.spark, f"{self.snapshots}/{name}"):
+                marker = f"{self.snapshots}/{name}/_SUCCESS"
+                if _exists(self.spark, marker):
+                    done.append(int(name.split("-", 1)[1]))
+        done = [n for n in done if through is None or n < through]
+        if not done:
+            return -1, None
+        newest = max(done)
+        return newest, self.spark.read.parquet(f"{self.snapshots}/through-{newest:012d}")
+
+    def _latest(self, through: int | None = None) -> DataFrame:
         empty = self.spark.createDataFrame([], self.schema)
-        if not _is_dir(self.spark, self.folder):
+        since, snapshot = self._snapshot(through)
+        parts = []
+        if snapshot is not None:
+            parts.append(snapshot.withColumn("batch_id", F.lit(since).cast("long")))
+        if _is_dir(self.spark, self.folder):
+            log = self.spark.read.parquet(self.folder).withColumn(
+                "batch_id", F.col("batch_id").cast("long"))
+            log = log.where(F.col("batch_id") > F.lit(since))
+            if through is not None:
+                log = log.where(F.col("batch_id") <= F.lit(through))
+            parts.append(log.select(*empty.columns, "batch_id"))
+        if not parts:
             return empty
-        log = self.spark.read.parquet(self.folder)
+        rows = reduce(DataFrame.unionByName, parts)
         values = [c for c in empty.columns if c not in self.keys]
-        latest = log.groupBy(*self.keys).agg(
-            F.max(F.struct(F.col("batch_id").cast("long").alias("batch_id"), *values))
-            .alias("latest"))
+        latest = rows.groupBy(*self.keys).agg(
+            F.max(F.struct("batch_id", *values)).alias("latest"))
         return (latest.select(*self.keys, *[F.col(f"latest.{v}").alias(v) for v in values])
                 .select(*empty.columns))
 
+    def read(self) -> DataFrame:
+        return self._latest()
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
 
 def _run(query_writer, checkpoint: str) -> None:
     q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -101,9 +150,10 @@ _EVENT_COUNTS_SCHEMA = ("customer_id long, product_id long, event string, event_
 
 
 def maintain_event_counts(spark: SparkSession, root: str, folder: str,
-                          max_files: int | None = None) -> ChangeLog:
+                          max_files: int | None = None, compact_every: int = 100) -> ChangeLog:
     """Run (or resume) the per-source event-count stream into ``folder`` until caught up."""
-    table = ChangeLog(spark, f"{folder}/event_counts", COUNT_KEYS, _EVENT_COUNTS_SCHEMA)
+    table = ChangeLog(spark, f"{folder}/event_counts", COUNT_KEYS, _EVENT_COUNTS_SCHEMA,
+                      compact_every)
     events = event_streams(spark, root, max_files)
     counts = events.select(F.col("visitor_id").alias("customer_id"),
                            F.col("item_id").alias("product_id"), "event", "source_index")

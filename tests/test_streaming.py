@@ -71,3 +71,13 @@ def test_quarantine_resume(spark, roots):
     assert_matches(rows.select("source_index", "event_ts", "visitor_id", "event", "item_id",
                                "reason"), roots["sf0.001"], quality.REJECTED_EVENTS_SQL)
     assert rows.where(F.col("reason").isNull()).count() == 0
+
+
+def test_compacted_event_counts_read_the_same(spark, roots):
+    root = _split_root(spark, roots["sf0.001"], parts=4)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    streams.maintain_event_counts(spark, root, folder, max_files=1, compact_every=2)
+    table = streams.maintain_event_counts(spark, root, folder, max_files=1, compact_every=2)
+    assert any(name.startswith("through-")
+               for name in streams._list_names(spark, f"{folder}/event_counts_snapshots"))
+    assert_matches(table.read(), roots["sf0.001"], prepare.UNION_EVENT_COUNTS_SQL)
