@@ -10,6 +10,7 @@ table rather than overwriting one the same plan reads.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,8 +74,18 @@ def build_and_store_graph(products: DataFrame, aisles: DataFrame, counts: DataFr
     Each stage reads the stored tables of the stages before it.  A failure
     raises before the report exists, so a partial graph is never reported.
     """
-    graph.build_graph(products, aisles, counts, event_counts,
-                      materialize=graph_store.storing(out)).resolve()
+    store = graph_store.storing(out)
+    catalog_tables = graph.load_catalog(products, aisles)
+    names = ["product_vertices", "category_vertices", "product_categories"]
+    # The catalog tables are independent: store them as concurrent Spark jobs.
+    with ThreadPoolExecutor(len(names)) as pool:
+        stored_catalog = dict(zip(names, pool.map(
+            lambda name: store(name, getattr(catalog_tables, name)), names)))
+
+    def step(name: str, df: DataFrame) -> DataFrame:
+        return stored_catalog[name] if name in stored_catalog else store(name, df)
+
+    graph.build_graph(products, aisles, counts, event_counts, materialize=step).resolve()
     return graph_store.row_counts(products.sparkSession, out, Graph.table_names())
 
 
