@@ -15,17 +15,19 @@ null ids decode to empty bytes; strings of special tokens are ordinary text.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.llm.common import table
+from cartwheel.llm.common import table, text_slices
 
 RANKS = "byte_bpe_50k.tiktoken"
 # The split pattern that the rank file was made with.
@@ -43,10 +45,6 @@ def _encoding(rank_file: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
-def _ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
-    return encoding.encode_to_numpy(text, disallowed_special=())
-
-
 def pieces(text: str, size: int = PIECE_CHARS):
     """Cut ``text`` at the first safe boundary after every ``size`` characters."""
     start = 0
@@ -59,53 +57,72 @@ def pieces(text: str, size: int = PIECE_CHARS):
     yield text[start:]
 
 
-class ByteBpe:
-    """Column functions for one rank file."""
-
-    def __init__(self, spark: SparkSession, rank_path: str):
-        with open(rank_path, "rb") as file:
-            ranks = spark.sparkContext.broadcast(file.read())
+def _encode(encoding: tiktoken.Encoding, text: str | None) -> np.ndarray:
+    return np.concatenate([encoding.encode_to_numpy(piece, disallowed_special=())
+                           for piece in pieces(text or "")]).astype(np.int32)
 
-        @F.arrow_udf("array<int>")
-        def encode(texts: pa.Array) -> pa.Array:
-            encoding = _encoding(ranks.value)
-            ids = [np.concatenate([_ids(encoding, piece) for piece in pieces(text or "")])
-                   for text in texts.to_pylist()]
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            return pa.ListArray.from_arrays(
-                ends, np.concatenate([*ids, np.empty(0, np.int32)]).astype(np.int32))
 
-        @F.arrow_udf("binary")
-        def decode(ids: pa.Array) -> pa.Array:
-            encoding = _encoding(ranks.value)
-            return pa.array([encoding.decode_bytes(x.values.to_numpy().tolist() if x.is_valid else [])
-                             for x in ids], pa.binary())
+def _lists(ids: list[np.ndarray]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)], dtype=np.int32),
+                                    np.concatenate([np.empty(0, np.int32), *ids]))
 
-        # Marked so that Spark does not encode once more for each use of the ids.
-        self._encode, self._decode = encode.asNondeterministic(), decode
 
-    def encode(self, text: Column) -> Column:
-        return self._encode(text)
-
-    def decode(self, ids: Column) -> Column:
-        return self._decode(ids)
+def rank_bytes(spark: SparkSession, rank_path: str) -> Broadcast[bytes]:
+    with open(rank_path, "rb") as file:
+        return spark.sparkContext.broadcast(file.read())
 
 
 def encoded(docs: DataFrame, rank_path: str) -> DataFrame:
     """One row per document with its token ids."""
-    bpe = ByteBpe(docs.sparkSession, rank_path)
-    return docs.select("doc_id", bpe.encode(F.col("text")).alias("ids"))
+    ranks = rank_bytes(docs.sparkSession, rank_path)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = _encoding(ranks.value)
+        for batch in text_slices(batches):
+            ids = [_encode(encoding, text) for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(ids)], ["doc_id", "ids"])
+
+    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id bigint, ids array<int>")
+
+
+def decoded(tokens: DataFrame, rank_path: str) -> DataFrame:
+    """The raw bytes of every row's ``ids``."""
+    ranks = rank_bytes(tokens.sparkSession, rank_path)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = _encoding(ranks.value)
+        for batch in batches:
+            data = [encoding.decode_bytes(ids or []) for ids in batch.column("ids").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(data, pa.binary())], ["doc_id", "decoded"])
+
+    return tokens.select("doc_id", "ids").mapInArrow(decode, "doc_id bigint, decoded binary")
 
 
 def round_trip(docs: DataFrame, rank_path: str) -> DataFrame:
-    """Per document, its token count and digests of its ids and of the decoded bytes."""
-    bpe = ByteBpe(docs.sparkSession, rank_path)
-    return (docs.select("doc_id", bpe.encode(F.col("text")).alias("ids"))
-            .withColumn("decoded", bpe.decode(F.col("ids")))
-            .select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-                    F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256)
-                    .alias("ids_sha256"),
-                    F.sha2("decoded", 256).alias("decoded_sha256")))
+    """Per document, its token count and digests of its ids and of the bytes they decode to.
+
+    Encodes and decodes in one pass, so that the ids don't cross between
+    processes in between.
+    """
+    ranks = rank_bytes(docs.sparkSession, rank_path)
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = _encoding(ranks.value)
+        for batch in text_slices(batches):
+            counts, digests, data = [], [], []
+            for text in batch.column("text").to_pylist():
+                ids = _encode(encoding, text).tolist()
+                counts.append(len(ids))
+                digests.append(hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest())
+                data.append(hashlib.sha256(encoding.decode_bytes(ids)).hexdigest())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(digests, pa.string()),
+                 pa.array(data, pa.string())],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.select("doc_id", "text").mapInArrow(
+        both, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
 
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:

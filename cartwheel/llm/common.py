@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,3 +30,18 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 def bind(value: Column, body) -> Column:
     """``body(value)`` with ``value`` evaluated once, however often ``body`` uses it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
+                size: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of about ``size`` bytes of text, so that what is made of them stays small."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        first, held = 0, 0
+        for i, length in enumerate(lengths.tolist()):
+            if held and held + length > size:
+                yield batch.slice(first, i - first)
+                first, held = i, 0
+            held += length
+        if batch.num_rows:
+            yield batch.slice(first)
