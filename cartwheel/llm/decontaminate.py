@@ -25,6 +25,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartwheel.llm.common import table
 
@@ -142,10 +143,10 @@ def with_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     + [pa.array(v, t) for v, t in zip((counts, hits, items), added.values())],
                     [*names, *added])
 
-        schema = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}"
-                           for f in kept.schema.fields)
-        out = out.mapInArrow(
-            search, f"{schema}, n_words bigint, hits array<array<int>>, hit_items array<string>")
+        schema = (T.StructType([*kept.schema.fields]).add("n_words", T.LongType())
+                  .add("hits", T.ArrayType(T.ArrayType(T.IntegerType())))
+                  .add("hit_items", T.ArrayType(T.StringType())))
+        out = out.mapInArrow(search, schema)
     return out
 
 
@@ -162,8 +163,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that repeat no benchmark window, with the columns they came with."""
-    row = docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("row"),
-                      F.col("text").alias("text"))
+    row = docs.select(F.struct("*").alias("row"), "text")
     return with_hits(row, benchmark).where(F.size("hits") == 0).select("row.*")
 
 

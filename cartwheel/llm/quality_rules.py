@@ -30,7 +30,7 @@ RATES = {"symbols_per_word": 0.1, "dup_line_share": 0.1, "repeat_word_share": 0.
          "chars_per_word": 0.5}
 SPREADS = 4.0
 # Groups with fewer documents borrow the limits of their language, and
-# languages with fewer those of the whole corpus.
+# languages with fewer those of the whole corpus.  A smaller corpus has none.
 MIN_GROUP = 100
 
 
@@ -113,7 +113,8 @@ def group_limits(rated: DataFrame) -> DataFrame:
     lang = limits(merged("lang"), "by_lang", "lang")
     whole = limits(merged(), "whole")
     chosen = F.when(F.col("own.n") >= MIN_GROUP, F.col("own")).when(
-        F.col("by_lang.n") >= MIN_GROUP, F.col("by_lang")).otherwise(F.col("whole"))
+        F.col("by_lang.n") >= MIN_GROUP, F.col("by_lang")).when(
+        F.col("whole.n") >= MIN_GROUP, F.col("whole"))
     return (own.join(lang, F.col("own_lang").eqNullSafe(F.col("by_lang_lang")))
             .join(F.broadcast(whole))  # one row
             .select(F.col("own_lang").alias("limit_lang"), F.col("own_source").alias("limit_source"),
@@ -152,7 +153,7 @@ def keep_good(docs: DataFrame) -> DataFrame:
     so that no text has to be shuffled.
     """
     limits = stored(group_limits(measured(docs)), "quality-limits")
-    row = F.struct(*[F.col(c) for c in docs.columns]).alias("row")
+    row = F.struct("*").alias("row")
     return judged(measured(docs, row), limits).where("kept").select("row.*")
 
 

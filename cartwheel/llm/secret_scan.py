@@ -179,7 +179,7 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
     with open questions are shuffled.
     """
     linked = stored(linked_weak_spans(scanned(docs)), "secret-links")
-    row = F.struct(*[F.col(c) for c in docs.columns]).alias("row")
+    row = F.struct("*").alias("row")
     reported = with_links(scanned(docs, row), linked)
     masked = F.when(F.size("spans") > 0, _masked(F.col("scanned_text"), F.col("spans"))).otherwise(
         F.col("row.text"))
