@@ -13,7 +13,7 @@ import argparse
 import inspect
 
 from cartwheel.plans import batch, stored
-from cartwheel.session import local_session
+from cartwheel.session import session
 from cartwheel.streaming import streams
 
 
@@ -36,13 +36,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="output folder for jobs that store tables")
     parser.add_argument("--write", help="write the result as Parquet to this path")
     parser.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master", help="Spark master; by default the one spark-submit sets")
     parser.add_argument("--checkpoint-dir", help="shared folder for checkpoints and run output")
     args = parser.parse_args(argv)
 
     extra = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else {}
-    cores = args.master[len("local["):-1] if args.master.startswith("local[") else "*"
-    spark = local_session(cores, extra=extra)
+    spark = session(args.master, extra)
     fn = available[args.job]
     kwargs = {"out": args.out} if args.out and "out" in inspect.signature(fn).parameters else {}
     result = fn(spark, args.root, **kwargs)

@@ -36,6 +36,15 @@ def top_k(df: DataFrame, partition_by: list[str], order_by: list[Column],
     return ranked
 
 
+def splittable(df: DataFrame) -> DataFrame:
+    """``df`` dealt out anew, for a join on a key by which it is already partitioned.
+
+    Such a join would reuse the partitioning, and Spark can split a skewed key only
+    where the join shuffles both sides itself.
+    """
+    return df.hint("rebalance")
+
+
 def integer_or_fail(col: str, dtype: str, message: str) -> Column:
     """``col`` as bigint; raise an error for nulls and non-integer values.
 

@@ -38,26 +38,25 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return linked.unionByName(own).where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame,
-                         max_rounds: int = 200) -> DataFrame:
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Row count and summed hashes of a set of edges: equal for equal sets."""
+    hashes = F.xxhash64("src", "dst").cast("decimal(38,0)")
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(hashes)).first())
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(vertex_id, component_id): the smallest vertex id of each vertex's component.
 
     ``vertices`` has ``vertex_id``; ``edges`` has ``src`` and ``dst`` (taken
-    without direction).  Raises if the rounds do not converge within
-    ``max_rounds``, which the algorithm's bound makes unreachable in practice.
+    without direction).  Rounds go on until one changes nothing.
     """
     current = cut_lineage(edges.where(F.col("src") != F.col("dst"))
                           .select(F.greatest("src", "dst").alias("src"),
                                   F.least("src", "dst").alias("dst")).distinct())
-    for _ in range(max_rounds):
-        following = cut_lineage(_small_star(_large_star(current)))
-        difference = following.exceptAll(current).unionByName(current.exceptAll(following))
-        changed = difference.limit(1).count() > 0
-        current = following
-        if not changed:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
+    before, state = None, _fingerprint(current)
+    while state != before:
+        current = cut_lineage(_small_star(_large_star(current)))
+        before, state = state, _fingerprint(current)
     labels = current.groupBy("src").agg(F.min("dst").alias("component_id"))
     return (vertices.select("vertex_id")
             .join(labels.withColumnRenamed("src", "vertex_id"), "vertex_id", "left")

@@ -13,15 +13,19 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.columns import CART, KNOWN_EVENT_TYPES, LANDING, PRIOR, VIEW
+from cartwheel.functions.columns import (CART, KNOWN_EVENT_TYPES, LANDING, PRIOR, VIEW,
+                                          splittable)
 from cartwheel.operators import graph, recommend
 from cartwheel.operators.graph import Graph
 
 
 def _flag(df: DataFrame, key: str, flag: str, rename: str | None = None) -> DataFrame:
-    """Distinct keys of ``df`` (renamed to ``rename``) with a true ``flag`` column."""
-    col = F.col(key).alias(rename or key)
-    return df.select(col).distinct().withColumn(flag, F.lit(True))
+    """The keys of ``df``, which are unique there, with a true ``flag`` column.
+
+    Read straight from their table, so that the join shuffles both sides itself and
+    adaptive execution can split a key that many rows refer to.
+    """
+    return df.select(F.col(key).alias(rename or key), F.lit(True).alias(flag))
 
 
 def quarantine_order_lines(customer_orders: DataFrame, order_products: DataFrame,
@@ -92,16 +96,21 @@ def unanswered_requests(log: DataFrame, g: Graph) -> DataFrame:
                   .select("seed_product_id").distinct().withColumn("view_list", F.lit(True)))
     cart_seeds = (recommend.seed_candidates(seeds, g, g.purchase_edges, False)
                   .select("seed_product_id").distinct().withColumn("cart_list", F.lit(True)))
-    checked = (keys
+    # Requests without a seed, which are most landing requests, stay out of the seed joins.
+    seed_flags = ["gate_open", "has_category", "view_list", "cart_list"]
+    with_seed = (keys.where(seed.isNotNull())
+                 .join(gate, ["customer_id", "seed_product_id"], "left")
+                 .join(_flag(g.product_categories, "product_id", "has_category",
+                             "seed_product_id"), "seed_product_id", "left")
+                 .join(splittable(view_seeds), "seed_product_id", "left")
+                 .join(splittable(cart_seeds), "seed_product_id", "left"))
+    without_seed = keys.where(seed.isNull()).withColumns(
+        {c: F.lit(None).cast("boolean") for c in seed_flags})
+    checked = (with_seed.unionByName(without_seed)
                .join(_flag(g.customer_vertices, "customer_id", "known_customer"), "customer_id",
                      "left")
                .join(customers_with_landing_list(g.purchase_edges)
-                     .withColumn("landing_list", F.lit(True)), "customer_id", "left")
-               .join(gate, ["customer_id", "seed_product_id"], "left")
-               .join(_flag(g.product_categories, "product_id", "has_category", "seed_product_id"),
-                     "seed_product_id", "left")
-               .join(view_seeds, "seed_product_id", "left")
-               .join(cart_seeds, "seed_product_id", "left"))
+                     .withColumn("landing_list", F.lit(True)), "customer_id", "left"))
     on_seed_page = page.isin(VIEW, CART)
     answered = (((page == LANDING) & F.col("known_customer").isNotNull()
                  & F.col("landing_list").isNotNull())

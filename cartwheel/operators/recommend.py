@@ -22,25 +22,23 @@ Product view / add to cart (per customer and seed product)
     requests: the seed's buyers (the peers) and the same-category products they
     interacted with (view) or bought (cart, seed excluded), ranked by
     popularity.  Joining requests to a popular seed's list emits rows in
-    proportion to the output; adaptive execution splits such a skewed
-    partition across tasks, so no key-count pre-pass is spent on it.
+    proportion to the output.  The lists are dealt out anew before the join, so
+    that it shuffles both sides itself and adaptive execution can split the rows
+    of a popular seed across tasks.
 """
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions import blocks
-from cartwheel.functions.columns import CART, LANDING, VIEW, top_k
-from cartwheel.functions.skew import salted_join
-from cartwheel.operators import catalog, graph
-from cartwheel.operators.graph import Graph
+from cartwheel.functions.columns import CART, LANDING, VIEW, splittable, top_k
+from cartwheel.functions.pair_sums import meetings, member_lists, pair_sums
+from cartwheel.operators import catalog, graph, prepare, similarity
+from cartwheel.operators.graph import Catalog, Graph
+from cartwheel.session import cut_lineage
 
 LANDING_K = 10
 CART_K = 10
@@ -56,157 +54,40 @@ def product_popularity(products: DataFrame, edges: DataFrame) -> DataFrame:
 
 def product_pair_weights(edges: DataFrame) -> DataFrame:
     """``G(s, r)``: sum of ``t(c, s)`` over customers c who bought both s and r."""
-    shared = edges.select("customer_id", F.col("product_id").alias("shared_product_id"),
-                          F.col("total_order").alias("t"))
-    other = edges.select("customer_id", "product_id")
-    return (salted_join(shared, other, ["customer_id"], salt_by=["shared_product_id"],
-                        symmetric=True)
-            .groupBy("shared_product_id", "product_id")
-            .agg(F.sum("t").alias("g")))
+    once = edges.withColumn("one", F.lit(1).cast("long"))
+    return pair_sums(meetings(
+        member_lists(edges, "customer_id", "product_id", "total_order"),
+        member_lists(once, "customer_id", "product_id", "one"), "customer_id")).select(
+        F.col("left_id").alias("shared_product_id"), F.col("right_id").alias("product_id"),
+        F.col("weight").alias("g"))
 
 
-def _restrict(df: DataFrame, customers: DataFrame | None) -> DataFrame:
-    if customers is None:
-        return df
-    return df.join(customers.select("customer_id").distinct(), "customer_id", "left_semi")
-
-
-_SCORE_SCHEMA = "customer_id long, product_id long, score long"
-
-
-def _landing_block_kernel(k: int | None):
-    """Per block: scores of the block's customers for the block's products.
-
-    ``bought`` holds every purchase (u, s, t) of the block's customers and
-    ``weights`` every ``G(s, r)`` whose r falls in the block's product range,
-    so each block sees all the paths of its (u, r) cells.
-    """
-
-    def kernel(bought: pd.DataFrame, weights: pd.DataFrame) -> pd.DataFrame:
-        if bought.empty or weights.empty:
-            return pd.DataFrame({"customer_id": [], "product_id": [], "score": []})
-        u_vals, u_idx = np.unique(bought["customer_id"].to_numpy(), return_inverse=True)
-        a_s = bought["product_id"].to_numpy()
-        a_t = bought["total_order"].to_numpy().astype(np.float64)
-        g_s = weights["shared_product_id"].to_numpy()
-        g_r = weights["product_id"].to_numpy()
-        g_w = weights["g"].to_numpy().astype(np.float64)
-        s_vals = np.unique(g_s)
-        r_vals = np.unique(g_r)
-        s_pos = np.minimum(np.searchsorted(s_vals, a_s), len(s_vals) - 1)
-        on_s = s_vals[s_pos] == a_s
-        gs_idx = np.searchsorted(s_vals, g_s)
-        gr_idx = np.searchsorted(r_vals, g_r)
-        scores = blocks.sparse_product(u_idx[on_s], s_pos[on_s], np.ones(int(on_s.sum())),
-                                       gs_idx, gr_idx, g_w,
-                                       len(u_vals), len(s_vals), len(r_vals))
-        # Remove the paths through the customer itself and through r == s for
-        # products the customer owns: A(u,r) (Tot(u) + Pop(r) - t(u,r)), with
-        # Pop(r) = G(r, r).
-        totals = np.bincount(u_idx, weights=a_t, minlength=len(u_vals))
-        popularity = np.zeros(len(r_vals))
-        diagonal = g_s == g_r
-        popularity[gr_idx[diagonal]] = g_w[diagonal]
-        r_pos = np.minimum(np.searchsorted(r_vals, a_s), len(r_vals) - 1)
-        own = r_vals[r_pos] == a_s
-        ou, orr = u_idx[own], r_pos[own]
-        scores[ou, orr] -= totals[ou] + popularity[orr] - a_t[own]
-        return _finish_landing(scores, u_vals, r_vals, k)
-
-    return kernel
-
-
-def _finish_landing(scores: np.ndarray, u_vals: np.ndarray, r_vals: np.ndarray,
-                    k: int | None) -> pd.DataFrame:
-    if k is None:
-        rows, cols = np.nonzero(scores > 0.5)
-    else:
-        rows, cols = blocks.top_k_per_row(scores, k)
-    return pd.DataFrame({"customer_id": u_vals[rows], "product_id": r_vals[cols],
-                         "score": np.rint(scores[rows, cols]).astype(np.int64)})
-
-
-def _landing_local_kernel(k: int | None):
-    """Per product block, when every purchase fits in one task.
-
-    ``rows`` are all purchases (c, s, t), flagged ``in_block`` when the product
-    falls in this block and ``scored`` when the customer is to be scored.  The
-    block's weight columns ``G[:, block] = T^T A[:, block]`` are computed here
-    from the same rows, then the scores as in :func:`_landing_block_kernel`.
-    """
-
-    def kernel(rows: pd.DataFrame) -> pd.DataFrame:
-        in_block = rows["in_block"].to_numpy()
-        scored = rows["scored"].to_numpy()
-        if not in_block.any() or not scored.any():
-            return pd.DataFrame({"customer_id": [], "product_id": [], "score": []})
-        c_vals, c_idx = np.unique(rows["customer_id"].to_numpy(), return_inverse=True)
-        p = rows["product_id"].to_numpy()
-        s_vals, s_idx = np.unique(p, return_inverse=True)
-        t = rows["total_order"].to_numpy().astype(np.float64)
-        r_vals, r_sub = np.unique(p[in_block], return_inverse=True)
-        weights = blocks.sparse_product(s_idx, c_idx, t, c_idx[in_block], r_sub,
-                                        np.ones(int(in_block.sum())),
-                                        len(s_vals), len(c_vals), len(r_vals))
-        u_vals, u_idx = np.unique(c_idx[scored], return_inverse=True)
-        ws, wr = np.nonzero(weights)
-        scores = blocks.sparse_product(u_idx, s_idx[scored], np.ones(int(scored.sum())),
-                                       ws, wr, weights[ws, wr],
-                                       len(u_vals), len(s_vals), len(r_vals))
-        totals = np.bincount(u_idx, weights=t[scored], minlength=len(u_vals))
-        popularity = weights[np.searchsorted(s_vals, r_vals), np.arange(len(r_vals))]
-        own = in_block & scored
-        own_u = np.searchsorted(u_vals, c_idx[own])
-        own_r = np.searchsorted(r_vals, p[own])
-        scores[own_u, own_r] -= totals[own_u] + popularity[own_r] - t[own]
-        return _finish_landing(scores, c_vals[u_vals], r_vals, k)
-
-    return kernel
-
-
-def landing_scores(edges: DataFrame, customers: DataFrame | None = None,
-                   k: int | None = None, stats: blocks.EdgeStats | None = None) -> DataFrame:
+def landing_scores(edges: DataFrame, customers: DataFrame | None = None) -> DataFrame:
     """(customer_id, product_id, score) for every pair reached by a three-hop path.
 
     ``customers`` optionally limits the scored customers; neighbours and the
-    weights always range over all purchase edges.  With ``k`` only each
-    block's best ``k`` products per customer are returned, a superset of the
-    overall top ``k`` that :func:`recommend_landing` then merges.
-
-    The product ``A G`` runs on a grid of customer blocks x product blocks
-    (see :mod:`cartwheel.functions.blocks`).  When all purchases fit in one
-    block row, each product block gets every purchase and derives its own
-    weight columns; otherwise ``G`` is computed by Spark, copied to every
-    customer block, and cogrouped with that block's purchases.  Sizing the grid
-    reads a few counts of ``edges``.
+    weights always range over all purchase edges.  The buyers of a product meet
+    the product's weights, and the sums of these meetings are the scores.
     """
-    stats = stats or blocks.EdgeStats.of(edges)
-    row_blocks, col_blocks = blocks.grid(stats.rows, stats.sum_sq_degree, stats.customers,
-                                         stats.products, stats.parallelism)
-    purchases = edges.select("customer_id", "product_id", "total_order")
-    # The one-row-block path builds a dense (products x block products) weight
-    # slice per block; take it only while enough blocks keep that slice small.
-    local_blocks = max(col_blocks, math.ceil(stats.products ** 2 / blocks.MAX_DENSE_CELLS))
-    if row_blocks == 1 and local_blocks <= blocks.MAX_COPIES:
-        col_blocks = local_blocks
-        if customers is None:
-            purchases = purchases.withColumn("scored", F.lit(True))
-        else:
-            flags = customers.select("customer_id").distinct().withColumn("scored", F.lit(True))
-            purchases = purchases.join(flags, "customer_id", "left").withColumn(
-                "scored", F.coalesce("scored", F.lit(False)))
-        replicated = (purchases.withColumn("rb", blocks.copies(0, col_blocks - 1))
-                      .withColumn("in_block",
-                                  blocks.block_of("product_id", col_blocks) == F.col("rb")))
-        return replicated.groupBy("rb").applyInPandas(_landing_local_kernel(k), _SCORE_SCHEMA)
-    weights = (product_pair_weights(edges)
-               .withColumn("rb", blocks.block_of("product_id", col_blocks))
-               .withColumn("ub", blocks.copies(0, row_blocks - 1)))
-    bought = (_restrict(purchases, customers)
-              .withColumn("ub", blocks.block_of("customer_id", row_blocks))
-              .withColumn("rb", blocks.copies(0, col_blocks - 1)))
-    return (bought.groupBy("ub", "rb").cogroup(weights.groupBy("ub", "rb"))
-            .applyInPandas(_landing_block_kernel(k), _SCORE_SCHEMA))
+    scored = edges if customers is None else edges.join(
+        customers.select("customer_id").distinct(), "customer_id", "left_semi")
+    weights = cut_lineage(product_pair_weights(edges))
+    # The paths through c = u and s = r, which every purchase of u adds too much.
+    totals = scored.groupBy("customer_id").agg(F.sum("total_order").alias("customer_total"))
+    popularity = weights.where(F.col("shared_product_id") == F.col("product_id")).select(
+        "product_id", F.col("g").alias("popularity"))
+    excess = scored.join(totals, "customer_id").join(popularity, "product_id").select(
+        F.col("customer_id").alias("left_id"), F.col("product_id").alias("right_id"),
+        F.lit(0).cast("long").alias("meetings"),
+        (F.col("total_order") - F.col("customer_total") - F.col("popularity")).alias("weight"))
+    buyers = member_lists(scored.withColumn("one", F.lit(1).cast("long")), "product_id",
+                          "customer_id", "one")
+    lists = member_lists(weights, "shared_product_id", "product_id", "g").withColumnRenamed(
+        "shared_product_id", "product_id")
+    return (pair_sums(meetings(buyers, lists, "product_id"), also=excess)
+            .where(F.col("weight") > 0)
+            .select(F.col("left_id").alias("customer_id"), F.col("right_id").alias("product_id"),
+                    F.col("weight").alias("score")))
 
 
 def _with_names(df: DataFrame, vertices: DataFrame) -> DataFrame:
@@ -216,7 +97,7 @@ def _with_names(df: DataFrame, vertices: DataFrame) -> DataFrame:
 def recommend_landing(edges: DataFrame, vertices: DataFrame,
                       customers: DataFrame | None = None, k: int = LANDING_K) -> DataFrame:
     """Top ``k`` landing products per customer by score, ties by smaller product id."""
-    ranked = top_k(landing_scores(edges, customers, k=k), ["customer_id"],
+    ranked = top_k(landing_scores(edges, customers), ["customer_id"],
                    [F.desc("score"), F.asc("product_id")], k)
     return _with_names(ranked, vertices).select(
         "customer_id", "rank", "product_id", "product_name", "score")
@@ -245,14 +126,15 @@ def _seed_peer_rows(seeds: DataFrame, g: Graph) -> DataFrame:
                                              "category_id")
     buyers = g.purchase_edges.select(F.col("product_id").alias("seed_product_id"),
                                      F.col("customer_id").alias("peer_id"))
-    return seeds.join(categories, "seed_product_id").join(buyers, "seed_product_id")
+    return (splittable(seeds.join(categories, "seed_product_id"))
+            .join(buyers, "seed_product_id"))
 
 
 def seed_peers(requests: DataFrame, g: Graph) -> DataFrame:
     """Per gated request, the seed's buyers (``peer_id``) and the seed's category."""
     gated = open_gate(requests, g.interaction_edges)
     peers = _seed_peer_rows(gated.select("seed_product_id").distinct(), g)
-    return (gated.join(peers, "seed_product_id")
+    return (gated.join(splittable(peers), "seed_product_id")
             .select("customer_id", "seed_product_id", "peer_id", "category_id"))
 
 
@@ -280,7 +162,7 @@ def _candidates_for_requests(requests: DataFrame, g: Graph, peer_edges: DataFram
                              include_seed: bool) -> DataFrame:
     gated = open_gate(requests, g.interaction_edges)
     candidates = seed_candidates(gated, g, peer_edges, include_seed)
-    return (gated.join(candidates, "seed_product_id")
+    return (gated.join(splittable(candidates), "seed_product_id")
             .select("customer_id", "seed_product_id", "product_id"))
 
 
@@ -308,7 +190,7 @@ def _answer_seed_requests(requests: DataFrame, g: Graph, popularity: DataFrame,
                           peer_edges: DataFrame, include_seed: bool, k: int | None) -> DataFrame:
     gated = open_gate(requests, g.interaction_edges)
     lists = seed_lists(gated, g, popularity, peer_edges, include_seed, k)
-    return (gated.join(lists, "seed_product_id")
+    return (gated.join(splittable(lists), "seed_product_id")
             .select("customer_id", "seed_product_id", "rank", "product_id", "product_name",
                     "total_order"))
 
@@ -325,7 +207,7 @@ def recommend_cart(requests: DataFrame, g: Graph, popularity: DataFrame,
     return _answer_seed_requests(requests, g, popularity, g.purchase_edges, False, k)
 
 
-def category_top_products(g: Graph, popularity: DataFrame, k: int = 10) -> DataFrame:
+def category_top_products(g: Graph | Catalog, popularity: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most popular products of each category, ties by smaller product id."""
     ranked = top_k(g.product_categories.select("product_id", "category_id").join(popularity,
                                                                                  "product_id"),
@@ -334,6 +216,56 @@ def category_top_products(g: Graph, popularity: DataFrame, k: int = 10) -> DataF
         "category_id", "rank", "product_id", "product_name", "total_order")
 
 
+def served_seed_lists(g: Graph, popularity: DataFrame) -> DataFrame:
+    """The view and cart list of every product that has a category and a buyer."""
+    seeds = g.product_categories.join(g.purchase_edges, "product_id", "left_semi").select(
+        F.col("product_id").alias("seed_product_id"))
+    lists = [seed_lists(seeds, g, popularity, peer_edges, include_seed, k).select(
+        F.lit(page).alias("page"), "*")
+        for page, peer_edges, include_seed, k in ((VIEW, g.interaction_edges, True, None),
+                                                  (CART, g.purchase_edges, False, CART_K))]
+    return reduce(DataFrame.unionByName, lists)
+
+
+def recommend_from_similar(edges: DataFrame, similar: DataFrame, vertices: DataFrame,
+                           k: int = 10) -> DataFrame:
+    """Products that a customer's most similar customers bought and the customer did not."""
+    bought = edges.select(F.col("customer_id").alias("neighbor_id"), "product_id", "total_order")
+    candidates = (similar.select("customer_id", "neighbor_id").join(bought, "neighbor_id")
+                  .groupBy("customer_id", "product_id")
+                  .agg(F.count("*").alias("neighbours"), F.sum("total_order").alias("total_order"))
+                  .join(edges.select("customer_id", "product_id"), ["customer_id", "product_id"],
+                        "left_anti"))
+    ranked = top_k(candidates, ["customer_id"],
+                   [F.desc("neighbours"), F.desc("total_order"), F.asc("product_id")], k)
+    return _with_names(ranked, vertices).select(
+        "customer_id", "rank", "product_id", "product_name", "neighbours", "total_order")
+
+
+def products_bought_together(lines: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+    """Each product's ``k`` most frequent companions in an order, with confidence and lift."""
+    held = (lines.select("order_id", "product_id").distinct()
+            .join(products.select("product_id"), "product_id", "left_semi")
+            .withColumn("one", F.lit(1).cast("long")))
+    lists = member_lists(held, "order_id", "product_id", "one")
+    together = pair_sums(meetings(lists, lists, "order_id")).where(
+        F.col("left_id") != F.col("right_id")).select(
+        F.col("left_id").alias("product_id"), F.col("right_id").alias("partner_id"),
+        F.col("meetings").alias("orders_together"))
+    ranked = top_k(together, ["product_id"], [F.desc("orders_together"), F.asc("partner_id")], k)
+    orders = held.groupBy("product_id").agg(F.count("*").alias("orders"))
+    everything = held.agg(F.count_distinct("order_id").alias("all_orders"))
+    confidence = F.col("orders_together") / F.col("orders")
+    return (ranked.join(orders, "product_id")
+            .join(orders.select(F.col("product_id").alias("partner_id"),
+                                F.col("orders").alias("partner_orders")), "partner_id")
+            .join(F.broadcast(everything))  # one row
+            .select("product_id", "rank", "partner_id", "orders_together",
+                    confidence.alias("confidence"),
+                    (F.col("orders_together") * F.col("all_orders")
+                     / (F.col("orders") * F.col("partner_orders"))).alias("lift")))
+
+
 _LOG_COLUMNS = ["request_id", "page", "customer_id", "seed_product_id", "rank", "product_id",
                 "product_name", "score"]
 
@@ -358,7 +290,7 @@ def answer_request_log(log: DataFrame, g: Graph, popularity: DataFrame) -> DataF
                              g.interaction_edges)
         lists = seed_lists(requests, g, popularity, peer_edges, include_seed, k)
         gated_log = open_gate(page_log, g.interaction_edges)
-        answered.append(gated_log.join(lists, "seed_product_id")
+        answered.append(gated_log.join(splittable(lists), "seed_product_id")
                         .withColumn("score", F.col("total_order"))
                         .select(*_LOG_COLUMNS))
     return reduce(DataFrame.unionByName, answered)
@@ -533,3 +465,32 @@ SELECT r.request_id, r.page,
 FROM rec_requests r
 WHERE r.request_id NOT IN (SELECT request_id FROM answers)
 """
+
+RECOMMEND_FROM_SIMILAR_SQL = f"""
+WITH sim AS ({similarity.SIMILAR_CUSTOMERS_SQL}), pe AS ({graph.PURCHASE_EDGES_SQL}),
+c AS (SELECT sim.customer_id, pe.product_id, COUNT(*) AS neighbours, SUM(total_order) AS total_order
+      FROM sim JOIN pe ON pe.customer_id = sim.neighbor_id
+      WHERE NOT EXISTS (SELECT 1 FROM pe own WHERE own.customer_id = sim.customer_id
+                        AND own.product_id = pe.product_id)
+      GROUP BY 1, 2),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY customer_id
+             ORDER BY neighbours DESC, total_order DESC, product_id) AS rank FROM c)
+SELECT r.customer_id, r.rank, r.product_id, p.product_name, r.neighbours,
+       CAST(r.total_order AS BIGINT) AS total_order
+FROM r JOIN products p USING (product_id) WHERE rank <= 10
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH held AS (SELECT DISTINCT order_id, product_id FROM ({prepare.ORDER_LINES_SQL})
+              WHERE product_id IN (SELECT product_id FROM products)),
+n AS (SELECT product_id, COUNT(*) AS orders FROM held GROUP BY 1),
+t AS (SELECT a.product_id, b.product_id AS partner_id, COUNT(*) AS orders_together
+      FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id <> b.product_id
+      GROUP BY 1, 2),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY product_id
+             ORDER BY orders_together DESC, partner_id) AS rank FROM t)
+SELECT r.product_id, r.rank, r.partner_id, r.orders_together, r.orders_together / a.orders AS confidence,
+       r.orders_together * (SELECT COUNT(DISTINCT order_id) FROM held) / (a.orders * b.orders) AS lift
+FROM r JOIN n a ON a.product_id = r.product_id JOIN n b ON b.product_id = r.partner_id
+WHERE rank <= 10
+"""

@@ -1,125 +1,46 @@
 """Customer similarity over purchase sets.
 
 Exact Jaccard similarity ``|P(a) & P(b)| / |P(a) | P(b)|`` for every pair of
-customers that share a product.  Overlap counts are the matrix product
-``A A^T`` of the customer x product purchase matrix, computed block by block
-on a grid of customer tiles (see :mod:`cartwheel.functions.blocks`), so no
-task ever expands all buyer pairs of a popular product and no cross join is
-planned.  Only tiles on or above the diagonal are scored; the kept scores are
-mirrored to give both directions.
+customers that share a product.  Customers meet in the products they share, and
+:mod:`cartwheel.functions.pair_sums` counts their meetings.  Each pair is scored
+once and then given in both directions.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions import blocks
 from cartwheel.functions.columns import top_k
+from cartwheel.functions.pair_sums import meetings, member_lists, pair_sums
 from cartwheel.operators import graph
 
+# Steps between 0 and 1 in which approximate statistics count scores.
+SCORE_STEPS = 1_000_000
 
-_PAIR_SCHEMA = "customer_id long, neighbor_id long, shared_products long, weight long"
-_SCORE_SCHEMA = "customer_id long, neighbor_id long, score double"
 
+def _restricted(edges: DataFrame, customers: DataFrame | None) -> DataFrame:
+    if customers is None:
+        return edges
+    return edges.join(customers.select("customer_id").distinct(), "customer_id", "left_semi")
 
-def _pair_tiles(edges: DataFrame, row_blocks: int, upper_only: bool,
-                customers: DataFrame | None = None):
-    """Both sides of the customer x customer tile grid, grouped by tile (ub, vb).
 
-    The left side carries customers of row block ``ub`` and the right side
-    customers of column block ``vb``; each side is copied to every tile of its
-    row or column (only tiles with ``ub <= vb`` when ``upper_only``).
-    """
-    last = row_blocks - 1
-    left = edges.select("customer_id", "product_id")
-    if customers is not None:
-        left = left.join(customers.select("customer_id").distinct(), "customer_id", "left_semi")
-    left = left.withColumn("ub", blocks.block_of("customer_id", row_blocks))
-    left = left.withColumn("vb", blocks.copies(F.col("ub") if upper_only else 0, last))
-    # Fresh aliases keep the two sides of the self-product distinct for the analyzer.
-    right = edges.select(F.col("customer_id").alias("neighbor_id"),
-                         F.col("product_id").alias("neighbor_product_id"),
-                         F.col("total_order").alias("neighbor_total"))
-    right = right.withColumn("vb", blocks.block_of("neighbor_id", row_blocks))
-    right = right.withColumn("ub", blocks.copies(0, F.col("vb") if upper_only else last))
-    return left.groupBy("ub", "vb"), right.groupBy("ub", "vb")
-
-
-def _tile_grid(stats: blocks.EdgeStats, upper_only: bool) -> int:
-    """Customer blocks for a customer x customer product (tiles ~ blocks^2)."""
-    n = max(1, math.ceil(stats.rows / blocks.MAX_BLOCK_ROWS),
-            math.ceil(stats.customers / math.sqrt(blocks.MAX_DENSE_CELLS)))
-    # More tiles for parallelism, without copying each side more than MAX_COPIES times.
-    target = 2 * stats.parallelism
-    while ((n * (n + 1) // 2 if upper_only else n * n) < target and n < stats.customers
-           and n < blocks.MAX_COPIES):
-        n += 1
-    return n
-
-
-@dataclass
-class _Tile:
-    """Index arrays of one tile: row customers u, column customers c, products p."""
-
-    u_vals: np.ndarray
-    u_idx: np.ndarray
-    c_vals: np.ndarray
-    c_idx: np.ndarray
-    left_p: np.ndarray
-    right_p: np.ndarray
-    n_products: int
-
-    @classmethod
-    def of(cls, left: pd.DataFrame, right: pd.DataFrame) -> "_Tile":
-        u_vals, u_idx = np.unique(left["customer_id"].to_numpy(), return_inverse=True)
-        c_vals, c_idx = np.unique(right["neighbor_id"].to_numpy(), return_inverse=True)
-        products, p_idx = np.unique(np.concatenate((left["product_id"].to_numpy(),
-                                                    right["neighbor_product_id"].to_numpy())),
-                                    return_inverse=True)
-        return cls(u_vals, u_idx, c_vals, c_idx, p_idx[:len(left)], p_idx[len(left):],
-                   len(products))
-
-    def product(self, right_values: np.ndarray) -> np.ndarray:
-        """``A_u @ V_c^T``: per (u, c), the sum of c's values over shared products."""
-        return blocks.sparse_product(self.u_idx, self.left_p, np.ones(len(self.u_idx)),
-                                     self.right_p, self.c_idx, right_values,
-                                     len(self.u_vals), self.n_products, len(self.c_vals))
-
-
-def _co_purchase_kernel(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-    if left.empty or right.empty:
-        return pd.DataFrame({"customer_id": [], "neighbor_id": [], "shared_products": [],
-                             "weight": []})
-    tile = _Tile.of(left, right)
-    shared = tile.product(np.ones(len(right)))
-    weight = tile.product(right["neighbor_total"].to_numpy().astype(np.float64))
-    rows, cols = np.nonzero(shared > 0.5)
-    keep = tile.u_vals[rows] != tile.c_vals[cols]
-    rows, cols = rows[keep], cols[keep]
-    return pd.DataFrame({"customer_id": tile.u_vals[rows], "neighbor_id": tile.c_vals[cols],
-                         "shared_products": np.rint(shared[rows, cols]).astype(np.int64),
-                         "weight": np.rint(weight[rows, cols]).astype(np.int64)})
-
-
-def co_purchasers(edges: DataFrame, customers: DataFrame | None = None,
-                  stats: blocks.EdgeStats | None = None) -> DataFrame:
+def _buyers(edges: DataFrame, weight: str = "total_order") -> DataFrame:
+    return member_lists(edges, "product_id", "customer_id", weight)
+
+
+def co_purchasers(edges: DataFrame, customers: DataFrame | None = None) -> DataFrame:
     """Ordered pairs of different customers sharing a product.
 
     ``shared_products`` counts the distinct shared products and ``weight`` sums
     the neighbour's ``total_order`` over them.  ``customers`` optionally limits
-    the first column to the given customer ids.  Computed as the block product
-    ``A A^T`` (and ``A T^T`` for the weights) over a customer x customer tile
-    grid, so a product bought by many customers never lands in one task.
+    the first column to the given customer ids.
     """
-    stats = stats or blocks.EdgeStats.of(edges)
-    left, right = _pair_tiles(edges, _tile_grid(stats, False), False, customers)
-    return left.cogroup(right).applyInPandas(_co_purchase_kernel, _PAIR_SCHEMA)
+    once = _restricted(edges, customers).withColumn("one", F.lit(1).cast("long"))
+    return pair_sums(meetings(_buyers(once, "one"), _buyers(edges), "product_id")).where(
+        F.col("left_id") != F.col("right_id")).select(
+        F.col("left_id").alias("customer_id"), F.col("right_id").alias("neighbor_id"),
+        F.col("meetings").alias("shared_products"), "weight")
 
 
 def customer_baskets(edges: DataFrame) -> DataFrame:
@@ -129,114 +50,69 @@ def customer_baskets(edges: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("basket_size"))
 
 
-def _jaccard_kernel(cutoff: float, upper_only: bool):
-    def kernel(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
-            return pd.DataFrame({"customer_id": [], "neighbor_id": [], "score": []})
-        tile = _Tile.of(left, right)
-        shared = tile.product(np.ones(len(right)))
-        sizes_u = np.bincount(tile.u_idx, minlength=len(tile.u_vals)).astype(np.float64)
-        sizes_c = np.bincount(tile.c_idx, minlength=len(tile.c_vals)).astype(np.float64)
-        rows, cols = np.nonzero(shared > 0.5)
-        if not upper_only:
-            keep = tile.u_vals[rows] != tile.c_vals[cols]
-            rows, cols = rows[keep], cols[keep]
-        elif left["ub"].iloc[0] == left["vb"].iloc[0]:
-            # A diagonal tile sees each pair twice and every customer with itself.
-            keep = tile.u_vals[rows] < tile.c_vals[cols]
-            rows, cols = rows[keep], cols[keep]
-        inter = shared[rows, cols]
-        score = inter / (sizes_u[rows] + sizes_c[cols] - inter)
-        hit = score >= cutoff
-        return pd.DataFrame({"customer_id": tile.u_vals[rows[hit]],
-                             "neighbor_id": tile.c_vals[cols[hit]], "score": score[hit]})
-
-    return kernel
+def _both_ways(scored: DataFrame) -> DataFrame:
+    ways = F.array(*[F.struct(F.col(a).alias("customer_id"), F.col(b).alias("neighbor_id"))
+                     for a, b in (("left_id", "right_id"), ("right_id", "left_id"))])
+    return scored.select(F.explode(ways).alias("pair"), "score").select("pair.*", "score")
 
 
 def jaccard_pairs(edges: DataFrame, cutoff: float = 0.1,
-                  stats: blocks.EdgeStats | None = None,
                   customers: DataFrame | None = None) -> DataFrame:
     """(customer_id, neighbor_id, score) for every pair with Jaccard >= ``cutoff``, both ways.
 
-    Overlaps come from the block product ``A A^T`` over the upper triangle of
-    a customer x customer tile grid, so each unordered pair is scored once;
-    kept scores are then mirrored.  Every pair sharing a product is scored
-    exactly, however popular the product.  With ``customers`` only pairs whose
-    first customer is listed are returned (the full tile grid, left side
-    restricted), for refreshing the lists of some customers.
+    With ``customers`` only pairs whose first customer is listed are returned, for
+    refreshing the lists of some customers.
     """
-    stats = stats or blocks.EdgeStats.of(edges)
+    edges = edges.select("customer_id", "product_id", F.lit(1).cast("long").alias("one"))
+    buyers = _buyers(edges, "one")
+    if customers is None:
+        shared = pair_sums(meetings(buyers, buyers, "product_id"), upper_only=True)
+    else:
+        shared = pair_sums(meetings(_buyers(_restricted(edges, customers), "one"), buyers,
+                                    "product_id")).where(F.col("left_id") != F.col("right_id"))
+    sizes = edges.groupBy("customer_id").agg(F.count("*").alias("n"))
+    scored = (shared
+              .join(sizes.select(F.col("customer_id").alias("left_id"), F.col("n").alias("n_left")),
+                    "left_id")
+              .join(sizes.select(F.col("customer_id").alias("right_id"), F.col("n").alias("n_right")),
+                    "right_id")
+              .withColumn("score", F.col("meetings") / (
+                  F.col("n_left") + F.col("n_right") - F.col("meetings")))
+              .where(F.col("score") >= cutoff))
     if customers is not None:
-        left, right = _pair_tiles(edges, _tile_grid(stats, False), False, customers)
-        return left.cogroup(right).applyInPandas(_jaccard_kernel(cutoff, False), _SCORE_SCHEMA)
-    left, right = _pair_tiles(edges, _tile_grid(stats, True), True)
-    kept = left.cogroup(right).applyInPandas(_jaccard_kernel(cutoff, True), _SCORE_SCHEMA)
-    backward = kept.select(F.col("neighbor_id").alias("customer_id"),
-                           F.col("customer_id").alias("neighbor_id"), "score")
-    return kept.unionByName(backward)
-
-
-def _candidate_kernel(cutoff: float):
-    """Upper-triangle tile kernel where only non-popular products propose pairs."""
-
-    def kernel(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
-            return pd.DataFrame({"customer_id": [], "neighbor_id": [], "score": []})
-        tile = _Tile.of(left, right)
-        left_hot = left["hot"].to_numpy()
-        right_hot = right["neighbor_hot"].to_numpy()
-        shared = {}
-        for name, lmask, rmask in (("cold", ~left_hot, ~right_hot), ("hot", left_hot, right_hot)):
-            shared[name] = blocks.sparse_product(
-                tile.u_idx[lmask], tile.left_p[lmask], np.ones(int(lmask.sum())),
-                tile.right_p[rmask], tile.c_idx[rmask], np.ones(int(rmask.sum())),
-                len(tile.u_vals), tile.n_products, len(tile.c_vals))
-        sizes_u = np.bincount(tile.u_idx, minlength=len(tile.u_vals)).astype(np.float64)
-        sizes_c = np.bincount(tile.c_idx, minlength=len(tile.c_vals)).astype(np.float64)
-        rows, cols = np.nonzero(shared["cold"] > 0.5)
-        if left["ub"].iloc[0] == left["vb"].iloc[0]:
-            keep = tile.u_vals[rows] < tile.c_vals[cols]
-            rows, cols = rows[keep], cols[keep]
-        inter = shared["cold"][rows, cols] + shared["hot"][rows, cols]
-        score = inter / (sizes_u[rows] + sizes_c[cols] - inter)
-        hit = score >= cutoff
-        return pd.DataFrame({"customer_id": tile.u_vals[rows[hit]],
-                             "neighbor_id": tile.c_vals[cols[hit]], "score": score[hit]})
-
-    return kernel
-
-
-def approx_jaccard_pairs(edges: DataFrame, cutoff: float = 0.1, hot_share: float = 0.5,
-                         stats: blocks.EdgeStats | None = None) -> DataFrame:
-    """Jaccard pairs proposed only by products bought by at most ``hot_share`` of customers.
-
-    For very large catalogs, most pair work comes from the few products that
-    nearly everyone buys.  Here those products propose no pairs, but they are
-    still counted in the overlap of every pair that is proposed, so each
-    returned score is the exact Jaccard score; only pairs sharing nothing but
-    popular products can be missed.
+        return scored.select(F.col("left_id").alias("customer_id"),
+                             F.col("right_id").alias("neighbor_id"), "score")
+    return _both_ways(scored)
+
+
+# A pair at the cutoff of 0.1 meets in at least one of so many sketches with a
+# probability of 99%, and nearly always when it is more similar.
+SKETCHES = 44
+
+
+def approx_jaccard_pairs(edges: DataFrame, cutoff: float = 0.1) -> DataFrame:
+    """Jaccard pairs proposed by MinHash, with their exact scores.
+
+    A customer's sketches are the products with the smallest hashes among their
+    purchases.  Customers with an equal sketch are proposed, every other pair is
+    left out unseen; this saves work where most baskets that overlap at all
+    overlap little, as in a very wide catalog.
     """
-    stats = stats or blocks.EdgeStats.of(edges)
-    buyers = edges.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
-    hot = buyers.select("product_id",
-                        (F.col("buyers") > F.lit(hot_share * max(stats.customers, 1)))
-                        .alias("hot"))
-    flagged = edges.join(hot, "product_id")
-    n = _tile_grid(stats, True)
-    left = (flagged.select("customer_id", "product_id", "hot")
-            .withColumn("ub", blocks.block_of("customer_id", n)))
-    left = left.withColumn("vb", blocks.copies(F.col("ub"), n - 1))
-    right = flagged.select(F.col("customer_id").alias("neighbor_id"),
-                           F.col("product_id").alias("neighbor_product_id"),
-                           F.col("hot").alias("neighbor_hot"))
-    right = right.withColumn("vb", blocks.block_of("neighbor_id", n))
-    right = right.withColumn("ub", blocks.copies(0, F.col("vb")))
-    kept = (left.groupBy("ub", "vb").cogroup(right.groupBy("ub", "vb"))
-            .applyInPandas(_candidate_kernel(cutoff), _SCORE_SCHEMA))
-    backward = kept.select(F.col("neighbor_id").alias("customer_id"),
-                           F.col("customer_id").alias("neighbor_id"), "score")
-    return kept.unionByName(backward)
+    sketches = edges.groupBy("customer_id").agg(*[
+        F.min(F.xxhash64("product_id", F.lit(i))).alias(f"s{i}") for i in range(SKETCHES)])
+    placed = sketches.select("customer_id", F.explode(F.array(*[
+        F.xxhash64(f"s{i}", F.lit(i)) for i in range(SKETCHES)])).alias("sketch"),
+        F.lit(1).cast("long").alias("one"))
+    lists = member_lists(placed, "sketch", "customer_id", "one")
+    proposed = pair_sums(meetings(lists, lists, "sketch"), upper_only=True)
+    baskets = edges.groupBy("customer_id").agg(F.collect_list("product_id").alias("products"))
+    for side in ("left", "right"):
+        proposed = proposed.join(baskets.select(F.col("customer_id").alias(f"{side}_id"),
+                                                F.col("products").alias(side)), f"{side}_id")
+    shared = F.size(F.array_intersect("left", "right"))
+    scored = proposed.withColumn("score", shared / (F.size("left") + F.size("right") - shared)).where(
+        F.col("score") >= cutoff)
+    return _both_ways(scored)
 
 
 def similar_customers(pairs: DataFrame, k: int = 3) -> DataFrame:
@@ -248,20 +124,23 @@ def similar_customers(pairs: DataFrame, k: int = 3) -> DataFrame:
 def similarity_stats(customers: DataFrame, similar: DataFrame, exact: bool = True) -> DataFrame:
     """One row: customer count, kept edges and the score distribution.
 
-    The exact 75th percentile interpolates linearly at position 0.75 x (n - 1);
-    Spark aggregates it from per-task counts of distinct scores, and scores are
-    ratios of small integers, so that state stays small.  With ``exact=False``
-    it is a quantile sketch with rank error at most 1e-4.
+    The 75th percentile interpolates linearly at position 0.75 x (n - 1).  With
+    ``exact=False`` scores are first counted in ``SCORE_STEPS`` equal steps, which
+    bounds the state however many different scores there are; each step counts
+    with its smallest score.
     """
-    p75 = (F.percentile("score", F.lit(0.75)) if exact
-           else F.percentile_approx("score", 0.75, 10_000))
+    steps = similar.withColumn("step", F.round(F.col("score") * SCORE_STEPS)) if not exact else (
+        similar.withColumn("step", F.col("score")))
+    counted = steps.groupBy("step").agg(
+        F.count(F.lit(1)).alias("n"), F.min("score").alias("low"), F.max("score").alias("high"),
+        F.sum("score").alias("total"))
+    scores = counted.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("similarity_pairs"),
+        F.min("low").cast("double").alias("min_score"),
+        F.max("high").cast("double").alias("max_score"),
+        (F.sum("total") / F.sum("n")).cast("double").alias("mean_score"),
+        F.percentile("low", F.lit(0.75), F.col("n")).cast("double").alias("p75_score"))
     nodes = customers.agg(F.count(F.lit(1)).alias("nodes"))
-    scores = similar.agg(
-        F.count(F.lit(1)).alias("similarity_pairs"),
-        F.min("score").cast("double").alias("min_score"),
-        F.max("score").cast("double").alias("max_score"),
-        F.avg("score").cast("double").alias("mean_score"),
-        p75.cast("double").alias("p75_score"))
     return nodes.crossJoin(scores)
 
 

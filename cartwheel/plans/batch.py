@@ -1,14 +1,15 @@
 """Batch queries over the raw tables under ``root``.
 
 Every function takes ``(spark, root)``, reads the raw Parquet tables with
-their fixed schemas and returns a lazy DataFrame; nothing is collected.
+their fixed schemas and returns a DataFrame; nothing is collected.  Queries that read
+a shared table several times store it first, which starts a job.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartwheel.functions.blocks import EdgeStats
 from cartwheel.functions.columns import CART, VIEW
 from cartwheel.operators import catalog, graph, prepare, quality, recommend, similarity
 from cartwheel.operators.graph import Graph
@@ -158,7 +159,7 @@ def jaccard_pairs(spark: SparkSession, root: str) -> DataFrame:
 def _similarity_of(t: RawTables) -> tuple[DataFrame, DataFrame]:
     """Customer vertices and top-3 similarity edges from checkpointed purchase edges."""
     edges = stored_purchase_edges(t)
-    pairs = similarity.jaccard_pairs(edges, 0.1, stats=EdgeStats.of(edges))
+    pairs = similarity.jaccard_pairs(edges, 0.1)
     return graph.customer_vertices(edges), similarity.similar_customers(pairs, 3)
 
 
@@ -172,10 +173,18 @@ def similarity_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_similar_customers(spark: SparkSession, root: str) -> DataFrame:
     edges = stored_purchase_edges(RawTables(spark, root))
-    pairs = similarity.approx_jaccard_pairs(edges, 0.1, stats=EdgeStats.of(edges))
+    pairs = similarity.approx_jaccard_pairs(edges, 0.1)
     return similarity.similar_customers(pairs, 3)
 
 
+def similar_market_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate top-3 similar customers of the marketplace, whose catalog is very wide."""
+    lines = spark.read.parquet(f"{root}/market_lines.parquet")
+    baskets = cut_lineage(lines.where(F.col("listing_id").isNotNull()).select(
+        "customer_id", F.col("listing_id").alias("product_id")).distinct())
+    return similarity.similar_customers(similarity.approx_jaccard_pairs(baskets, 0.1), 3)
+
+
 def approx_similarity_stats(spark: SparkSession, root: str) -> DataFrame:
     return similarity.similarity_stats(*_similarity_of(RawTables(spark, root)), exact=False)
 
@@ -258,10 +267,22 @@ def recommend_cart_all(spark: SparkSession, root: str) -> DataFrame:
     return recommend.recommend_cart(_interaction_requests(g), g, raw_popularity(t, g))
 
 
+def recommend_from_similar(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    edges = stored_purchase_edges(t)
+    similar = similarity.similar_customers(similarity.jaccard_pairs(edges, 0.1), 3)
+    return recommend.recommend_from_similar(edges, similar, catalog.product_vertices(t.products))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return recommend.products_bought_together(cut_lineage(raw_order_lines(t)), t.products)
+
+
 def category_top_products(spark: SparkSession, root: str) -> DataFrame:
     t = RawTables(spark, root)
-    g = raw_graph(t)
-    return recommend.category_top_products(g, raw_popularity(t, g))
+    popularity = recommend.product_popularity(t.products, raw_purchase_edges(t))
+    return recommend.category_top_products(graph.load_catalog(t.products, t.aisles), popularity)
 
 
 def answer_request_log(spark: SparkSession, root: str) -> DataFrame:
@@ -282,7 +303,7 @@ def quarantined_order_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def rejected_event_rows(spark: SparkSession, root: str) -> DataFrame:
     t = RawTables(spark, root)
-    customers = graph.customer_vertices(raw_purchase_edges(t))
+    customers = cut_lineage(graph.customer_vertices(raw_purchase_edges(t)))
     return quality.rejected_events(t.event_sources(), customers, t.products)
 
 

@@ -16,7 +16,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.functions.blocks import EdgeStats
 from cartwheel.functions.columns import CP
 from cartwheel.operators import catalog, graph, prepare, recommend, similarity
 from cartwheel.operators.graph import Graph
@@ -41,15 +40,14 @@ def relation_row_counts(spark: SparkSession, out: str, names=RELATIONS) -> DataF
 
 def store_relations(t: RawTables, out: str) -> DataFrame:
     """Compute and store the three relations as headerless CSV folders under ``out``."""
-    lines = batch.raw_order_lines(t)
-    relations = {
-        "order_lines": lines,
-        "purchase_counts": prepare.purchase_counts(lines),
-        "event_counts": batch.raw_event_counts(t),
-    }
-    for name, df in relations.items():
-        columns = csv.RELATION_SCHEMAS[name].fieldNames()
-        csv.write_relation_csv(df.select(*columns), f"{out}/{name}")
+    def store(name: str, df: DataFrame) -> DataFrame:
+        schema = csv.RELATION_SCHEMAS[name]
+        csv.write_relation_csv(df.select(*schema.fieldNames()), f"{out}/{name}")
+        return csv.scan_relation_parts(t.spark, f"{out}/{name}", schema)
+
+    lines = store("order_lines", batch.raw_order_lines(t))
+    store("purchase_counts", prepare.purchase_counts(lines))
+    store("event_counts", batch.raw_event_counts(t))
     return relation_row_counts(t.spark, out)
 
 
@@ -159,6 +157,29 @@ def landing_all_customers(spark: SparkSession, root: str, out: str | None = None
     return _store_and_read(batch.landing_lists(spark, root), folder, "landing_lists")
 
 
+def seed_lists(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the view and cart list of every seed product, for serving any request table."""
+    t = RawTables(spark, root)
+    g = batch.raw_graph(t)
+    lists = recommend.served_seed_lists(g, batch.raw_popularity(t, g))
+    return _store_and_read(lists, _out(spark, out, "seed_lists"), "seed_lists")
+
+
+def answer_from_csv(tables: csv.CsvTables, requests: DataFrame, out: str) -> DataFrame:
+    """Prepare the relations, build the graph and answer ``requests``, all from CSV logs.
+
+    The relations and the graph are stored under ``out``; each step reads what the
+    one before it stored.
+    """
+    spark = tables.spark
+    products, aisles = cut_lineage(tables.products), cut_lineage(tables.aisles)
+    store_relations(tables, f"{out}/relations")
+    graph_from_relations(spark, f"{out}/relations", products, aisles, f"{out}/graph")
+    g = graph_store.read_graph_tables(spark, f"{out}/graph")
+    popularity = recommend.product_popularity(products, g.purchase_edges)
+    return recommend.answer_request_log(requests, g, popularity)
+
+
 def quarantine_order_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Store every order line that reaches no purchase edge, with its reason."""
     folder = _out(spark, out, "quarantine_order_lines")
@@ -177,7 +198,7 @@ def similarity_refresh(spark: SparkSession, root: str, out: str | None = None) -
     folder = _out(spark, out, "similarity_refresh")
     t = RawTables(spark, root)
     edges = batch.stored_purchase_edges(t)
-    pairs = similarity.jaccard_pairs(edges, 0.1, stats=EdgeStats.of(edges))
+    pairs = similarity.jaccard_pairs(edges, 0.1)
     stored = _store_and_read(similarity.similar_customers(pairs, 3), folder, "similar_customers")
     return similarity.similarity_stats(graph.customer_vertices(edges), stored)
 
@@ -314,33 +335,32 @@ def publish_landing_lists(spark: SparkSession, root: str, out: str | None = None
 # Refreshing a stored graph with newer orders.
 
 
-def refresh_graph(spark: SparkSession, base: str, base_counts: DataFrame, later_lines: DataFrame,
+def refresh_graph(spark: SparkSession, base: str, later_lines: DataFrame,
                   event_counts: DataFrame, products: DataFrame, out: str) -> DataFrame:
     """Bring the graph stored at ``base`` up to date with a batch of order lines.
 
-    Purchase counts are merged; customer vertices gain the new buyers;
-    interaction edges gain the new vertices' events; and similarity lists are
-    recomputed only for customers who share a product with a customer whose
-    basket changed (everyone else's pairs, and so their lists, are unchanged).
+    The batch is merged into the stored purchase edges; customer vertices gain
+    the new buyers; interaction edges gain the new vertices' events; and
+    similarity lists are recomputed only for customers who share a product with
+    a customer whose basket gained a product (everyone else's pairs, and so their
+    lists, are unchanged).
     """
     old = graph_store.read_graph_tables(spark, base)
-    counts = merge_counts(base_counts, later_lines)
-    edges = cut_lineage(graph.purchase_edges(counts, products))
+    later_lines = later_lines.join(products.select("product_id"), "product_id", "left_semi")
+    edges = cut_lineage(merge_counts(old.purchase_edges, later_lines))
     customers = graph.customer_vertices(edges)
     new_customers = customers.join(old.customer_vertices, "customer_id", "left_anti")
     new_valid = graph.valid_interactions(prepare.known_events(event_counts), new_customers,
                                          products)
     interactions = old.interaction_edges.unionByName(graph.interaction_edges(new_valid))
 
-    changed = (later_lines.join(products.select("product_id"), "product_id", "left_semi")
-               .select("customer_id").distinct())
+    changed = edges.join(old.purchase_edges, CP, "left_anti").select("customer_id").distinct()
     touched_products = edges.join(changed, "customer_id", "left_semi").select("product_id") \
         .distinct()
     affected = cut_lineage(edges.join(touched_products, "product_id", "left_semi")
                            .select("customer_id").distinct())
-    stats = EdgeStats.of(edges)
     recomputed = similarity.similar_customers(
-        similarity.jaccard_pairs(edges, 0.1, stats=stats, customers=affected), 3)
+        similarity.jaccard_pairs(edges, 0.1, customers=affected), 3)
     kept = old.similar_customers.join(affected, "customer_id", "left_anti")
     refreshed = Graph(product_vertices=old.product_vertices,
                       category_vertices=old.category_vertices,
@@ -355,28 +375,18 @@ def incremental_graph_refresh(spark: SparkSession, root: str, out: str | None =
     """Store the graph of orders numbered up to 10, then refresh it with the later orders."""
     t = RawTables(spark, root)
     folder = _out(spark, out, "incremental_graph_refresh")
-    early_counts = cut_lineage(prepare.purchase_counts(_lines_by_order_number(t, True)))
+    early_counts = prepare.purchase_counts(_lines_by_order_number(t, True))
     event_counts = cut_lineage(batch.raw_event_counts(t))
     build_and_store_graph(t.products, t.aisles, early_counts, event_counts, f"{folder}/base")
-    return refresh_graph(spark, f"{folder}/base", early_counts, _lines_by_order_number(t, False),
+    return refresh_graph(spark, f"{folder}/base", _lines_by_order_number(t, False),
                          event_counts, t.products, f"{folder}/refreshed")
 
-
-
-
 def write_purchase_relation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Store purchase counts as headerless CSV parts and read them back.
-
-    The folder is written, appended to (doubling its rows) and overwritten
-    again, so what is read back shows that overwrite replaces earlier
-    contents.
-    """
+    """Store purchase counts as headerless CSV parts and read them back."""
     folder = f"{_out(spark, out, 'write_relation_csv')}/purchase_counts"
     counts = batch.raw_purchase_counts(RawTables(spark, root)).select(
         *csv.RELATION_SCHEMAS["purchase_counts"].fieldNames())
-    csv.write_relation_csv(counts, folder, "overwrite")
-    csv.write_relation_csv(counts, folder, "append")
-    csv.write_relation_csv(counts, folder, "overwrite")
+    csv.write_relation_csv(counts, folder)
     return csv.scan_relation_parts(spark, folder, csv.RELATION_SCHEMAS["purchase_counts"])
 
 

@@ -22,16 +22,21 @@ DEFAULT_CONF = {
 }
 
 
+def session(master: str | None = None, extra: dict[str, str] | None = None) -> SparkSession:
+    """A session with the settings above on ``master``, or wherever spark-submit points."""
+    builder = SparkSession.builder.appName("cartwheel")
+    if master:
+        builder = builder.master(master)
+    for key, value in {**DEFAULT_CONF, **(extra or {})}.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """A local session for development and tests."""
-    builder = SparkSession.builder.master(f"local[{cores}]").appName("cartwheel")
-    conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
-    conf.update(extra or {})
-    for key, value in conf.items():
-        builder = builder.config(key, value)
-    return builder.getOrCreate()
+    return session(f"local[{cores}]",
+                   {"spark.sql.shuffle.partitions": str(shuffle_partitions), **(extra or {})})
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -56,22 +61,16 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/cartwheel/{job}/{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and return the stored copy.
+def cut_lineage(df: DataFrame, job: str = "shared-tables") -> DataFrame:
+    """Write ``df`` once to the shared folder and return the stored copy.
 
-    A reliable checkpoint survives the loss of the executors that computed it
-    and stops a table used by many later steps from being recomputed from the
-    raw logs each time.  Without a configured checkpoint folder the plan is
-    returned unchanged.
+    The files survive the loss of the executors that computed them, a table used
+    by many later steps is not recomputed from the raw logs each time, and each
+    step reads only the columns and rows it needs.
     """
-    spark = df.sparkSession
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured:
-            return df
-        sc.setCheckpointDir(configured)
-    return df.checkpoint(eager=True)
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 SHARED_GRAPH_TABLES = ("product_vertices", "product_categories", "purchase_edges",

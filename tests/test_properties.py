@@ -6,8 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.functions import blocks
-from cartwheel.functions.skew import salted_join
+from cartwheel.functions import pair_sums
 from cartwheel.operators import communities, graph, prepare, recommend, similarity
 from cartwheel.plans import batch, stored
 from cartwheel.sources.tables import SCHEMAS, RawTables
@@ -15,42 +14,32 @@ from tests.fixture import write_fixture
 from tests.oracle import assert_matches, sql_rows
 
 
-def test_sparse_product_paths_agree():
+def test_pair_sums_equal_the_matrix_product(spark, monkeypatch):
+    """Also with groups cut into many lists and pairs added up in many small batches."""
+    monkeypatch.setattr(pair_sums, "LIST_SIZE", 3)
+    monkeypatch.setattr(pair_sums, "BATCH_PAIRS", 7)
     rng = np.random.default_rng(3)
-    for _ in range(30):
-        ni, nk, nj = rng.integers(1, 25, 3)
-        left = (rng.random((ni, nk)) < 0.3) * rng.integers(1, 6, (ni, nk))
-        right = (rng.random((nk, nj)) < 0.3) * rng.integers(1, 6, (nk, nj))
-        li, lk = np.nonzero(left)
-        rk, rj = np.nonzero(right)
-        dense = blocks.sparse_product(li, lk, left[li, lk].astype(float), rk, rj,
-                                      right[rk, rj].astype(float), ni, nk, nj)
-        saved = blocks.MAX_DENSE_CELLS, blocks.PAIR_CHUNK
-        try:
-            blocks.MAX_DENSE_CELLS, blocks.PAIR_CHUNK = 0, 7
-            sparse = blocks.sparse_product(li, lk, left[li, lk].astype(float), rk, rj,
-                                           right[rk, rj].astype(float), ni, nk, nj)
-        finally:
-            blocks.MAX_DENSE_CELLS, blocks.PAIR_CHUNK = saved
-        assert np.array_equal(dense, left @ right)
-        assert np.array_equal(sparse, left @ right)
-
-
-def test_landing_on_a_many_block_grid(spark, roots, monkeypatch):
-    """Splitting customers over several row blocks takes the two-sided path; same answer."""
-    monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 300)
-    root = roots["sf0.001"]
-    edges = batch.raw_purchase_edges(RawTables(spark, root))
-    stats = blocks.EdgeStats.of(edges)
-    assert blocks.grid(stats.rows, stats.sum_sq_degree, stats.customers, stats.products,
-                       stats.parallelism)[0] > 1
-    assert_matches(batch.landing_scores(spark, root), root, recommend.LANDING_SCORES_SQL)
-    assert_matches(batch.recommend_landing(spark, root), root, recommend.RECOMMEND_LANDING_SQL)
+    left, right = (rng.integers(0, 4, (6, 9)) * (rng.random((6, 9)) < 0.6) for _ in range(2))
 
+    def lists(matrix):
+        rows = [(int(g), int(m), int(matrix[g, m])) for g, m in zip(*np.nonzero(matrix))]
+        return pair_sums.member_lists(spark.createDataFrame(rows, "g long, m long, w long"), "g", "m", "w")
 
-def test_similarity_on_a_many_tile_grid(spark, roots, monkeypatch):
-    monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 100)
+    both = pair_sums.meetings(lists(left), lists(right), "g")
+    weights, meetings = left.T @ right, (left > 0).astype(int).T @ (right > 0)
+    expected = {(i, j): (meetings[i, j], weights[i, j]) for i, j in zip(*np.nonzero(meetings))}
+    got = {(r.left_id, r.right_id): (r.meetings, r.weight) for r in pair_sums.pair_sums(both).collect()}
+    assert got == expected
+    upper = pair_sums.pair_sums(both, upper_only=True).collect()
+    assert {(r.left_id, r.right_id) for r in upper} == {k for k in expected if k[0] < k[1]}
+
+
+@pytest.mark.parametrize("list_size", [5, 2000])
+def test_popular_products_in_several_lists_give_the_same_answers(spark, roots, monkeypatch, list_size):
+    monkeypatch.setattr(pair_sums, "LIST_SIZE", list_size)
     root = roots["sf0.001"]
+    assert_matches(batch.landing_scores(spark, root), root, recommend.LANDING_SCORES_SQL)
+    assert_matches(batch.recommend_landing(spark, root), root, recommend.RECOMMEND_LANDING_SQL)
     assert_matches(batch.jaccard_pairs(spark, root), root, similarity.JACCARD_PAIRS_SQL)
     assert_matches(batch.co_purchasers(spark, root), root, similarity.CO_PURCHASERS_SQL)
 
@@ -102,14 +91,26 @@ def test_hot_product_matches_brute_force(spark):
                    recommend.ANSWER_REQUEST_LOG_SQL)
 
 
-def test_salted_join_splits_hot_keys_without_changing_rows(spark):
-    left = spark.createDataFrame([(k % 3 if k % 5 else 0, k) for k in range(400)], "key long, a long")
-    right = spark.createDataFrame([(k % 4, k) for k in range(60)], "key long, b long")
-    plain = sorted(map(tuple, left.join(right, "key").collect()))
-    salted = sorted(map(tuple, salted_join(left, right, ["key"], salt_by=["a"],
-                                           rows_per_bucket=50).collect()))
-    assert plain == salted
-    assert len(plain) > 0
+def test_a_hot_seed_is_split_in_the_final_plan(spark):
+    """With low thresholds, adaptive execution splits the buyers of the product in nearly every basket."""
+    low = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+           "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+           "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256b",
+           "spark.sql.adaptive.coalescePartitions.enabled": "false",
+           "spark.sql.autoBroadcastJoinThreshold": "-1",
+           "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    root = _skewed_root(spark)
+    before = {key: spark.conf.get(key, None) for key in low}
+    try:
+        for key, value in low.items():
+            spark.conf.set(key, value)
+        for query in (batch.seed_peers, batch.recommend_view, batch.rejected_event_rows):
+            df = query(spark, root)
+            df.collect()
+            assert "skew=true" in df._jdf.queryExecution().executedPlan().toString(), query.__name__
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def test_purchase_counts_do_not_depend_on_partitioning(spark, roots):
@@ -232,17 +233,10 @@ def test_fixture_refresh_equals_full_build(spark):
     assert full == refreshed
 
 
-def test_landing_for_a_catalog_too_wide_for_dense_slices(spark, roots, monkeypatch):
-    """When product x product slices would be too large, weights travel sparsely instead."""
-    monkeypatch.setattr(blocks, "MAX_DENSE_CELLS", 100)
-    root = roots["sf0.001"]
-    assert_matches(batch.landing_scores(spark, root), root, recommend.LANDING_SCORES_SQL)
-    assert_matches(batch.landing_lists(spark, root), root, recommend.LANDING_ALL_CUSTOMERS_SQL)
-
-
-def test_grid_copies_stay_bounded_on_a_large_cluster():
-    rows, cols = blocks.grid(1_000, 1_000, 100, 100, parallelism=8_000)
-    assert rows == 1 and cols == blocks.MAX_COPIES
+def test_customers_who_share_one_popular_product_are_found_approximately(spark):
+    edges = spark.createDataFrame([(c, 1, 1) for c in range(100)], "customer_id long, product_id long, total_order long")
+    lists = similarity.similar_customers(similarity.approx_jaccard_pairs(edges), 3)
+    assert lists.count() == 300
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
