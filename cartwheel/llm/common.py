@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,6 +28,20 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def stored_meanwhile(df: DataFrame, job: str) -> Iterator[DataFrame]:
+    """Like :func:`stored`, for a large intermediate table that is removed afterwards.
+
+    What is made of it must be stored before the block ends.
+    """
+    spark = df.sparkSession
+    folder = new_run_dir(spark, job)
+    df.write.parquet(folder)
+    yield spark.read.schema(df.schema).parquet(folder)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def bind(value: Column, body) -> Column:
     """``body(value)`` with ``value`` evaluated once, however often ``body`` uses it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
