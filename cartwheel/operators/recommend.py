@@ -270,6 +270,17 @@ _LOG_COLUMNS = ["request_id", "page", "customer_id", "seed_product_id", "rank",
                 "product_name", "score"]
 
 
+def answer_from_lists(log: DataFrame, landing_lists: DataFrame, served_lists: DataFrame,
+                      interactions: DataFrame) -> DataFrame:
+    """Answer requests by looking up stored landing lists and :func:`served_seed_lists`."""
+    keys = log.select("request_id", "page", "customer_id", "seed_product_id")
+    landing = keys.where(F.col("page") == F.lit(LANDING)).join(landing_lists, "customer_id")
+    seeded = keys.where(F.col("page").isin(VIEW, CART) & F.col("seed_product_id").isNotNull())
+    listed = open_gate(seeded, interactions).join(served_lists, ["page", "seed_product_id"])
+    return landing.select(*_LOG_COLUMNS).unionByName(
+        listed.withColumn("score", F.col("total_order")).select(*_LOG_COLUMNS))
+
+
 def answer_request_log(log: DataFrame, g: Graph, popularity: DataFrame) -> DataFrame:
     """One row per (request_id, rank): the list each logged request's page calls for.
 

@@ -186,25 +186,25 @@ def maintain_interaction_edges(spark: SparkSession, root: str, customers: DataFr
     The stream's state holds, per (customer, product), the count of every
     known event type from every source; each batch turns its touched pairs
     into finished edges (the highest source holding a type wins, absent types
-    are null) and logs them.
+    are null) and logs those of known customers and products.  Events are counted
+    before they meet those tables, so a promoted product costs a row per pair.
     """
     table = ChangeLog(spark, f"{folder}/interaction_edges", CP, _EDGE_SCHEMA)
     events = event_streams(spark, root, max_files)
     keyed = events.select(F.col("visitor_id").alias("customer_id"),
                           F.col("item_id").alias("product_id"), "event", "source_index")
-    valid = (prepare.known_events(keyed)
-             .join(customers.select("customer_id"), "customer_id", "left_semi")
-             .join(products.select("product_id"), "product_id", "left_semi"))
     per_source = [F.count(F.when((F.col("event") == F.lit(event))
                                  & (F.col("source_index") == F.lit(i)), 1)).alias(f"{col}_{i}")
                   for event, col in EVENT_COUNTERS for i in range(len(EVENT_SOURCES))]
-    running = valid.groupBy(*CP).agg(*per_source)
+    running = prepare.known_events(keyed).groupBy(*CP).agg(*per_source)
     latest_source = [F.coalesce(*[F.when(F.col(f"{col}_{i}") > 0, F.col(f"{col}_{i}"))
                                   for i in reversed(range(len(EVENT_SOURCES)))]).alias(col)
                      for _, col in EVENT_COUNTERS]
 
     def log_edges(updates: DataFrame, batch_id: int) -> None:
-        table.write(updates.select(*CP, *latest_source), batch_id)
+        known = (updates.join(customers.select("customer_id"), "customer_id", "left_semi")
+                 .join(products.select("product_id"), "product_id", "left_semi"))
+        table.write(known.select(*CP, *latest_source), batch_id)
 
     _run(running.writeStream.outputMode("update").foreachBatch(log_edges),
          f"{folder}/checkpoints/interaction_edges")
@@ -247,20 +247,30 @@ _ANSWER_SCHEMA = ("request_id long, page string, customer_id long, seed_product_
                   "rank long, product_id long, product_name string, score long")
 
 
+def store_served_lists(spark: SparkSession, graph_root: str, products: DataFrame) -> None:
+    """Store every customer's landing list and every seed's lists beside the graph."""
+    g = graph_store.read_graph_tables(spark, graph_root)
+    popularity = recommend.product_popularity(products, g.purchase_edges)
+    graph_store.write_table(recommend.recommend_landing(g.purchase_edges, g.product_vertices),
+                            graph_root, "landing_lists")
+    graph_store.write_table(recommend.served_seed_lists(g, popularity), graph_root, "seed_lists")
+
+
 def answer_stream(spark: SparkSession, root: str, graph_root: str, folder: str,
-                  products: DataFrame, max_files: int | None = None) -> DataFrame:
+                  max_files: int | None = None) -> DataFrame:
     """Run (or resume) request answering into ``folder``; return all stored answers.
 
-    Each micro-batch's answers are written under its batch id with overwrite,
-    so a replayed batch replaces its own answers and every request is answered
+    A micro-batch only looks up the lists that :func:`store_served_lists` left at
+    ``graph_root``.  Its answers are written under its batch id with overwrite, so
+    a replayed batch replaces its own answers and every request is answered
     exactly once.
     """
-    g = graph_store.read_graph_tables(spark, graph_root)
-    popularity = recommend.product_popularity(products, g.purchase_edges)
+    landing, lists, interactions = (graph_store.read_table(spark, graph_root, name) for name in (
+        "landing_lists", "seed_lists", "interaction_edges"))
     answers = f"{folder}/answers"
 
     def answer(requests: DataFrame, batch_id: int) -> None:
-        rows = recommend.answer_request_log(cut_lineage(requests), g, popularity)
+        rows = recommend.answer_from_lists(requests, landing, lists, interactions)
         rows.write.mode("overwrite").parquet(f"{answers}/batch-{batch_id:012d}")
 
     requests = read_stream(spark, root, "rec_requests", max_files)
@@ -269,12 +279,12 @@ def answer_stream(spark: SparkSession, root: str, graph_root: str, folder: str,
 
 
 def stream_answer_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Answer recommendation requests as they arrive, against a graph built beforehand."""
+    """Answer recommendation requests as they arrive, from lists made beforehand."""
     folder = out or new_run_dir(spark, "stream_answer_requests")
     stored.build_graph(spark, root, f"{folder}/graph").collect()
-    products = RawTables(spark, root).products
-    answer_stream(spark, root, f"{folder}/graph", folder, products)
-    return answer_stream(spark, root, f"{folder}/graph", folder, products)
+    store_served_lists(spark, f"{folder}/graph", RawTables(spark, root).products)
+    answer_stream(spark, root, f"{folder}/graph", folder)
+    return answer_stream(spark, root, f"{folder}/graph", folder)
 
 
 def quarantine_stream(spark: SparkSession, root: str, customers: DataFrame, products: DataFrame,

@@ -1,5 +1,6 @@
-"""Streams stopped part way and restarted end with the batch result, nothing doubled."""
+"""Streams that run again, or again after a lost commit, end with the batch result, nothing doubled."""
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -52,12 +53,18 @@ def test_interaction_edges_resume(spark, roots):
 
 
 def test_requests_answered_exactly_once(spark, roots):
+    """Also when the stream stops after a batch's answers are written but before it is committed."""
     root = _split_root(spark, roots["sf0.001"])
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     stored.build_graph(spark, root, f"{folder}/graph").collect()
-    products = RawTables(spark, root).products
-    streams.answer_stream(spark, root, f"{folder}/graph", folder, products, max_files=1)
-    answers = streams.answer_stream(spark, root, f"{folder}/graph", folder, products, max_files=1)
+    streams.store_served_lists(spark, f"{folder}/graph", RawTables(spark, root).products)
+    streams.answer_stream(spark, root, f"{folder}/graph", folder, max_files=1)
+    commits = f"{folder}/checkpoints/answers/commits"
+    last = max((name for name in os.listdir(commits) if name.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        os.remove(f"{commits}/{name}")
+    answers = streams.answer_stream(spark, root, f"{folder}/graph", folder, max_files=1)
+    assert os.path.exists(f"{commits}/{last}")
     assert_matches(answers, roots["sf0.001"], recommend.ANSWER_REQUEST_LOG_SQL)
 
 
