@@ -25,6 +25,7 @@ every document with words is kept; an empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
@@ -144,23 +145,14 @@ def discounts(n: np.ndarray) -> np.ndarray:
     return np.clip(found, [0, 0.1, 0.1, 0.1], [0, 0.9, 1.9, 2.9])
 
 
+@dataclass
 class WordTables:
     """Per class: the context's total count and log back-off weight, and the log probability of the word."""
 
-    def __init__(self, stats: np.ndarray, pair_counts: np.ndarray):
-        """``stats`` has a row per class: total, pairs seen once, twice, more often, and words before it."""
-        total, once, twice, more, before = stats.T.astype(float)
-        self.discounts = discounts(pair_counts)
-        seen = total > 0
-        mass = self.discounts[1] * once + self.discounts[2] * twice + self.discounts[3] * more
-        weight = np.where(seen, mass / np.maximum(total, 1), 1.0)
-        own = discounts(np.array([(before == i).sum() for i in (1, 2, 3, 4)]))
-        taken = own[np.minimum(before, 3).astype(int)]
-        everything = max(before.sum(), 1)
-        left = taken.sum() / everything if before.any() else 1.0
-        self.total = total.astype(np.float32)
-        self.log_weight = np.log(weight).astype(np.float32)
-        self.log_word = np.log((before - taken) / everything + left / CLASSES).astype(np.float32)
+    discounts: np.ndarray
+    total: np.ndarray
+    log_weight: np.ndarray
+    log_word: np.ndarray
 
     def gains(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """d(v, w) of seen pairs."""
@@ -188,15 +180,36 @@ def word_tables(counts: DataFrame) -> WordTables:
                 ["id", "total", "once", "twice", "more", "before"])
 
     columns = ["total", "once", "twice", "more", "before"]
-    rows = (counts.repartition("shard").sortWithinPartitions("shard")
-            .mapInArrow(summarise, "id bigint, " + ", ".join(f"{c} bigint" for c in columns))
-            .groupBy("id").agg(*[F.sum(c).alias(c) for c in columns]).toPandas())
-    stats, pair_counts = np.zeros((CLASSES, len(columns)), np.int64), np.zeros(4, np.int64)
-    words = rows[rows["id"] >= 0]
-    stats[words["id"].to_numpy()] = words[columns].to_numpy()
-    for number, total in rows.loc[rows["id"] < 0, ["id", "total"]].itertuples(index=False):
-        pair_counts[-number - 1] = total
-    return WordTables(stats, pair_counts)
+    stats = stored(
+        counts.repartition("shard").sortWithinPartitions("shard")
+        .mapInArrow(summarise, "id bigint, " + ", ".join(f"{c} bigint" for c in columns))
+        .groupBy("id").agg(*[F.sum(c).alias(c) for c in columns]), "word-counts")
+    repeats = {-r.id: r.total for r in stats.where("id < 0").collect()}  # four rows
+    words = stats.where("id >= 0")
+    before, more = F.col("before"), F.count_if(F.col("before") > 2)
+    everything, frequent, *few = words.agg(
+        F.sum(before), more, *[F.count_if(before == i) for i in (1, 2, 3, 4)]).first()
+    d = discounts(np.array([repeats.get(i, 0) for i in (1, 2, 3, 4)]))
+    e = discounts(np.array(few))
+    everything = everything or 0
+    left = (e[1] * few[0] + e[2] * few[1] + e[3] * frequent) / everything if everything else 1.0
+    mass = sum((float(d[i]) * F.col(c) for i, c in ((1, "once"), (2, "twice"), (3, "more"))), F.lit(0.0))
+    taken = F.get(F.array(*[F.lit(float(x)) for x in e]), F.least(before, F.lit(3)).cast("int"))
+    found = words.select(
+        "id", F.col("total").cast("float").alias("total"),
+        F.when(F.col("total") > 0, F.log(mass / F.col("total"))).otherwise(0.0).cast("float")
+        .alias("log_weight"),
+        F.log((before - taken) / max(everything, 1) + left / CLASSES).cast("float")
+        .alias("log_word")).toArrow()
+    ids = found.column("id").to_numpy()
+
+    def spread(column: str, default: float) -> np.ndarray:
+        values = np.full(CLASSES, default, np.float32)
+        values[ids] = found.column(column).to_numpy()
+        return values
+
+    return WordTables(d, spread("total", 0), spread("log_weight", 0),
+                      spread("log_word", np.log(left / CLASSES)))
 
 
 def document_pairs(docs: DataFrame, tables) -> DataFrame:
@@ -299,12 +312,13 @@ def log_likelihoods(counts: DataFrame, pairs: DataFrame, tables) -> DataFrame:
 def marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` with ``trusted``: whether ``doc_id`` is among ``ids``.
 
-    The ids travel as bitmaps, one bit each, so that Spark can usually broadcast
-    them and the texts stay where they are.
+    The ids travel as bitmaps, one bit each, and are stored first: Spark then knows
+    their size when it plans the join, and broadcasts them where they are small
+    instead of shuffling the texts.
     """
-    bitmaps = ids.where(F.col("doc_id").isNotNull()).groupBy(
+    bitmaps = stored(ids.where(F.col("doc_id").isNotNull()).groupBy(
         F.bitmap_bucket_number("doc_id").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("doc_id")).alias("bitmap"))
+        F.bitmap_construct_agg(F.bitmap_bit_position("doc_id")).alias("bitmap")), "id-bitmaps")
     place = F.bitmap_bit_position("doc_id")
     byte = F.conv(F.hex(F.substring("bitmap", (place / 8).cast("int") + 1, F.lit(1))), 16, 10)
     return (docs.join(bitmaps, F.bitmap_bucket_number("doc_id") == F.col("bucket"), "left")
