@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions import pair_sums
 from cartwheel.operators import communities, graph, prepare, recommend, similarity
 from cartwheel.plans import batch, stored
+from cartwheel.sources import csv
 from cartwheel.sources.tables import SCHEMAS, RawTables
 from tests.fixture import write_fixture
 from tests.oracle import assert_matches, sql_rows
@@ -251,3 +252,48 @@ def test_approximate_similarity_keeps_exact_scores_and_most_ranks(spark, roots,
     by_rank = {(c, r): s for c, r, _, s in exact}
     matched = sum(1 for c, r, _, s in got if (c, r) in by_rank and abs(by_rank[(c, r)] - s) < 1e-9)
     assert matched >= 0.9 * len(exact)
+
+
+MARKET_SIMILAR_SQL = """
+WITH b AS (SELECT DISTINCT customer_id, listing_id FROM read_parquet('{root}/market_lines.parquet')
+           WHERE listing_id IS NOT NULL),
+n AS (SELECT customer_id, COUNT(*) AS n FROM b GROUP BY 1),
+o AS (SELECT x.customer_id, y.customer_id AS neighbor_id, COUNT(*) AS shared
+      FROM b x JOIN b y ON x.listing_id = y.listing_id AND x.customer_id <> y.customer_id GROUP BY 1, 2),
+s AS (SELECT o.customer_id, o.neighbor_id, shared / (p.n + q.n - shared) AS score
+      FROM o JOIN n p ON p.customer_id = o.customer_id JOIN n q ON q.customer_id = o.neighbor_id)
+SELECT customer_id, ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY score DESC, neighbor_id) AS rank,
+       score FROM s WHERE score >= 0.1 QUALIFY rank <= 3
+"""
+
+
+def test_similar_market_customers_are_nearly_all_found(spark, roots):
+    root = roots["sf0.01"]
+    _, exact = sql_rows(root, MARKET_SIMILAR_SQL.format(root=root))
+    got = {(r.customer_id, r.rank): r.score for r in batch.similar_market_customers(spark, root).collect()}
+    assert sum(abs(got.get((c, r), -1) - s) < 1e-9 for c, r, s in exact) >= 0.95 * len(exact)
+
+
+def test_served_seed_lists_are_those_of_the_requests(spark, roots):
+    root = roots["odd"]
+    t = RawTables(spark, root)
+    lists = stored.seed_lists(spark, root)
+    g = batch.raw_graph(t)
+    for page, answered in (("view", batch.recommend_view(spark, root)),
+                           ("cart", batch.recommend_cart(spark, root))):
+        requests = recommend.open_gate(recommend.seed_requests(t.rec_requests, (page,)),
+                                       g.interaction_edges)
+        looked_up = requests.join(lists.where(F.col("page") == page), "seed_product_id").select(
+            answered.columns)
+        assert sorted(map(tuple, looked_up.collect()), key=str) == sorted(
+            map(tuple, answered.collect()), key=str)
+
+
+def test_text_in_relations_survives(spark):
+    """Event types with line breaks, quotes and commas, made up for the test."""
+    rows = [(1, 2, e, 3, 0) for e in ("view\n", "a,b", 'say "x"', "", None, " view ", "a\r\nb", "view")]
+    schema = csv.RELATION_SCHEMAS["event_counts"]
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    csv.write_relation_csv(spark.createDataFrame(rows, schema), folder)
+    back = csv.scan_relation_parts(spark, folder, schema)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
