@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import CART, VIEW
-from cartwheel.operators import catalog, graph, prepare, quality, recommend, similarity
+from cartwheel.operators import catalog, evaluation, graph, prepare, quality, recommend, similarity
 from cartwheel.operators.graph import Graph
 from cartwheel.session import checkpoint_edges, checkpoint_purchases, cut_lineage
 from cartwheel.sources.tables import RawTables
@@ -293,6 +293,25 @@ def answer_request_log(spark: SparkSession, root: str) -> DataFrame:
     return recommend.answer_request_log(log, g, raw_popularity(t, g))
 
 
+def evaluate_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Hit rates of landing, similar-customer and bestseller lists on held-out orders."""
+    t = RawTables(spark, root)
+    edges, vertices = stored_purchase_edges(t), catalog.product_vertices(t.products)
+    similar = similarity.similar_customers(similarity.jaccard_pairs(edges, 0.1), 3)
+    lists = {"landing": recommend.recommend_landing(edges, vertices),
+             "similar": recommend.recommend_from_similar(edges, similar, vertices)}
+    held_out = cut_lineage(evaluation.held_out_products(
+        t.customer_orders, t.order_products, t.products, graph.customer_vertices(edges)))
+    top = evaluation.bestsellers(recommend.product_popularity(t.products, edges))
+    return evaluation.evaluate_lists(lists, top, held_out, edges)
+
+
+def recommendation_follow_through(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return evaluation.follow_through(answer_request_log(spark, root), t.rec_requests,
+                                     t.event_sources())
+
+
 # Data quality
 
 

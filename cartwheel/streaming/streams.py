@@ -308,3 +308,54 @@ def stream_rejected_events(spark: SparkSession, root: str, out: str | None = Non
     customers = cut_lineage(graph.customer_vertices(batch.raw_purchase_edges(t)))
     quarantine_stream(spark, root, customers, t.products, folder)
     return quarantine_stream(spark, root, customers, t.products, folder)
+
+
+_CART_SCHEMA = "customer_id long, product_id long, carted_at timestamp, bought_at timestamp"
+
+
+def maintain_open_carts(spark: SparkSession, root: str, customers: DataFrame, products: DataFrame,
+                        folder: str, max_files: int | None = None) -> DataFrame:
+    """Run (or resume) the cart stream into ``folder``; return the carts still open.
+
+    State holds the latest add-to-cart and purchase time per customer and product,
+    so late and repeated events need no special care.
+    """
+    table = ChangeLog(spark, f"{folder}/carts", CP, _CART_SCHEMA)
+    events = event_streams(spark, root, max_files).where(
+        F.col("event").isin("addtocart", "transaction"))
+    latest = events.groupBy(F.col("visitor_id").alias("customer_id"),
+                            F.col("item_id").alias("product_id")).agg(*[
+        F.max(F.when(F.col("event") == event, F.col("event_ts"))).alias(name)
+        for event, name in (("addtocart", "carted_at"), ("transaction", "bought_at"))])
+
+    def log_carts(updates: DataFrame, batch_id: int) -> None:
+        known = (updates.join(customers.select("customer_id"), "customer_id", "left_semi")
+                 .join(products.select("product_id"), "product_id", "left_semi"))
+        table.write(known, batch_id)
+
+    _run(latest.writeStream.outputMode("update").foreachBatch(log_carts),
+         f"{folder}/checkpoints/carts")
+    return table.read().where(
+        F.col("carted_at").isNotNull()
+        & (F.col("bought_at").isNull() | (F.col("carted_at") > F.col("bought_at")))).drop("bought_at")
+
+
+def stream_open_carts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Products that customers put in their cart and haven't bought since."""
+    t = RawTables(spark, root)
+    folder = out or new_run_dir(spark, "stream_open_carts")
+    customers = cut_lineage(graph.customer_vertices(batch.raw_purchase_edges(t)))
+    maintain_open_carts(spark, root, customers, t.products, folder)
+    return maintain_open_carts(spark, root, customers, t.products, folder)
+
+
+OPEN_CARTS_SQL = f"""
+WITH e AS (SELECT * FROM shop_events UNION ALL SELECT * FROM app_events),
+m AS (SELECT visitor_id AS customer_id, item_id AS product_id,
+             MAX(event_ts) FILTER (event = 'addtocart') AS carted_at,
+             MAX(event_ts) FILTER (event = 'transaction') AS bought_at
+      FROM e WHERE visitor_id IN (SELECT customer_id FROM ({graph.CUSTOMER_VERTICES_SQL}))
+        AND item_id IN (SELECT product_id FROM products) GROUP BY 1, 2)
+SELECT customer_id, product_id, carted_at FROM m
+WHERE carted_at IS NOT NULL AND (bought_at IS NULL OR carted_at > bought_at)
+"""
