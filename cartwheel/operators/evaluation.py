@@ -66,7 +66,8 @@ def follow_through(answers: DataFrame, requests: DataFrame, sources: list[DataFr
             "event", "event_ts") for source in sources])
     # One row per customer and product that was shown to them, so that a promoted
     # product's many events are not joined one by one.
-    histories = events.join(answers.select(*CP).distinct(), CP, "left_semi").groupBy(*CP).agg(F.collect_set(F.struct("event", "event_ts")).alias("history"))
+    histories = (events.join(answers.select(*CP).distinct(), CP, "left_semi").groupBy(*CP)
+                 .agg(F.collect_set(F.struct("event", "event_ts")).alias("history")))
     shown = answers.select("request_id", "page", "rank", *CP).join(spans, "request_id").join(
         histories, CP, "left")
 

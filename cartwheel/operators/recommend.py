@@ -186,9 +186,8 @@ def seed_lists(seeds: DataFrame, g: Graph, popularity: DataFrame, peer_edges: Da
         "seed_product_id", "rank", "product_id", "product_name", "total_order")
 
 
-def _answer_seed_requests(requests: DataFrame, g: Graph, popularity: DataFrame,
+def _answer_seed_requests(gated: DataFrame, g: Graph, popularity: DataFrame,
                           peer_edges: DataFrame, include_seed: bool, k: int | None) -> DataFrame:
-    gated = open_gate(requests, g.interaction_edges)
     lists = seed_lists(gated, g, popularity, peer_edges, include_seed, k)
     return (gated.join(splittable(lists), "seed_product_id")
             .select("customer_id", "seed_product_id", "rank", "product_id", "product_name",
@@ -196,14 +195,19 @@ def _answer_seed_requests(requests: DataFrame, g: Graph, popularity: DataFrame,
 
 
 def recommend_view(requests: DataFrame, g: Graph, popularity: DataFrame,
-                   k: int | None = None) -> DataFrame:
-    """All view candidates per gated (customer, seed), by popularity then product id."""
+                   k: int | None = None, gated: bool = False) -> DataFrame:
+    """All view candidates per gated (customer, seed), by popularity then product id.
+
+    ``gated`` says that every request is known to have its interaction edge.
+    """
+    requests = requests if gated else open_gate(requests, g.interaction_edges)
     return _answer_seed_requests(requests, g, popularity, g.interaction_edges, True, k)
 
 
 def recommend_cart(requests: DataFrame, g: Graph, popularity: DataFrame,
-                   k: int | None = CART_K) -> DataFrame:
+                   k: int | None = CART_K, gated: bool = False) -> DataFrame:
     """Up to ``k`` cart candidates per gated (customer, seed), deduplicated before the limit."""
+    requests = requests if gated else open_gate(requests, g.interaction_edges)
     return _answer_seed_requests(requests, g, popularity, g.purchase_edges, False, k)
 
 

@@ -144,9 +144,9 @@ def similarity_stats(customers: DataFrame, similar: DataFrame, exact: bool = Tru
     return nodes.crossJoin(scores)
 
 
-def approx_product_buyers(edges: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct buyers per product (HyperLogLog++), to size per-product work."""
-    return edges.groupBy("product_id").agg(
+def approx_product_buyers(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct buyers per product (HyperLogLog++), straight from order lines."""
+    return lines.groupBy("product_id").agg(
         F.approx_count_distinct("customer_id", rsd).cast("long").alias("buyers_estimate"))
 
 

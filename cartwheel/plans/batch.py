@@ -190,7 +190,9 @@ def approx_similarity_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_product_buyers(spark: SparkSession, root: str) -> DataFrame:
-    return similarity.approx_product_buyers(raw_purchase_edges(RawTables(spark, root)))
+    t = RawTables(spark, root)
+    return similarity.approx_product_buyers(
+        raw_order_lines(t).join(t.products.select("product_id"), "product_id", "left_semi"))
 
 
 # Recommendations
@@ -258,13 +260,13 @@ def _interaction_requests(g: Graph) -> DataFrame:
 def recommend_view_all(spark: SparkSession, root: str) -> DataFrame:
     t = RawTables(spark, root)
     g = raw_graph(t)
-    return recommend.recommend_view(_interaction_requests(g), g, raw_popularity(t, g))
+    return recommend.recommend_view(_interaction_requests(g), g, raw_popularity(t, g), gated=True)
 
 
 def recommend_cart_all(spark: SparkSession, root: str) -> DataFrame:
     t = RawTables(spark, root)
     g = raw_graph(t)
-    return recommend.recommend_cart(_interaction_requests(g), g, raw_popularity(t, g))
+    return recommend.recommend_cart(_interaction_requests(g), g, raw_popularity(t, g), gated=True)
 
 
 def recommend_from_similar(spark: SparkSession, root: str) -> DataFrame:

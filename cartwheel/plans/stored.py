@@ -264,10 +264,9 @@ def apply_count_batch(spark: SparkSession, current: str, lines: DataFrame, batch
 
 
 def _lines_by_order_number(t: RawTables, early: bool, cutoff: int = 10) -> DataFrame:
-    numbers = t.customer_orders.select("order_id", "order_number")
-    keep = (F.col("order_number") <= cutoff) if early else (F.col("order_number") > cutoff)
-    return batch.raw_order_lines(t).join(numbers.where(keep).select("order_id"), "order_id",
-                                         "left_semi")
+    number = F.col("order_number")
+    orders = t.customer_orders.where(number <= cutoff if early else number > cutoff)
+    return prepare.order_lines(prepare.prior_orders(orders), prepare.order_items(t.order_products))
 
 
 def store_counts(counts: DataFrame, folder: str) -> None:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.functions import pair_sums
-from cartwheel.operators import communities, graph, prepare, recommend, similarity
+from cartwheel.operators import communities, graph, model, prepare, recommend, similarity
 from cartwheel.plans import batch, stored
 from cartwheel.sources import csv
 from cartwheel.sources.tables import SCHEMAS, RawTables
@@ -297,3 +297,9 @@ def test_text_in_relations_survives(spark):
     csv.write_relation_csv(spark.createDataFrame(rows, schema), folder)
     back = csv.scan_relation_parts(spark, folder, schema)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_dense_numbers_have_no_gaps(spark):
+    ids = spark.createDataFrame([(i * 10**12,) for i in range(50)] * 2, "id long").repartition(7)
+    numbers = sorted(r.n for r in model.dense_numbers(ids, "id", "n").collect())
+    assert numbers == list(range(50))
