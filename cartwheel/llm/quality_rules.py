@@ -60,7 +60,7 @@ def _repeat_words(words: Column) -> Column:
 
 
 def text_counts(text: Column) -> Column:
-    """Struct of the whole text's counts: n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, n_lines."""
+    """Struct of the whole text's counts of words, characters, symbols, lines and repeats."""
     text = F.coalesce(text, F.lit(""))
     words = F.array_remove(F.split(text, BLANKS), "")
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
