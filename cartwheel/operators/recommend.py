@@ -62,12 +62,14 @@ def product_pair_weights(edges: DataFrame) -> DataFrame:
         F.col("weight").alias("g"))
 
 
-def landing_scores(edges: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+def landing_scores(edges: DataFrame, customers: DataFrame | None = None,
+                   best: int | None = None) -> DataFrame:
     """(customer_id, product_id, score) for every pair reached by a three-hop path.
 
     ``customers`` optionally limits the scored customers; neighbours and the
     weights always range over all purchase edges.  The buyers of a product meet
-    the product's weights, and the sums of these meetings are the scores.
+    the product's weights, and the sums of these meetings are the scores.  With
+    ``best`` only that many highest scores are returned per customer.
     """
     scored = edges if customers is None else edges.join(
         customers.select("customer_id").distinct(), "customer_id", "left_semi")
@@ -84,7 +86,7 @@ def landing_scores(edges: DataFrame, customers: DataFrame | None = None) -> Data
                           "customer_id", "one")
     lists = member_lists(weights, "shared_product_id", "product_id", "g").withColumnRenamed(
         "shared_product_id", "product_id")
-    return (pair_sums(meetings(buyers, lists, "product_id"), also=excess)
+    return (pair_sums(meetings(buyers, lists, "product_id"), also=excess, best=best)
             .where(F.col("weight") > 0)
             .select(F.col("left_id").alias("customer_id"), F.col("right_id").alias("product_id"),
                     F.col("weight").alias("score")))
@@ -97,7 +99,7 @@ def _with_names(df: DataFrame, vertices: DataFrame) -> DataFrame:
 def recommend_landing(edges: DataFrame, vertices: DataFrame,
                       customers: DataFrame | None = None, k: int = LANDING_K) -> DataFrame:
     """Top ``k`` landing products per customer by score, ties by smaller product id."""
-    ranked = top_k(landing_scores(edges, customers), ["customer_id"],
+    ranked = top_k(landing_scores(edges, customers, k), ["customer_id"],
                    [F.desc("score"), F.asc("product_id")], k)
     return _with_names(ranked, vertices).select(
         "customer_id", "rank", "product_id", "product_name", "score")

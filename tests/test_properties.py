@@ -16,9 +16,9 @@ from tests.oracle import assert_matches, sql_rows
 
 
 def test_pair_sums_equal_the_matrix_product(spark, monkeypatch):
-    """Also with groups cut into many lists and pairs added up in many small batches."""
+    """Also with groups cut into many lists and pairs added up in several products."""
     monkeypatch.setattr(pair_sums, "LIST_SIZE", 3)
-    monkeypatch.setattr(pair_sums, "BATCH_PAIRS", 7)
+    monkeypatch.setattr(pair_sums, "MAX_CELLS", 7)
     rng = np.random.default_rng(3)
     left, right = (rng.integers(0, 4, (6, 9)) * (rng.random((6, 9)) < 0.6) for _ in range(2))
 
