@@ -80,7 +80,6 @@ def landing_scores(edges: DataFrame, customers: DataFrame | None = None,
         "product_id", F.col("g").alias("popularity"))
     excess = scored.join(totals, "customer_id").join(popularity, "product_id").select(
         F.col("customer_id").alias("left_id"), F.col("product_id").alias("right_id"),
-        F.lit(0).cast("long").alias("meetings"),
         (F.col("total_order") - F.col("customer_total") - F.col("popularity")).alias("weight"))
     buyers = member_lists(scored.withColumn("one", F.lit(1).cast("long")), "product_id",
                           "customer_id", "one")
@@ -257,7 +256,7 @@ def products_bought_together(lines: DataFrame, products: DataFrame, k: int = 10)
     together = pair_sums(meetings(lists, lists, "order_id")).where(
         F.col("left_id") != F.col("right_id")).select(
         F.col("left_id").alias("product_id"), F.col("right_id").alias("partner_id"),
-        F.col("meetings").alias("orders_together"))
+        F.col("weight").alias("orders_together"))
     ranked = top_k(together, ["product_id"], [F.desc("orders_together"), F.asc("partner_id")], k)
     orders = held.groupBy("product_id").agg(F.count("*").alias("orders"))
     everything = held.agg(F.count_distinct("order_id").alias("all_orders"))

@@ -37,7 +37,7 @@ def co_purchasers(edges: DataFrame, customers: DataFrame | None = None) -> DataF
     the first column to the given customer ids.
     """
     once = _restricted(edges, customers).withColumn("one", F.lit(1).cast("long"))
-    return pair_sums(meetings(_buyers(once, "one"), _buyers(edges), "product_id")).where(
+    return pair_sums(meetings(_buyers(once, "one"), _buyers(edges), "product_id"), count=True).where(
         F.col("left_id") != F.col("right_id")).select(
         F.col("left_id").alias("customer_id"), F.col("right_id").alias("neighbor_id"),
         F.col("meetings").alias("shared_products"), "weight")
@@ -76,8 +76,8 @@ def jaccard_pairs(edges: DataFrame, cutoff: float = 0.1,
                     "left_id")
               .join(sizes.select(F.col("customer_id").alias("right_id"), F.col("n").alias("n_right")),
                     "right_id")
-              .withColumn("score", F.col("meetings") / (
-                  F.col("n_left") + F.col("n_right") - F.col("meetings")))
+              .withColumn("score", F.col("weight") / (
+                  F.col("n_left") + F.col("n_right") - F.col("weight")))
               .where(F.col("score") >= cutoff))
     if customers is not None:
         return scored.select(F.col("left_id").alias("customer_id"),

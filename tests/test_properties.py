@@ -29,7 +29,7 @@ def test_pair_sums_equal_the_matrix_product(spark, monkeypatch):
     both = pair_sums.meetings(lists(left), lists(right), "g")
     weights, meetings = left.T @ right, (left > 0).astype(int).T @ (right > 0)
     expected = {(i, j): (meetings[i, j], weights[i, j]) for i, j in zip(*np.nonzero(meetings))}
-    got = {(r.left_id, r.right_id): (r.meetings, r.weight) for r in pair_sums.pair_sums(both).collect()}
+    got = {(r.left_id, r.right_id): (r.meetings, r.weight) for r in pair_sums.pair_sums(both, count=True).collect()}
     assert got == expected
     upper = pair_sums.pair_sums(both, upper_only=True).collect()
     assert {(r.left_id, r.right_id) for r in upper} == {k for k in expected if k[0] < k[1]}
