@@ -131,11 +131,12 @@ def training_sample(docs: DataFrame) -> list[tuple[str, np.ndarray]]:
     """At most ``SAMPLE_PER_LANG`` texts of each language as n-gram sets, in a fixed order."""
     order = Window.partitionBy("lang").orderBy("draw", "doc_id")
     # Stored first, so that Spark knows that it is small and broadcasts it.
-    chosen = stored(docs.where(F.col("lang").isNotNull())
-              .select("doc_id", "lang", F.xxhash64("doc_id").alias("draw"))
-              .withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= SAMPLE_PER_LANG)
-              .select("doc_id", F.col("lang").alias("label"), "place"), "language-sample")
+    chosen = stored(
+        docs.where(F.col("lang").isNotNull())
+        .select("doc_id", "lang", F.xxhash64("doc_id").alias("draw"))
+        .withColumn("place", F.row_number().over(order))
+        .where(F.col("place") <= SAMPLE_PER_LANG)
+        .select("doc_id", F.col("lang").alias("label"), "place"), "language-sample")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
