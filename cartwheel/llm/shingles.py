@@ -7,7 +7,7 @@ import xxhash
 
 SHINGLE = 5
 ODD = np.uint64(0x9E3779B97F4A7C15)
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 300_000
 
 
 class WordHashes(dict):
