@@ -177,11 +177,16 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     # Only sketches that several texts share can lead to a pair.
     shared = buckets.groupBy("place", "sketch").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     buckets = stored(buckets.join(shared, ["place", "sketch"]), "near-buckets")
-    unique_docs = docs.dropDuplicates(["doc_id"])
-    edges = stored(verified(first_pairs(buckets), unique_docs), "near-edges")
+    edges = verified(first_pairs(buckets), docs)
     first = stored(_groups(texts, edges), "near-groups")
-    more = stored(verified(neighbour_pairs(buckets, first), unique_docs), "near-edges")
-    groups = _groups(texts, edges.unionByName(more))
+    # Links between groups merge whole groups.
+    links = verified(neighbour_pairs(buckets, first), docs)
+    for end in ("src", "dst"):
+        links = links.join(first.select(F.col("doc_id").alias(end), "group_id"), end).withColumn(
+            end, F.col("group_id")).drop("group_id")
+    merged = _groups(first.select(F.col("group_id").alias("doc_id")).distinct(), links)
+    groups = first.join(merged.select(F.col("doc_id").alias("group_id"), F.col("group_id").alias("final")),
+                        "group_id").select("doc_id", F.col("final").alias("group_id"))
     grouped = texts.select("text_key", "doc_id").join(groups, "doc_id").select("text_key", "group_id")
     alone = sketches.where(F.col("text_key").isNull()).select(
         "doc_id", F.col("doc_id").alias("group_id"))
@@ -192,7 +197,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """One document of every group of near-duplicates, with the columns it came with."""
     groups = near_duplicate_groups(docs)
-    repeats = groups.where(F.col("doc_id") != F.col("group_id")).select("doc_id")
+    # Stored first, so that Spark knows their size and broadcasts few of them.
+    repeats = stored(groups.where(F.col("doc_id") != F.col("group_id")).select("doc_id"),
+                     "near-repeats")
     return docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
 
 
