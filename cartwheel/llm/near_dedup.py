@@ -6,15 +6,17 @@ hashes and keeps them in text order, so equal sketches speak for equal wording i
 equal order, that is for a small edit distance, where plain MinHash ignores order.
 
 1. Exact copies are merged into one text each.
-2. Texts that share one of ``SKETCHES`` sketches are candidates.  Each is paired
-   with the first text of its bucket; afterwards, texts of a bucket that are still
-   in different groups are paired with their neighbours in an order that places
-   similar sketches side by side.  A bucket of any size thus gives a linear
-   number of pairs.
-3. Candidates are verified by aligning their shingles within a band around the
+2. Texts that share one of ``SKETCHES`` sketches are candidates.  Each is first
+   paired with the first text of its bucket, which settles most buckets in a
+   linear number of pairs.
+3. In buckets that still hold several groups, all texts of different groups are
+   compared by their outlines, one bit for each of ``OUTLINE`` hash functions.
+   Outlines tell texts that merely share a template from near-duplicates, so only
+   close pairs are read again.
+4. Candidates are verified by aligning their shingles within a band around the
    diagonal.  Two texts are near-duplicates when the shingles aligned in order
    are at least ``SIMILARITY`` of all shingles of both.
-4. Groups are the connected components of verified pairs.
+5. Groups are the connected components of verified pairs.
 
 Defined results for odd input: null and wordless texts are no copies of anything
 and stay alone; texts under five words match only exactly; repeated rows belong
@@ -29,9 +31,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.functions.columns import splittable
 from cartwheel.llm.common import stored, table, text_slices
 from cartwheel.llm.shingles import ODD, label_occurrences, mix, shingle_hashes, word_hashes
 from cartwheel.operators.communities import connected_components
@@ -39,8 +42,14 @@ from cartwheel.operators.communities import connected_components
 SIMILARITY = 0.8
 SKETCHES = 20
 SAMPLED = 4
+OUTLINE = 2048
+# Outlines of texts at the limit differ in a tenth of their bits; four standard deviations more are allowed.
+OUTLINE_LIMIT = (1 - SIMILARITY) / 2 * OUTLINE + 4 * ((1 - SIMILARITY ** 2) / 4 * OUTLINE) ** 0.5
+# So many texts of a bucket are compared with as many others at a time.
+BLOCK = 500
 
 _SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64) * ODD) | np.uint64(1)
+_OUTLINE_SEEDS = mix(np.arange(1, OUTLINE + 1, dtype=np.uint64) * ODD + np.uint64(1)) | np.uint64(1)
 _CHUNK = 4_000_000
 
 
@@ -64,6 +73,17 @@ def order_sketches(shingles: np.ndarray) -> np.ndarray:
     return sketches
 
 
+def outline(shingles: np.ndarray) -> bytes:
+    """One bit of the smallest shingle under each of ``OUTLINE`` hash functions."""
+    smallest = np.empty(OUTLINE, np.uint64)
+    rows = max(1, _CHUNK // 16 // len(shingles))
+    for first in range(0, OUTLINE, rows):
+        ranks = shingles * _OUTLINE_SEEDS[first:first + rows, None]
+        ranks ^= ranks >> np.uint64(31)
+        smallest[first:first + rows] = ranks.min(axis=1)
+    return np.packbits((mix(smallest) >> np.uint64(40)).astype(np.uint8) & 1).tobytes()
+
+
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
     """Share of both texts' labelled shingles that align in order within the band."""
     least, most = sorted((len(a), len(b)))
@@ -145,18 +165,71 @@ def first_pairs(buckets: DataFrame) -> DataFrame:
             .select(F.col("doc_id").alias("src"), "dst").distinct())
 
 
-def neighbour_pairs(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Texts of one bucket but different groups that are neighbours by their next sketches.
+def unsettled(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """The texts of buckets that hold several groups, dealt into blocks.
 
-    Each group is represented once per bucket, so a large group costs nothing.
+    The largest group of a bucket has the last ``own`` blocks, the others share the
+    first ``others``, so that texts of the largest group need not meet each other.
     """
-    grouped = buckets.join(groups, "doc_id").groupBy("place", "sketch", "group_id").agg(
-        F.min_by(F.struct("doc_id", "next"), F.struct("next", "doc_id")).alias("m"))
-    order = Window.partitionBy("place", "sketch").orderBy("m.next", "m.doc_id")
-    return (grouped.withColumn("before", F.lag("m.doc_id").over(order))
-            .where(F.col("before").isNotNull())
-            .select(F.greatest("m.doc_id", "before").alias("src"),
-                    F.least("m.doc_id", "before").alias("dst")).distinct())
+    grouped = buckets.join(groups, "doc_id")
+    sizes = grouped.groupBy("place", "sketch", "group_id").agg(F.count("*").alias("n"))
+    mixed = sizes.groupBy("place", "sketch").agg(
+        F.max(F.struct("n", "group_id")).alias("top"), F.sum("n").alias("n")).where("n > top.n").select(
+        "place", "sketch", F.col("top.group_id").alias("largest"),
+        F.ceil(F.col("top.n") / BLOCK).alias("own"),
+        F.ceil((F.col("n") - F.col("top.n")) / BLOCK).alias("others"))
+    dealt = F.xxhash64("doc_id")
+    return grouped.join(splittable(mixed), ["place", "sketch"]).select(
+        "place", "sketch", "doc_id", "group_id", "own", "others",
+        F.when(F.col("group_id") == F.col("largest"), F.col("others") + F.pmod(dealt, "own"))
+        .otherwise(F.pmod(dealt, "others")).alias("block"))
+
+
+def outlined(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``outline`` of documents that have words."""
+    def outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            found = [outline(label_occurrences(shingle_hashes(word_hashes(text.as_py()))))
+                     for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "outline"])
+
+    return docs.select("doc_id", "text").mapInArrow(outlines, "doc_id bigint, outline binary")
+
+
+def close_pairs(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """All pairs of texts of one bucket but different groups whose outlines are close.
+
+    ``src`` and ``dst`` come with their groups and the number of bits that differ.
+    """
+    def compare(met: pa.Table) -> pa.Table:
+        ids, groups, blocks = (met.column(c).to_numpy() for c in ("doc_id", "group_id", "block"))
+        bits = np.frombuffer(b"".join(met.column("outline").to_pylist()), np.uint64).reshape(len(ids), -1)
+        one = np.flatnonzero(blocks == blocks.min())
+        other = np.flatnonzero(blocks == blocks.max())
+        found = [np.empty((0, 5), np.int64)]
+        if met.column("low")[0].as_py() == met.column("high")[0].as_py() or blocks.min() < blocks.max():
+            for i in one:
+                apart = np.bitwise_count(bits[other] ^ bits[i]).sum(axis=1, dtype=np.int64)
+                near = (apart <= OUTLINE_LIMIT) & (groups[other] != groups[i])
+                j = other[near]
+                later = ids[j] > ids[i]
+                found.append(np.column_stack([
+                    np.where(later, ids[j], ids[i]), np.where(later, ids[i], ids[j]),
+                    np.where(later, groups[j], groups[i]), np.where(later, groups[i], groups[j]),
+                    apart[near]]))
+        return pa.table(list(np.ascontiguousarray(np.concatenate(found).T)),
+                        ["src", "dst", "src_group", "dst_group", "apart"])
+
+    texts = outlined(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
+    last = F.when(F.col("block") < F.col("others"), F.col("others") + F.col("own")).otherwise(F.col("others")) - 1
+    return (members.withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+            .withColumns({"low": F.least("block", "met"), "high": F.greatest("block", "met")})
+            .join(texts, "doc_id")
+            .select("place", "sketch", "low", "high", "block", "doc_id", "group_id", "outline")
+            .groupBy("place", "sketch", "low", "high")
+            .applyInArrow(compare, "src bigint, dst bigint, src_group bigint, dst_group bigint, apart bigint")
+            .distinct())
 
 
 def _groups(texts: DataFrame, edges: DataFrame) -> DataFrame:
@@ -164,29 +237,38 @@ def _groups(texts: DataFrame, edges: DataFrame) -> DataFrame:
         F.col("vertex_id").alias("doc_id"), F.col("component_id").alias("group_id"))
 
 
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` after joining those that ``links`` between documents connect."""
+    for end in ("src", "dst"):
+        links = links.join(groups.select(F.col("doc_id").alias(end), "group_id"), end).withColumn(
+            end, F.col("group_id")).drop("group_id")
+    merged = _groups(groups.select(F.col("group_id").alias("doc_id")).distinct(), links)
+    return groups.join(merged.select(F.col("doc_id").alias("group_id"), F.col("group_id").alias("final")),
+                       "group_id").select("doc_id", F.col("final").alias("group_id"))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """One row per document with ``group_id``, the smallest doc_id of its near-duplicates."""
     sketches = stored(sketched(docs), "near-sketches")
     copies = sketches.where(F.col("text_key").isNotNull()).groupBy("text_key").agg(
         F.min("doc_id").alias("doc_id"), F.min_by("sketches", "doc_id").alias("sketches"))
     texts = stored(copies, "near-texts")
-    buckets = texts.select(
-        "doc_id", "sketches", F.posexplode("sketches").alias("place", "sketch")).select(
-        "doc_id", "place", "sketch",
-        F.get("sketches", (F.col("place") + 1) % SKETCHES).alias("next"))
+    buckets = texts.select("doc_id", F.posexplode("sketches").alias("place", "sketch"))
     # Only sketches that several texts share can lead to a pair.
     shared = buckets.groupBy("place", "sketch").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     buckets = stored(buckets.join(shared, ["place", "sketch"]), "near-buckets")
-    edges = verified(first_pairs(buckets), docs)
-    first = stored(_groups(texts, edges), "near-groups")
-    # Links between groups merge whole groups.
-    links = verified(neighbour_pairs(buckets, first), docs)
+    first = stored(_groups(texts, verified(first_pairs(buckets), docs)), "near-groups")
+    members = stored(unsettled(buckets, first), "near-unsettled")
+    close = stored(close_pairs(members, docs), "near-candidates")
+    # The closest pair of two groups mostly merges them, which settles their other pairs.
+    closest = stored(close.groupBy("src_group", "dst_group").agg(
+        F.min(F.struct("apart", "src", "dst")).alias("p")).select("p.src", "p.dst"), "near-closest")
+    second = stored(_merged(first, verified(closest, docs)), "near-merged")
+    rest = close.select("src", "dst").join(closest, ["src", "dst"], "left_anti")
     for end in ("src", "dst"):
-        links = links.join(first.select(F.col("doc_id").alias(end), "group_id"), end).withColumn(
-            end, F.col("group_id")).drop("group_id")
-    merged = _groups(first.select(F.col("group_id").alias("doc_id")).distinct(), links)
-    groups = first.join(merged.select(F.col("doc_id").alias("group_id"), F.col("group_id").alias("final")),
-                        "group_id").select("doc_id", F.col("final").alias("group_id"))
+        rest = rest.join(second.select(F.col("doc_id").alias(end), F.col("group_id").alias(f"{end}_group")), end)
+    rest = rest.where("src_group != dst_group").select("src", "dst")
+    groups = _merged(second, verified(rest, docs))
     grouped = texts.select("text_key", "doc_id").join(groups, "doc_id").select("text_key", "group_id")
     alone = sketches.where(F.col("text_key").isNull()).select(
         "doc_id", F.col("doc_id").alias("group_id"))

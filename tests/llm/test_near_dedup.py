@@ -57,5 +57,20 @@ def test_groups_of_copies_and_near_copies(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(ids[0] for ids in members.values())
 
 
+def test_near_copies_within_a_family_that_shares_a_template(spark):
+    template = words(250, 7)
+
+    def filled(seed):  # two of them share about 0.75 of their shingles
+        return template[:125] + words(18, 1000 + seed) + template[125:] + words(18, 2000 + seed)
+
+    texts = [" ".join(filled(i)) for i in range(300)]
+    texts += [edited(filled(i), [20, 50, 80, 110, 170, 210]) for i in range(0, 300, 2)]
+    shared, both = (f(shingles(texts[0]), shingles(texts[1])) for f in (np.intersect1d, np.union1d))
+    assert 0.7 < len(shared) / len(both) < 0.78
+    assert similarity(shingles(texts[0]), shingles(texts[300])) > 0.8
+    group = {r.doc_id: r.group_id for r in near_duplicate_groups(documents(spark, texts)).collect()}
+    assert group == {i: i if i < 300 else (i - 300) * 2 for i in range(len(texts))}
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(documents(spark, ["x"]).limit(0)).count() == 0
