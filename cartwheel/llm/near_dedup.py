@@ -42,6 +42,9 @@ from cartwheel.operators.communities import connected_components
 SIMILARITY = 0.8
 SKETCHES = 20
 SAMPLED = 4
+# Two short texts that differ in one shingle seldom share a sample, so texts of up to
+# so many shingles get as many more sketches, each of the smallest shingle alone.
+FEW = 10
 OUTLINE = 2048
 # Outlines of texts at the limit differ in a tenth of their bits; four standard deviations more are allowed.
 OUTLINE_LIMIT = (1 - SIMILARITY) / 2 * OUTLINE + 4 * ((1 - SIMILARITY ** 2) / 4 * OUTLINE) ** 0.5
@@ -54,7 +57,10 @@ _CHUNK = 4_000_000
 
 
 def order_sketches(shingles: np.ndarray) -> np.ndarray:
-    """``SKETCHES`` hashes, each of the ``SAMPLED`` smallest shingles in text order."""
+    """``SKETCHES`` hashes, each of the ``SAMPLED`` smallest shingles in text order.
+
+    Texts of up to ``FEW`` shingles have ``FEW`` more, of one shingle each.
+    """
     keep = min(SAMPLED, len(shingles))
     sketches = np.empty(SKETCHES, np.uint64)
     rows = max(1, _CHUNK // len(shingles))
@@ -70,6 +76,9 @@ def order_sketches(shingles: np.ndarray) -> np.ndarray:
         for i in range(keep):
             value = mix(value + sampled[:, i])
         sketches[first:first + rows] = value
+    if len(shingles) <= FEW:
+        ranks = mix(shingles ^ _SEEDS[:FEW, None])
+        sketches = np.append(sketches, shingles[ranks.argmin(axis=1)])
     return sketches
 
 

@@ -2,7 +2,8 @@ from collections import defaultdict
 
 import numpy as np
 
-from cartwheel.llm.near_dedup import keep_one_of_each_group, near_duplicate_groups, similarity
+from cartwheel.llm.near_dedup import (keep_one_of_each_group, near_duplicate_groups,
+                                      order_sketches, similarity)
 from cartwheel.llm.shingles import label_occurrences, shingle_hashes, word_hashes
 from tests.llm.samples import documents, prose, words
 
@@ -57,6 +58,14 @@ def test_groups_of_copies_and_near_copies(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(ids[0] for ids in members.values())
 
 
+def test_short_texts_with_one_more_word_share_a_sketch():
+    for i in range(2000):
+        text = words(9, i)
+        longer, shorter = shingles(" ".join(text)), shingles(" ".join(text[:8]))
+        if similarity(longer, shorter) >= 0.8:
+            assert (order_sketches(longer) == order_sketches(shorter)).any(), text
+
+
 def test_near_copies_within_a_family_that_shares_a_template(spark):
     template = words(250, 7)
 
