@@ -10,9 +10,8 @@ equal order, that is for a small edit distance, where plain MinHash ignores orde
    paired with the first text of its bucket, which settles most buckets in a
    linear number of pairs.
 3. In buckets that still hold several groups, all texts of different groups are
-   compared by their outlines, one bit for each of ``OUTLINE`` hash functions.
-   Outlines tell texts that merely share a template from near-duplicates, so only
-   close pairs are read again.
+   compared, block by block.  A block returns only links that unite two groups, so
+   its output grows with its texts and not with their pairs.
 4. Candidates are verified by aligning their shingles within a band around the
    diagonal.  Two texts are near-duplicates when the shingles aligned in order
    are at least ``SIMILARITY`` of all shingles of both.
@@ -45,14 +44,14 @@ SAMPLED = 4
 # Two short texts that differ in one shingle seldom share a sample, so texts of up to
 # so many shingles get as many more sketches, each of the smallest shingle alone.
 FEW = 10
-OUTLINE = 2048
-# Outlines of texts at the limit differ in a tenth of their bits; four standard deviations more are allowed.
-OUTLINE_LIMIT = (1 - SIMILARITY) / 2 * OUTLINE + 4 * ((1 - SIMILARITY ** 2) / 4 * OUTLINE) ** 0.5
-# So many texts of a bucket are compared with as many others at a time.
-BLOCK = 500
+# A block of texts that are compared with each other holds about so many shingles, a
+# text counting as ``LEAST_SIZE`` at least.
+BLOCK_SIZE = 1_000_000
+LEAST_SIZE = 1_000
+# So many different shingles are compared at a time.
+_COLUMNS = 4_096
 
 _SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64) * ODD) | np.uint64(1)
-_OUTLINE_SEEDS = mix(np.arange(1, OUTLINE + 1, dtype=np.uint64) * ODD + np.uint64(1)) | np.uint64(1)
 _CHUNK = 4_000_000
 
 
@@ -82,17 +81,6 @@ def order_sketches(shingles: np.ndarray) -> np.ndarray:
     return sketches
 
 
-def outline(shingles: np.ndarray) -> bytes:
-    """One bit of the smallest shingle under each of ``OUTLINE`` hash functions."""
-    smallest = np.empty(OUTLINE, np.uint64)
-    rows = max(1, _CHUNK // 16 // len(shingles))
-    for first in range(0, OUTLINE, rows):
-        ranks = shingles * _OUTLINE_SEEDS[first:first + rows, None]
-        ranks ^= ranks >> np.uint64(31)
-        smallest[first:first + rows] = ranks.min(axis=1)
-    return np.packbits((mix(smallest) >> np.uint64(40)).astype(np.uint8) & 1).tobytes()
-
-
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
     """Share of both texts' labelled shingles that align in order within the band."""
     least, most = sorted((len(a), len(b)))
@@ -117,25 +105,27 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def sketched(docs: DataFrame) -> DataFrame:
-    """Per document, a key of its word sequence and its sketches; null without words."""
+    """Per document, a key of its word sequence, its sketches and its number of shingles; null without words."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            keys, sketches = [], []
+            keys, sketches, sizes = [], [], []
             for text in batch.column("text"):
                 words = word_hashes(text.as_py())
                 if len(words):
                     shingles = label_occurrences(shingle_hashes(words))
                     keys.append(f"{_digest(words, 1)}{_digest(words, 2)}")
                     sketches.append(order_sketches(shingles).view(np.int64))
+                    sizes.append(len(shingles))
                 else:
-                    keys.append(None)
-                    sketches.append(None)
+                    for column in (keys, sketches, sizes):
+                        column.append(None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(keys, pa.string()),
-                 pa.array(sketches, pa.list_(pa.int64()))], ["doc_id", "text_key", "sketches"])
+                 pa.array(sketches, pa.list_(pa.int64())), pa.array(sizes, pa.int64())],
+                ["doc_id", "text_key", "sketches", "size"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        sketch, "doc_id bigint, text_key string, sketches array<bigint>")
+        sketch, "doc_id bigint, text_key string, sketches array<bigint>, size bigint")
 
 
 def _digest(words: np.ndarray, seed: int) -> str:
@@ -179,14 +169,19 @@ def unsettled(buckets: DataFrame, groups: DataFrame) -> DataFrame:
 
     The largest group of a bucket has the last ``own`` blocks, the others share the
     first ``others``, so that texts of the largest group need not meet each other.
+    Of buckets with the same texts one is kept.
     """
     grouped = buckets.join(groups, "doc_id")
-    sizes = grouped.groupBy("place", "sketch", "group_id").agg(F.count("*").alias("n"))
+    sizes = grouped.groupBy("place", "sketch", "group_id").agg(
+        F.sum(F.greatest("size", F.lit(LEAST_SIZE))).alias("n"), F.count("*").alias("texts"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("who"))
     mixed = sizes.groupBy("place", "sketch").agg(
-        F.max(F.struct("n", "group_id")).alias("top"), F.sum("n").alias("n")).where("n > top.n").select(
+        F.max(F.struct("n", "group_id")).alias("top"), F.sum("n").alias("n"),
+        F.sum("texts").alias("texts"), F.bit_xor("who").alias("who")).where("n > top.n").dropDuplicates(
+        ["who", "texts", "n"]).select(
         "place", "sketch", F.col("top.group_id").alias("largest"),
-        F.ceil(F.col("top.n") / BLOCK).alias("own"),
-        F.ceil((F.col("n") - F.col("top.n")) / BLOCK).alias("others"))
+        F.ceil(F.col("top.n") / BLOCK_SIZE).alias("own"),
+        F.ceil((F.col("n") - F.col("top.n")) / BLOCK_SIZE).alias("others"))
     dealt = F.xxhash64("doc_id")
     return grouped.join(splittable(mixed), ["place", "sketch"]).select(
         "place", "sketch", "doc_id", "group_id", "own", "others",
@@ -194,51 +189,66 @@ def unsettled(buckets: DataFrame, groups: DataFrame) -> DataFrame:
         .otherwise(F.pmod(dealt, "others")).alias("block"))
 
 
-def outlined(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``outline`` of documents that have words."""
-    def outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            found = [outline(label_occurrences(shingle_hashes(word_hashes(text.as_py()))))
-                     for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "outline"])
-
-    return docs.select("doc_id", "text").mapInArrow(outlines, "doc_id bigint, outline binary")
-
-
-def close_pairs(members: DataFrame, docs: DataFrame) -> DataFrame:
-    """All pairs of texts of one bucket but different groups whose outlines are close.
-
-    ``src`` and ``dst`` come with their groups and the number of bits that differ.
+def shared_counts(one: list[np.ndarray], other: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each text of ``one`` shares with each text of ``other``."""
+    sides = [(np.concatenate(x), np.repeat(np.arange(len(x)), list(map(len, x)))) for x in (one, other)]
+    common = np.intersect1d(*(np.unique(shingles) for shingles, _ in sides), assume_unique=True)
+    counts = np.zeros((len(one), len(other)), np.float32)
+    placed = []
+    for shingles, text in sides:
+        column = np.minimum(np.searchsorted(common, shingles), max(0, len(common) - 1))
+        held = common[column] == shingles if len(common) else np.zeros(len(shingles), bool)
+        order = np.argsort(column[held], kind="stable")
+        placed.append((column[held][order], text[held][order]))
+    for first in range(0, len(common), _COLUMNS):
+        marks = []
+        for (column, text), texts in zip(placed, (one, other)):
+            low, high = np.searchsorted(column, (first, first + _COLUMNS))
+            mark = np.zeros((len(texts), min(_COLUMNS, len(common) - first)), np.float32)
+            mark[text[low:high], column[low:high] - first] = 1
+            marks.append(mark)
+        counts += marks[0] @ marks[1].T
+    return counts
+
+
+def uniting_links(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """Near-duplicates of one bucket but different groups, as links (``src``, ``dst``).
+
+    Once a block has united two groups, it returns no other link between them.
     """
-    def compare(met: pa.Table) -> pa.Table:
+    def unite(met: pa.Table) -> pa.Table:
         ids, groups, blocks = (met.column(c).to_numpy() for c in ("doc_id", "group_id", "block"))
-        bits = np.frombuffer(b"".join(met.column("outline").to_pylist()), np.uint64).reshape(len(ids), -1)
-        one = np.flatnonzero(blocks == blocks.min())
-        other = np.flatnonzero(blocks == blocks.max())
-        found = [np.empty((0, 5), np.int64)]
-        if met.column("low")[0].as_py() == met.column("high")[0].as_py() or blocks.min() < blocks.max():
-            for i in one:
-                apart = np.bitwise_count(bits[other] ^ bits[i]).sum(axis=1, dtype=np.int64)
-                near = (apart <= OUTLINE_LIMIT) & (groups[other] != groups[i])
-                j = other[near]
-                later = ids[j] > ids[i]
-                found.append(np.column_stack([
-                    np.where(later, ids[j], ids[i]), np.where(later, ids[i], ids[j]),
-                    np.where(later, groups[j], groups[i]), np.where(later, groups[i], groups[j]),
-                    apart[near]]))
-        return pa.table(list(np.ascontiguousarray(np.concatenate(found).T)),
-                        ["src", "dst", "src_group", "dst_group", "apart"])
-
-    texts = outlined(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
+        low, high = met.column("low")[0].as_py(), met.column("high")[0].as_py()
+        one, other = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
+        links: list[tuple[int, int]] = []
+        if len(one) and len(other):
+            shingles = [label_occurrences(shingle_hashes(word_hashes(x.as_py()))) for x in met.column("text")]
+            shared = shared_counts([shingles[i] for i in one], [shingles[i] for i in other])
+            sizes = np.array(list(map(len, shingles)))
+            enough = shared >= SIMILARITY * (sizes[one][:, None] + sizes[other] - shared) - 1e-3
+            enough &= groups[one][:, None] != groups[other]
+            united = {group: group for group in groups.tolist()}
+
+            def root(group: int) -> int:
+                while united[group] != group:
+                    united[group] = group = united[united[group]]
+                return group
+
+            for i, j in zip(*(x.tolist() for x in np.nonzero(enough))):
+                i, j = one[i], other[j]
+                a, b = root(groups[i]), root(groups[j])
+                if a != b and similarity(shingles[i], shingles[j]) >= SIMILARITY:
+                    united[max(a, b)] = min(a, b)
+                    links.append((ids[i], ids[j]))
+        return pa.table([pa.array([link[end] for link in links], pa.int64()) for end in (0, 1)], ["src", "dst"])
+
     last = F.when(F.col("block") < F.col("others"), F.col("others") + F.col("own")).otherwise(F.col("others")) - 1
     return (members.withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), last)))
             .withColumns({"low": F.least("block", "met"), "high": F.greatest("block", "met")})
-            .join(texts, "doc_id")
-            .select("place", "sketch", "low", "high", "block", "doc_id", "group_id", "outline")
+            .join(docs.select("doc_id", "text"), "doc_id")
+            .select("place", "sketch", "low", "high", "block", "doc_id", "group_id", "text")
             .groupBy("place", "sketch", "low", "high")
-            .applyInArrow(compare, "src bigint, dst bigint, src_group bigint, dst_group bigint, apart bigint")
-            .distinct())
+            .applyInArrow(unite, "src bigint, dst bigint").distinct())
 
 
 def _groups(texts: DataFrame, edges: DataFrame) -> DataFrame:
@@ -260,24 +270,16 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """One row per document with ``group_id``, the smallest doc_id of its near-duplicates."""
     sketches = stored(sketched(docs), "near-sketches")
     copies = sketches.where(F.col("text_key").isNotNull()).groupBy("text_key").agg(
-        F.min("doc_id").alias("doc_id"), F.min_by("sketches", "doc_id").alias("sketches"))
+        F.min("doc_id").alias("doc_id"), F.min_by("sketches", "doc_id").alias("sketches"),
+        F.first("size").alias("size"))
     texts = stored(copies, "near-texts")
-    buckets = texts.select("doc_id", F.posexplode("sketches").alias("place", "sketch"))
+    buckets = texts.select("doc_id", "size", F.posexplode("sketches").alias("place", "sketch"))
     # Only sketches that several texts share can lead to a pair.
     shared = buckets.groupBy("place", "sketch").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     buckets = stored(buckets.join(shared, ["place", "sketch"]), "near-buckets")
     first = stored(_groups(texts, verified(first_pairs(buckets), docs)), "near-groups")
     members = stored(unsettled(buckets, first), "near-unsettled")
-    close = stored(close_pairs(members, docs), "near-candidates")
-    # The closest pair of two groups mostly merges them, which settles their other pairs.
-    closest = stored(close.groupBy("src_group", "dst_group").agg(
-        F.min(F.struct("apart", "src", "dst")).alias("p")).select("p.src", "p.dst"), "near-closest")
-    second = stored(_merged(first, verified(closest, docs)), "near-merged")
-    rest = close.select("src", "dst").join(closest, ["src", "dst"], "left_anti")
-    for end in ("src", "dst"):
-        rest = rest.join(second.select(F.col("doc_id").alias(end), F.col("group_id").alias(f"{end}_group")), end)
-    rest = rest.where("src_group != dst_group").select("src", "dst")
-    groups = _merged(second, verified(rest, docs))
+    groups = _merged(first, uniting_links(members, docs))
     grouped = texts.select("text_key", "doc_id").join(groups, "doc_id").select("text_key", "group_id")
     alone = sketches.where(F.col("text_key").isNull()).select(
         "doc_id", F.col("doc_id").alias("group_id"))

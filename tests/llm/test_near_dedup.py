@@ -1,9 +1,11 @@
+import random
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 
 from cartwheel.llm.near_dedup import (keep_one_of_each_group, near_duplicate_groups,
-                                      order_sketches, similarity)
+                                      order_sketches, shared_counts, similarity)
 from cartwheel.llm.shingles import label_occurrences, shingle_hashes, word_hashes
 from tests.llm.samples import documents, prose, words
 
@@ -81,5 +83,36 @@ def test_near_copies_within_a_family_that_shares_a_template(spark):
     assert group == {i: i if i < 300 else (i - 300) * 2 for i in range(len(texts))}
 
 
+def test_shared_counts_are_those_of_every_pair():
+    rng = np.random.default_rng(1)
+    texts = [np.unique(rng.integers(0, 9_000, rng.integers(1, 5_000)).astype(np.uint64)) for _ in range(12)]
+    counts = shared_counts(texts[:5], texts[5:])
+    assert counts.tolist() == [[len(np.intersect1d(a, b)) for b in texts[5:]] for a in texts[:5]]
+    assert not shared_counts([np.array([1], np.uint64)], [np.array([2], np.uint64)]).any()
+
+
+def test_groups_are_those_of_all_pairs(spark):
+    """Chains of edited versions, where only some members are near enough to each other."""
+    rnd, texts = random.Random(4), []
+    for family in range(12):
+        versions = [words(rnd.randint(60, 200), family)]
+        for _ in range(rnd.randint(3, 25)):
+            text = list(rnd.choice(versions))
+            for place in rnd.sample(range(len(text)), rnd.randint(0, len(text) // 30)):
+                text[place] = f"new{rnd.random()}"
+            versions.append(text)
+        texts += map(" ".join, versions)
+    rnd.shuffle(texts)
+    group = list(range(len(texts)))
+    hashed = [shingles(text) for text in texts]
+    for i, j in combinations(range(len(texts)), 2):
+        if group[i] != group[j] and similarity(hashed[i], hashed[j]) >= 0.8:
+            low, high = sorted((group[i], group[j]))
+            group = [low if g == high else g for g in group]
+    assert 12 <= len(set(group)) < len(texts) / 2
+    found = {r.doc_id: r.group_id for r in near_duplicate_groups(documents(spark, texts)).collect()}
+    assert found == dict(enumerate(group))
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(documents(spark, ["x"]).limit(0)).count() == 0
