@@ -6,12 +6,12 @@ hashes and keeps them in text order, so equal sketches speak for equal wording i
 equal order, that is for a small edit distance, where plain MinHash ignores order.
 
 1. Exact copies are merged into one text each.
-2. Texts that share one of ``SKETCHES`` sketches are candidates.  Each is first
-   paired with the first text of its bucket, which settles most buckets in a
-   linear number of pairs.
-3. In buckets that still hold several groups, all texts of different groups are
-   compared, block by block.  A block returns only links that unite two groups, so
-   its output grows with its texts and not with their pairs.
+2. Texts that share one of ``SKETCHES`` sketches are candidates.  The texts of such a
+   bucket are compared with each other in one block, which returns only links that
+   unite two groups, so its output grows with its texts and not with their pairs.
+3. A large bucket has several blocks, each with a copy of the bucket's first text,
+   which mostly settles it.  Where several groups are left, all texts of different
+   groups are compared, block by block.
 4. Candidates are verified by aligning their shingles within a band around the
    diagonal.  Two texts are near-duplicates when the shingles aligned in order
    are at least ``SIMILARITY`` of all shingles of both.
@@ -134,59 +134,55 @@ def _digest(words: np.ndarray, seed: int) -> str:
     return f"{int(mix(words ^ mix(place)).sum(dtype=np.uint64)):016x}"
 
 
-def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (``src``, ``dst``) of document ids whose texts are near-duplicates."""
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, shingles = None, None
-        for batch in batches:
-            good = []
-            for a, b in zip(batch.column("src_text"), batch.column("dst_text")):
-                a, b = a.as_py(), b.as_py()
-                if b != last:
-                    last, shingles = b, label_occurrences(shingle_hashes(word_hashes(b)))
-                good.append(similarity(label_occurrences(shingle_hashes(word_hashes(a))), shingles)
-                            >= SIMILARITY)
-            yield batch.select(["src", "dst"]).filter(pa.array(good, pa.bool_()))
-
-    texts = docs.select("doc_id", "text")
-    return (pairs
-            .join(texts.select(F.col("doc_id").alias("src"), F.col("text").alias("src_text")), "src")
-            .join(texts.select(F.col("doc_id").alias("dst"), F.col("text").alias("dst_text")), "dst")
-            .select("src", "dst", "src_text", "dst_text")
-            .mapInArrow(check, "src bigint, dst bigint"))
-
-
-def first_pairs(buckets: DataFrame) -> DataFrame:
-    """Every text of a bucket with the smallest id in it."""
-    heads = buckets.groupBy("place", "sketch").agg(
-        F.min("doc_id").alias("dst"), F.count("*").alias("n")).where("n > 1")
-    return (buckets.join(heads, ["place", "sketch"]).where(F.col("doc_id") > F.col("dst"))
-            .select(F.col("doc_id").alias("src"), "dst").distinct())
+def different_buckets(texts: DataFrame) -> DataFrame:
+    """Per text and sketch that it shares with others: ``doc_id``, ``size`` and the ``bucket``.
+
+    Texts that are alike mostly share several sketches; of buckets with the same texts
+    one is kept.  A bucket comes with its smallest id (``head``) and its size (``n``).
+    """
+    placed = texts.select("doc_id", F.greatest("size", F.lit(LEAST_SIZE)).alias("size"),
+                          F.posexplode("sketches").alias("place", "sketch"))
+    shared = placed.groupBy(F.xxhash64("place", "sketch").alias("bucket")).agg(
+        F.count("*").alias("texts"), F.bit_xor(F.xxhash64("doc_id")).alias("who"),
+        F.min("doc_id").alias("head"), F.sum("size").alias("n")).where("texts > 1")
+    kept = shared.groupBy("who", "texts", "head", "n").agg(F.min("bucket").alias("bucket"))
+    return placed.withColumn("bucket", F.xxhash64("place", "sketch")).drop("place", "sketch").join(
+        kept.select("bucket", "head", "n"), "bucket")
+
+
+def first_blocks(buckets: DataFrame) -> DataFrame:
+    """The texts of every bucket in blocks that need not meet; large buckets have several."""
+    blocks = F.ceil(F.col("n") / BLOCK_SIZE)
+    own = F.pmod(F.xxhash64("doc_id"), blocks)
+    places = F.when(F.col("doc_id") == F.col("head"), F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(
+        F.array(own))
+    return buckets.select("bucket", "doc_id", F.col("doc_id").alias("group_id"),
+                          F.explode(places).alias("block")).withColumns(
+        {"low": F.col("block"), "high": F.col("block")})
 
 
 def unsettled(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """The texts of buckets that hold several groups, dealt into blocks.
+    """The texts of buckets of several blocks that still hold several groups, dealt into blocks that meet.
 
     The largest group of a bucket has the last ``own`` blocks, the others share the
     first ``others``, so that texts of the largest group need not meet each other.
-    Of buckets with the same texts one is kept.
     """
-    grouped = buckets.join(groups, "doc_id")
-    sizes = grouped.groupBy("place", "sketch", "group_id").agg(
-        F.sum(F.greatest("size", F.lit(LEAST_SIZE))).alias("n"), F.count("*").alias("texts"),
-        F.bit_xor(F.xxhash64("doc_id")).alias("who"))
-    mixed = sizes.groupBy("place", "sketch").agg(
-        F.max(F.struct("n", "group_id")).alias("top"), F.sum("n").alias("n"),
-        F.sum("texts").alias("texts"), F.bit_xor("who").alias("who")).where("n > top.n").dropDuplicates(
-        ["who", "texts", "n"]).select(
-        "place", "sketch", F.col("top.group_id").alias("largest"),
+    grouped = buckets.where(F.col("n") > BLOCK_SIZE).join(groups, "doc_id")
+    sizes = grouped.groupBy("bucket", "group_id").agg(F.sum("size").alias("n"))
+    mixed = sizes.groupBy("bucket").agg(
+        F.max(F.struct("n", "group_id")).alias("top"), F.sum("n").alias("n")).where("n > top.n").select(
+        "bucket", F.col("top.group_id").alias("largest"),
         F.ceil(F.col("top.n") / BLOCK_SIZE).alias("own"),
         F.ceil((F.col("n") - F.col("top.n")) / BLOCK_SIZE).alias("others"))
     dealt = F.xxhash64("doc_id")
-    return grouped.join(splittable(mixed), ["place", "sketch"]).select(
-        "place", "sketch", "doc_id", "group_id", "own", "others",
-        F.when(F.col("group_id") == F.col("largest"), F.col("others") + F.pmod(dealt, "own"))
-        .otherwise(F.pmod(dealt, "others")).alias("block"))
+    block = F.when(F.col("group_id") == F.col("largest"), F.col("others") + F.pmod(dealt, "own")).otherwise(
+        F.pmod(dealt, "others"))
+    last = F.when(F.col("block") < F.col("others"), F.col("others") + F.col("own")).otherwise(F.col("others")) - 1
+    return (grouped.select("bucket", "doc_id", "group_id").join(splittable(mixed), "bucket")
+            .withColumn("block", block)
+            .withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+            .select("bucket", "doc_id", "group_id", "block", F.least("block", "met").alias("low"),
+                    F.greatest("block", "met").alias("high")))
 
 
 def shared_counts(one: list[np.ndarray], other: list[np.ndarray]) -> np.ndarray:
@@ -212,9 +208,10 @@ def shared_counts(one: list[np.ndarray], other: list[np.ndarray]) -> np.ndarray:
 
 
 def uniting_links(members: DataFrame, docs: DataFrame) -> DataFrame:
-    """Near-duplicates of one bucket but different groups, as links (``src``, ``dst``).
+    """Near-duplicates of different groups among texts that meet, as links (``src``, ``dst``).
 
-    Once a block has united two groups, it returns no other link between them.
+    Texts of the blocks ``low`` and ``high`` of a bucket meet.  Once two groups are
+    united there, no other link between them is returned.
     """
     def unite(met: pa.Table) -> pa.Table:
         ids, groups, blocks = (met.column(c).to_numpy() for c in ("doc_id", "group_id", "block"))
@@ -242,12 +239,8 @@ def uniting_links(members: DataFrame, docs: DataFrame) -> DataFrame:
                     links.append((ids[i], ids[j]))
         return pa.table([pa.array([link[end] for link in links], pa.int64()) for end in (0, 1)], ["src", "dst"])
 
-    last = F.when(F.col("block") < F.col("others"), F.col("others") + F.col("own")).otherwise(F.col("others")) - 1
-    return (members.withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), last)))
-            .withColumns({"low": F.least("block", "met"), "high": F.greatest("block", "met")})
-            .join(docs.select("doc_id", "text"), "doc_id")
-            .select("place", "sketch", "low", "high", "block", "doc_id", "group_id", "text")
-            .groupBy("place", "sketch", "low", "high")
+    return (members.join(docs.select("doc_id", "text"), "doc_id")
+            .groupBy("bucket", "low", "high")
             .applyInArrow(unite, "src bigint, dst bigint").distinct())
 
 
@@ -273,11 +266,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("doc_id"), F.min_by("sketches", "doc_id").alias("sketches"),
         F.first("size").alias("size"))
     texts = stored(copies, "near-texts")
-    buckets = texts.select("doc_id", "size", F.posexplode("sketches").alias("place", "sketch"))
-    # Only sketches that several texts share can lead to a pair.
-    shared = buckets.groupBy("place", "sketch").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    buckets = stored(buckets.join(shared, ["place", "sketch"]), "near-buckets")
-    first = stored(_groups(texts, verified(first_pairs(buckets), docs)), "near-groups")
+    buckets = stored(different_buckets(texts), "near-buckets")
+    first = stored(_groups(texts, uniting_links(first_blocks(buckets), docs)), "near-groups")
     members = stored(unsettled(buckets, first), "near-unsettled")
     groups = _merged(first, uniting_links(members, docs))
     grouped = texts.select("text_key", "doc_id").join(groups, "doc_id").select("text_key", "group_id")
