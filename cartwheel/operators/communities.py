@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.functions.columns import splittable
 from cartwheel.session import cut_lineage
 
 
@@ -24,7 +25,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of u to the smallest id in u's closed neighbourhood."""
     sym = _both_ways(edges)
     smallest = sym.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("m"))
-    return (sym.where(F.col("dst") > F.col("src")).join(smallest, "src")
+    return (sym.where(F.col("dst") > F.col("src")).join(splittable(smallest), "src")
             .select(F.col("dst").alias("src"), F.col("m").alias("dst")).distinct())
 
 
@@ -33,7 +34,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     sym = _both_ways(edges)
     down = sym.where(F.col("dst") < F.col("src"))
     smallest = down.groupBy("src").agg(F.min("dst").alias("m"))
-    linked = down.join(smallest, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+    linked = down.join(splittable(smallest), "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
     own = smallest.select("src", F.col("m").alias("dst"))
     return linked.unionByName(own).where(F.col("src") != F.col("dst")).distinct()
 

@@ -15,6 +15,12 @@ Landing page (per customer)
     same aggregation, so the score is one join and one aggregation.  A pair has
     a path exactly when its score is positive.
 
+    The best products of a customer are nearly always popular ones.  Lists are
+    therefore made of the ``TRIED`` most popular products first.  A product with at
+    most n buyers adds at most the n largest ``t(c, s)`` for each s in the basket; a
+    list whose last score is above that sum is final.  Only customers for whom this
+    leaves a doubt are scored against all products.
+
 Product view / add to cart (per customer and seed product)
     A request is answered only if the customer has an interaction edge to the
     seed ("the gate").  Past the gate the answer depends only on the seed, so
@@ -31,7 +37,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import CART, LANDING, VIEW, splittable, top_k
@@ -42,6 +48,7 @@ from cartwheel.session import cut_lineage
 
 LANDING_K = 10
 CART_K = 10
+TRIED = 512
 
 
 def product_popularity(products: DataFrame, edges: DataFrame) -> DataFrame:
@@ -52,28 +59,35 @@ def product_popularity(products: DataFrame, edges: DataFrame) -> DataFrame:
                     .alias("total_order")))
 
 
-def product_pair_weights(edges: DataFrame) -> DataFrame:
-    """``G(s, r)``: sum of ``t(c, s)`` over customers c who bought both s and r."""
-    once = edges.withColumn("one", F.lit(1).cast("long"))
+def product_pair_weights(edges: DataFrame, shared: DataFrame | None = None,
+                         products: DataFrame | None = None) -> DataFrame:
+    """``G(s, r)``: sum of ``t(c, s)`` over customers c who bought both s and r.
+
+    ``shared`` and ``products`` optionally limit s and r to their ``product_id``.
+    """
+    left, right = (edges if only is None else edges.join(only.select("product_id"), "product_id", "left_semi")
+                   for only in (shared, products))
+    right = right.withColumn("one", F.lit(1).cast("long"))
     return pair_sums(meetings(
-        member_lists(edges, "customer_id", "product_id", "total_order"),
-        member_lists(once, "customer_id", "product_id", "one"), "customer_id")).select(
+        member_lists(left, "customer_id", "product_id", "total_order"),
+        member_lists(right, "customer_id", "product_id", "one"), "customer_id")).select(
         F.col("left_id").alias("shared_product_id"), F.col("right_id").alias("product_id"),
         F.col("weight").alias("g"))
 
 
 def landing_scores(edges: DataFrame, customers: DataFrame | None = None,
-                   best: int | None = None) -> DataFrame:
+                   best: int | None = None, weights: DataFrame | None = None) -> DataFrame:
     """(customer_id, product_id, score) for every pair reached by a three-hop path.
 
     ``customers`` optionally limits the scored customers; neighbours and the
     weights always range over all purchase edges.  The buyers of a product meet
     the product's weights, and the sums of these meetings are the scores.  With
-    ``best`` only that many highest scores are returned per customer.
+    ``best`` only that many highest scores are returned per customer.  ``weights`` are the
+    stored :func:`product_pair_weights`, if the caller has them.
     """
     scored = edges if customers is None else edges.join(
         customers.select("customer_id").distinct(), "customer_id", "left_semi")
-    weights = cut_lineage(product_pair_weights(edges))
+    weights = weights or cut_lineage(product_pair_weights(edges))
     # The paths through c = u and s = r, which every purchase of u adds too much.
     totals = scored.groupBy("customer_id").agg(F.sum("total_order").alias("customer_total"))
     popularity = weights.where(F.col("shared_product_id") == F.col("product_id")).select(
@@ -91,14 +105,48 @@ def landing_scores(edges: DataFrame, customers: DataFrame | None = None,
                     F.col("weight").alias("score")))
 
 
+def _most_of_others(edges: DataFrame, buyers: int) -> DataFrame:
+    """Per shared product s, the most that a product with at most ``buyers`` buyers can gain from it."""
+    by_weight = Window.partitionBy("product_id").orderBy(F.desc("total_order"))
+    taken = F.least("n", F.greatest(F.lit(0), buyers + F.col("n") - F.sum("n").over(by_weight)))
+    return (edges.groupBy("product_id", "total_order").agg(F.count("*").alias("n"))
+            .withColumn("gain", F.col("total_order") * taken)
+            .groupBy("product_id").agg(F.sum("gain").alias("gain")))
+
+
+def best_landing_scores(edges: DataFrame, customers: DataFrame | None, k: int) -> DataFrame:
+    """The ``k`` highest :func:`landing_scores` of each customer."""
+    ranked = edges.groupBy("product_id").agg(F.count("*").alias("buyers")).orderBy(F.desc("buyers"), "product_id")
+    popular = cut_lineage(ranked.limit(TRIED))
+    next_one = ranked.offset(TRIED).first()
+    lists = cut_lineage(landing_scores(edges, customers, k, cut_lineage(
+        product_pair_weights(edges, products=popular))))
+    if next_one is None:
+        return lists
+    last = lists.groupBy("customer_id").agg(F.when(F.count("*") == k, F.min("score")).alias("last"))
+    baskets = edges if customers is None else edges.join(customers, "customer_id", "left_semi")
+    doubtful = cut_lineage(
+        baskets.select("customer_id", "product_id").join(_most_of_others(edges, next_one.buyers), "product_id")
+        .groupBy("customer_id").agg(F.sum("gain").alias("most")).join(last, "customer_id", "left")
+        .where(F.coalesce("last", F.lit(0)) <= F.col("most")).select("customer_id"))
+    if doubtful.isEmpty():
+        return lists
+    theirs = edges.join(doubtful, "customer_id", "left_semi").select("product_id").distinct()
+    weights = cut_lineage(product_pair_weights(edges, shared=theirs))
+    return lists.join(doubtful, "customer_id", "left_anti").unionByName(
+        landing_scores(edges, doubtful, k, weights))
+
+
 def _with_names(df: DataFrame, vertices: DataFrame) -> DataFrame:
     return df.join(vertices.select("product_id", "product_name"), "product_id", "left")
 
 
 def recommend_landing(edges: DataFrame, vertices: DataFrame,
-                      customers: DataFrame | None = None, k: int = LANDING_K) -> DataFrame:
+                      customers: DataFrame | None = None, k: int = LANDING_K,
+                      weights: DataFrame | None = None) -> DataFrame:
     """Top ``k`` landing products per customer by score, ties by smaller product id."""
-    ranked = top_k(landing_scores(edges, customers, k), ["customer_id"],
+    scores = landing_scores(edges, customers, k, weights) if weights else best_landing_scores(edges, customers, k)
+    ranked = top_k(scores, ["customer_id"],
                    [F.desc("score"), F.asc("product_id")], k)
     return _with_names(ranked, vertices).select(
         "customer_id", "rank", "product_id", "product_name", "score")

@@ -4,17 +4,25 @@ Exact Jaccard similarity ``|P(a) & P(b)| / |P(a) | P(b)|`` for every pair of
 customers that share a product.  Customers meet in the products they share, and
 :mod:`cartwheel.functions.pair_sums` counts their meetings.  Each pair is scored
 once and then given in both directions.
+
+Customers need not meet in the most popular products.  Two baskets that reach the
+cutoff share at least that part of the larger one, so the least popular product they
+share is never among the few most popular ones that each basket may leave out.  What
+they share of the ``POPULAR`` products is then counted from one bit for each.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import top_k
 from cartwheel.functions.pair_sums import meetings, member_lists, pair_sums
 from cartwheel.operators import graph
+from cartwheel.session import cut_lineage
 
+# Products with so many buyers that baskets may leave them out; a long has a bit for each.
+POPULAR = 64
 # Steps between 0 and 1 in which approximate statistics count scores.
 SCORE_STEPS = 1_000_000
 
@@ -43,6 +51,19 @@ def co_purchasers(edges: DataFrame, customers: DataFrame | None = None) -> DataF
         F.col("meetings").alias("shared_products"), "weight")
 
 
+def closest_purchasers(edges: DataFrame, customers: DataFrame, k: int) -> DataFrame:
+    """For each of ``customers``, the ``k`` others who ordered most of the products they share.
+
+    (customer_id, neighbor_id, weight) as in :func:`co_purchasers`.
+    """
+    once = _restricted(edges, customers).withColumn("one", F.lit(1).cast("long"))
+    # One more, as customers meet themselves too.
+    near = pair_sums(meetings(_buyers(once, "one"), _buyers(edges), "product_id"), best=k + 1).where(
+        F.col("left_id") != F.col("right_id"))
+    return top_k(near, ["left_id"], [F.desc("weight"), F.asc("right_id")], k).select(
+        F.col("left_id").alias("customer_id"), F.col("right_id").alias("neighbor_id"), "weight")
+
+
 def customer_baskets(edges: DataFrame) -> DataFrame:
     """Each customer's ascending list of distinct purchased products and its length."""
     return edges.groupBy("customer_id").agg(
@@ -56,6 +77,21 @@ def _both_ways(scored: DataFrame) -> DataFrame:
     return scored.select(F.explode(ways).alias("pair"), "score").select("pair.*", "score")
 
 
+def basket_products(edges: DataFrame, cutoff: float) -> DataFrame:
+    """Each purchase with the product's ``bit``, if it is popular, and whether customers ``meet`` in it.
+
+    A basket of n products leaves out its most popular ones, fewer than ``cutoff * n``.
+    """
+    by_buyers = [F.desc("buyers"), F.asc("product_id")]
+    popular = (edges.groupBy("product_id").agg(F.count("*").alias("buyers")).orderBy(*by_buyers).limit(POPULAR)
+               .select("product_id", (F.row_number().over(Window.orderBy(*by_buyers)) - 1).alias("bit")))
+    basket = Window.partitionBy("customer_id")
+    spare = F.ceil(F.count("*").over(basket) * cutoff - 1e-9) - 1
+    place = F.row_number().over(basket.orderBy(F.asc_nulls_last("bit"), "product_id"))
+    return edges.select("customer_id", "product_id").join(F.broadcast(popular), "product_id", "left").select(
+        "customer_id", "product_id", "bit", (F.col("bit").isNull() | (place > spare)).alias("meet"))
+
+
 def jaccard_pairs(edges: DataFrame, cutoff: float = 0.1,
                   customers: DataFrame | None = None) -> DataFrame:
     """(customer_id, neighbor_id, score) for every pair with Jaccard >= ``cutoff``, both ways.
@@ -63,22 +99,27 @@ def jaccard_pairs(edges: DataFrame, cutoff: float = 0.1,
     With ``customers`` only pairs whose first customer is listed are returned, for
     refreshing the lists of some customers.
     """
-    edges = edges.select("customer_id", "product_id", F.lit(1).cast("long").alias("one"))
-    buyers = _buyers(edges, "one")
+    products = cut_lineage(basket_products(edges, cutoff))
+    met = products.where("meet").select("customer_id", "product_id", F.lit(1).cast("long").alias("one"))
+    buyers = _buyers(met, "one")
     if customers is None:
         shared = pair_sums(meetings(buyers, buyers, "product_id"), upper_only=True)
     else:
-        shared = pair_sums(meetings(_buyers(_restricted(edges, customers), "one"), buyers,
+        shared = pair_sums(meetings(_buyers(_restricted(met, customers), "one"), buyers,
                                     "product_id")).where(F.col("left_id") != F.col("right_id"))
-    sizes = edges.groupBy("customer_id").agg(F.count("*").alias("n"))
-    scored = (shared
-              .join(sizes.select(F.col("customer_id").alias("left_id"), F.col("n").alias("n_left")),
-                    "left_id")
-              .join(sizes.select(F.col("customer_id").alias("right_id"), F.col("n").alias("n_right")),
-                    "right_id")
-              .withColumn("score", F.col("weight") / (
-                  F.col("n_left") + F.col("n_right") - F.col("weight")))
-              .where(F.col("score") >= cutoff))
+    bit = F.expr("shiftleft(1L, bit)")
+    baskets = products.groupBy("customer_id").agg(
+        F.count("*").alias("n"), F.coalesce(F.bit_or(bit), F.lit(0)).alias("popular"),
+        F.coalesce(F.bit_or(F.when(F.col("meet"), bit)), F.lit(0)).alias("met"))
+    for side in ("left", "right"):
+        shared = shared.join(baskets.select(F.col("customer_id").alias(f"{side}_id"), *[
+            F.col(c).alias(f"{c}_{side}") for c in ("n", "popular", "met")]), f"{side}_id")
+    # Popular products in which both met are in the sum already.
+    both = F.col("weight") + F.bit_count(F.col("popular_left").bitwiseAND(F.col("popular_right"))) - F.bit_count(
+        F.col("met_left").bitwiseAND(F.col("met_right")))
+    scored = shared.withColumn("both", both).withColumn(
+        "score", F.col("both") / (F.col("n_left") + F.col("n_right") - F.col("both"))).where(
+        F.col("score") >= cutoff)
     if customers is not None:
         return scored.select(F.col("left_id").alias("customer_id"),
                              F.col("right_id").alias("neighbor_id"), "score")

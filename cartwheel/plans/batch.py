@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.functions.columns import CART, VIEW
-from cartwheel.operators import catalog, evaluation, graph, prepare, quality, recommend, similarity
+from cartwheel.functions.columns import CART, PRIOR, VIEW
+from cartwheel.operators import (catalog, evaluation, explanations, graph, patterns, prepare, quality, recommend,
+                                  similarity, trends, visits)
 from cartwheel.operators.graph import Graph
 from cartwheel.session import checkpoint_edges, checkpoint_purchases, cut_lineage
 from cartwheel.sources.tables import RawTables
@@ -220,6 +221,15 @@ def landing_lists(spark: SparkSession, root: str) -> DataFrame:
     return recommend.recommend_landing(stored_purchase_edges(t), catalog.product_vertices(t.products))
 
 
+def landing_explanations(spark: SparkSession, root: str) -> DataFrame:
+    """Who and what contributes most to each product of every customer's landing list."""
+    t = RawTables(spark, root)
+    edges = stored_purchase_edges(t)
+    weights = cut_lineage(recommend.product_pair_weights(edges))
+    lists = recommend.recommend_landing(edges, catalog.product_vertices(t.products), weights=weights)
+    return explanations.landing_explanations(cut_lineage(lists), edges, weights)
+
+
 def _both_page_requests(t: RawTables) -> DataFrame:
     return recommend.seed_requests(t.rec_requests, (VIEW, CART))
 
@@ -366,3 +376,44 @@ def customer_category_shares(spark: SparkSession, root: str) -> DataFrame:
     return profiles.customer_category_shares(
         raw_purchase_edges(t), catalog.product_categories(t.products,
                                                           catalog.category_lookup(t.aisles)))
+
+
+# Visits, patterns and trends
+
+
+def session_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return visits.session_funnel(RawTables(spark, root).site_visits)
+
+
+def request_context(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return visits.request_context(t.rec_requests, t.event_sources())
+
+
+def frequent_baskets(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return patterns.frequent_baskets(raw_order_lines(t), t.products)
+
+
+def order_sequences(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return patterns.order_sequences(raw_order_lines(t), t.customer_orders, t.products)
+
+
+def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    prior = t.customer_orders.where(F.col("eval_set") == PRIOR).withColumnRenamed("user_id", "customer_id")
+    return trends.sales_cube(prior, t.order_products, t.products)
+
+
+def trending_products(spark: SparkSession, root: str) -> DataFrame:
+    """The most sought products of all periods, from summaries stored per hour."""
+    t = RawTables(spark, root)
+    return trends.trending_products(cut_lineage(trends.hourly_interest(t.event_sources(), t.products)))
+
+
+def basket_size_trend(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return trends.basket_size_trend(
+        raw_order_lines(t), t.customer_orders,
+        catalog.product_categories(t.products, catalog.category_lookup(t.aisles)))

@@ -35,6 +35,7 @@ SCHEMAS: dict[str, T.StructType] = {
                               ("add_to_cart_order", _L), ("reordered", _L)),
     "shop_events": _EVENT_SCHEMA,
     "app_events": _EVENT_SCHEMA,
+    "site_visits": _EVENT_SCHEMA,
     "rec_requests": _schema(("request_id", _L), ("requested_at", _TS), ("customer_id", _L),
                             ("page", _S), ("seed_product_id", _L)),
 }

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import CP, EVENT_COUNTERS
-from cartwheel.operators import graph, prepare, quality, recommend
+from cartwheel.operators import graph, prepare, quality, recommend, visits
 from cartwheel.plans import batch, stored
 from cartwheel.session import cut_lineage, new_run_dir
 from cartwheel.sources import graph_store
@@ -349,6 +349,66 @@ def stream_open_carts(spark: SparkSession, root: str, out: str | None = None) ->
     return maintain_open_carts(spark, root, customers, t.products, folder)
 
 
+_VISIT_HOURS_SCHEMA = ("customer_id long, hour long, product_id long, first timestamp, last timestamp, "
+                       "carted_at timestamp, bought_at timestamp")
+_REMINDERS_SCHEMA = ("customer_id long, "
+                     "reminders array<struct<due_at: timestamp, product_id: long, carted_at: timestamp>>")
+
+
+def maintain_cart_reminders(spark: SparkSession, root: str, customers: DataFrame, products: DataFrame,
+                            folder: str, max_files: int | None = None) -> DataFrame:
+    """Run (or resume) the reminder stream into ``folder``; return the reminders due by now.
+
+    State holds, per customer, hour and product, the first and last events, which late and
+    repeated rows update like any other.  A batch works out all reminders of the customers
+    it touched anew, so that a late row can also move or withdraw one.  The latest event of
+    anyone tells what time it is.
+    """
+    hours = ChangeLog(spark, f"{folder}/visit_hours", ["customer_id", "hour", "product_id"], _VISIT_HOURS_SCHEMA)
+    reminders = ChangeLog(spark, f"{folder}/reminders", ["customer_id"], _REMINDERS_SCHEMA)
+    known = customers.select(F.col("customer_id").alias("visitor_id"), "customer_id")
+    events = read_stream(spark, root, "site_visits", max_files).join(known, "visitor_id", "left")
+
+    def log_reminders(updates: DataFrame, batch_id: int) -> None:
+        hours.write(updates, batch_id)
+        changed = spark.read.parquet(f"{hours.folder}/batch_id={batch_id}").select("customer_id").distinct().where(
+            F.col("customer_id").isNotNull())
+        due = visits.cart_reminders(hours.read().join(changed, "customer_id", "left_semi"), products)
+        listed = due.groupBy("customer_id").agg(
+            F.array_sort(F.collect_list(F.struct("due_at", "product_id", "carted_at"))).alias("reminders"))
+        reminders.write(changed.join(listed, "customer_id", "left"), batch_id)
+
+    _run(visits.visit_hours(events).writeStream.outputMode("update").foreachBatch(log_reminders),
+         f"{folder}/checkpoints/reminders")
+    now = hours.read().agg(F.max("last").alias("now"))
+    return (reminders.read().select("customer_id", F.inline("reminders")).join(F.broadcast(now))
+            .where(F.col("due_at") <= F.col("now")).drop("now"))
+
+
+def stream_cart_reminders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One reminder of what a customer left in the cart, a day after they went quiet."""
+    t = RawTables(spark, root)
+    folder = out or new_run_dir(spark, "stream_cart_reminders")
+    customers = cut_lineage(graph.customer_vertices(batch.raw_purchase_edges(t)))
+    maintain_cart_reminders(spark, root, customers, t.products, folder)
+    return maintain_cart_reminders(spark, root, customers, t.products, folder)
+
+
+CART_REMINDERS_SQL = f"""
+WITH r AS (SELECT * FROM site_visits WHERE visitor_id IN (SELECT customer_id FROM ({graph.CUSTOMER_VERTICES_SQL}))),
+b AS (SELECT *, CASE WHEN event_ts - lag(event_ts) OVER (PARTITION BY visitor_id ORDER BY event_ts)
+                          >= INTERVAL 24 HOUR THEN 1 ELSE 0 END AS new FROM r),
+s AS (SELECT *, SUM(new) OVER (PARTITION BY visitor_id ORDER BY event_ts) AS spell FROM b),
+d AS (SELECT visitor_id, spell, MAX(event_ts) + INTERVAL 24 HOUR AS due_at FROM s GROUP BY 1, 2),
+p AS (SELECT visitor_id, spell, item_id, MAX(event_ts) FILTER (event = 'addtocart') AS carted_at,
+             MAX(event_ts) FILTER (event = 'transaction') AS bought_at
+      FROM s WHERE item_id IN (SELECT product_id FROM products) GROUP BY 1, 2, 3)
+SELECT visitor_id AS customer_id, due_at, item_id AS product_id, carted_at
+FROM p JOIN d USING (visitor_id, spell)
+WHERE carted_at IS NOT NULL AND (bought_at IS NULL OR carted_at > bought_at)
+  AND due_at <= (SELECT MAX(event_ts) FROM site_visits)
+"""
+
 OPEN_CARTS_SQL = f"""
 WITH e AS (SELECT * FROM shop_events UNION ALL SELECT * FROM app_events),
 m AS (SELECT visitor_id AS customer_id, item_id AS product_id,

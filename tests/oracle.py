@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 
 import duckdb
 
 RAW_TABLES = ("aisles", "products", "customer_orders", "order_products", "shop_events",
-              "app_events", "rec_requests")
+              "app_events", "site_visits", "rec_requests")
 
 _CONNECTIONS: dict[str, duckdb.DuckDBPyConnection] = {}
 
@@ -18,7 +19,7 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     if root not in _CONNECTIONS:
         con = duckdb.connect()
         con.execute("SET TimeZone = 'UTC'")
-        for name in RAW_TABLES:
+        for name in filter(lambda name: os.path.exists(f"{root}/{name}.parquet"), RAW_TABLES):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
         _CONNECTIONS[root] = con
     return _CONNECTIONS[root]

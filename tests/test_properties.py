@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.functions import pair_sums
-from cartwheel.operators import communities, graph, model, prepare, recommend, similarity
+from cartwheel.operators import communities, explanations, graph, model, prepare, recommend, similarity
 from cartwheel.plans import batch, stored
 from cartwheel.sources import csv
 from cartwheel.sources.tables import SCHEMAS, RawTables
@@ -303,3 +303,42 @@ def test_dense_numbers_have_no_gaps(spark):
     ids = spark.createDataFrame([(i * 10**12,) for i in range(50)] * 2, "id long").repartition(7)
     numbers = sorted(r.n for r in model.dense_numbers(ids, "id", "n").collect())
     assert numbers == list(range(50))
+
+
+def test_explanations_do_not_depend_on_how_many_neighbours_are_tried_first(spark, roots, monkeypatch):
+    monkeypatch.setattr(explanations.neighbour_contributions, "__defaults__", (4,))
+    root = roots["sf0.001"]
+    assert_matches(batch.landing_explanations(spark, root), root, explanations.LANDING_EXPLANATIONS_SQL)
+
+
+def test_explanations_add_up_to_the_score(spark, roots):
+    edges = batch.stored_purchase_edges(RawTables(spark, roots["sf0.001"]))
+    weights = recommend.product_pair_weights(edges)
+    lists = recommend.recommend_landing(edges, edges.select("product_id", F.lit("").alias("product_name")).distinct())
+    everything = explanations.landing_explanations(lists, edges, weights, k=10_000)
+    sums = everything.groupBy("customer_id", "product_id", "kind", "score").agg(F.sum("contribution").alias("n"))
+    assert sums.count() == 2 * lists.count()
+    assert sums.where("n != score").count() == 0
+
+
+def test_customers_do_not_meet_in_a_product_that_is_in_every_third_basket(spark):
+    """Made up: 600 customers with 20 products each, 200 of whom bought the same one."""
+    rows = [(c, p, 1) for c in range(600) for p in range(1000 + c // 2 * 19, 1000 + c // 2 * 19 + 19 + c % 3)]
+    rows += [(c, 1, 1) for c in range(0, 600, 3)]
+    edges = spark.createDataFrame(rows, "customer_id long, product_id long, total_order long")
+    products = similarity.basket_products(edges, 0.1)
+    assert products.where("product_id = 1").count() == 200
+    assert products.where("product_id = 1 AND meet").count() == 0
+    baskets = {}
+    for c, p, _ in rows:
+        baskets.setdefault(c, set()).add(p)
+    expected = {(a, b) for a in baskets for b in baskets
+                if a != b and 10 * len(baskets[a] & baskets[b]) >= len(baskets[a] | baskets[b])}
+    assert {(r.customer_id, r.neighbor_id) for r in similarity.jaccard_pairs(edges).collect()} == expected
+
+
+@pytest.mark.parametrize("tried", [1, 12, 30])
+def test_landing_lists_do_not_depend_on_how_many_products_are_tried_first(spark, roots, monkeypatch, tried):
+    monkeypatch.setattr(recommend, "TRIED", tried)
+    for scale in ("sf0.001", "odd"):
+        assert_matches(batch.recommend_landing(spark, roots[scale]), roots[scale], recommend.RECOMMEND_LANDING_SQL)

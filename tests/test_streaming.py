@@ -17,16 +17,24 @@ def _split_root(spark, root, parts=3):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for name in SCHEMAS:
         df = spark.read.schema(SCHEMAS[name]).parquet(f"{root}/{name}.parquet")
-        n = parts if name in ("order_products", "shop_events", "app_events", "rec_requests") else 1
+        n = parts if name in ("order_products", "shop_events", "app_events", "site_visits", "rec_requests") else 1
         df.repartition(n).write.mode("overwrite").parquet(f"{out}/{name}.parquet")
     return out
 
 
+def _forget_last_commit(commits):
+    """As if the stream had stopped between a batch's output and its commit."""
+    last = max((name for name in os.listdir(commits) if name.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        os.remove(f"{commits}/{name}")
+    return last
+
+
 def test_event_counts_resume_without_double_counting(spark, roots):
     root = _split_root(spark, roots["sf0.001"])
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     streams.maintain_event_counts(spark, root, folder, max_files=1)
-    streams.maintain_event_counts(spark, root, folder, max_files=1)
+    _forget_last_commit(f"{folder}/checkpoints/event_counts/commits")
     table = streams.maintain_event_counts(spark, root, folder, max_files=1)
     assert_matches(table.read(), roots["sf0.001"], prepare.UNION_EVENT_COUNTS_SQL)
 
@@ -35,8 +43,9 @@ def test_purchase_counts_resume(spark, roots):
     root = _split_root(spark, roots["sf0.001"])
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     prior = prepare.prior_orders(RawTables(spark, root).customer_orders)
-    for _ in range(2):
-        table = streams.maintain_purchase_counts(spark, root, prior, folder, max_files=1)
+    streams.maintain_purchase_counts(spark, root, prior, folder, max_files=1)
+    _forget_last_commit(f"{folder}/checkpoints/purchase_counts/commits")
+    table = streams.maintain_purchase_counts(spark, root, prior, folder, max_files=1)
     assert_matches(table.read(), roots["sf0.001"], prepare.PURCHASE_COUNTS_SQL)
 
 
@@ -45,10 +54,10 @@ def test_interaction_edges_resume(spark, roots):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     t = RawTables(spark, root)
     customers = graph.customer_vertices(batch.raw_purchase_edges(t))
-    for _ in range(2):
-        table = streams.maintain_interaction_edges(spark, root, customers,
-                                                   t.products.select("product_id"), folder,
-                                                   max_files=1)
+    products = t.products.select("product_id")
+    streams.maintain_interaction_edges(spark, root, customers, products, folder, max_files=1)
+    _forget_last_commit(f"{folder}/checkpoints/interaction_edges/commits")
+    table = streams.maintain_interaction_edges(spark, root, customers, products, folder, max_files=1)
     assert_matches(table.read(), roots["sf0.001"], graph.INTERACTION_EDGES_SQL)
 
 
@@ -60,21 +69,32 @@ def test_requests_answered_exactly_once(spark, roots):
     streams.store_served_lists(spark, f"{folder}/graph", RawTables(spark, root).products)
     streams.answer_stream(spark, root, f"{folder}/graph", folder, max_files=1)
     commits = f"{folder}/checkpoints/answers/commits"
-    last = max((name for name in os.listdir(commits) if name.isdigit()), key=int)
-    for name in (last, f".{last}.crc"):
-        os.remove(f"{commits}/{name}")
+    last = _forget_last_commit(commits)
     answers = streams.answer_stream(spark, root, f"{folder}/graph", folder, max_files=1)
     assert os.path.exists(f"{commits}/{last}")
     assert_matches(answers, roots["sf0.001"], recommend.ANSWER_REQUEST_LOG_SQL)
 
 
+def test_reminders_after_a_lost_commit(spark, roots):
+    """Visits arrive in random order, and one batch is logged twice."""
+    root = _split_root(spark, roots["sf0.001"], parts=4)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    t = RawTables(spark, root)
+    customers = graph.customer_vertices(batch.raw_purchase_edges(t))
+    streams.maintain_cart_reminders(spark, root, customers, t.products, folder, max_files=1)
+    _forget_last_commit(f"{folder}/checkpoints/reminders/commits")
+    reminders = streams.maintain_cart_reminders(spark, root, customers, t.products, folder, max_files=1)
+    assert assert_matches(reminders, roots["sf0.001"], streams.CART_REMINDERS_SQL) > 10
+
+
 def test_quarantine_resume(spark, roots):
     root = _split_root(spark, roots["sf0.001"])
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     t = RawTables(spark, root)
     customers = graph.customer_vertices(batch.raw_purchase_edges(t))
-    for _ in range(2):
-        rows = streams.quarantine_stream(spark, root, customers, t.products, folder, max_files=1)
+    streams.quarantine_stream(spark, root, customers, t.products, folder, max_files=1)
+    _forget_last_commit(f"{folder}/checkpoints/rejected_events/commits")
+    rows = streams.quarantine_stream(spark, root, customers, t.products, folder, max_files=1)
     assert_matches(rows.select("source_index", "event_ts", "visitor_id", "event", "item_id",
                                "reason"), roots["sf0.001"], quality.REJECTED_EVENTS_SQL)
     assert rows.where(F.col("reason").isNull()).count() == 0
