@@ -83,7 +83,7 @@ def landing_scores(edges: DataFrame, customers: DataFrame | None = None,
     weights always range over all purchase edges.  The buyers of a product meet
     the product's weights, and the sums of these meetings are the scores.  With
     ``best`` only that many highest scores are returned per customer.  ``weights`` are the
-    stored :func:`product_pair_weights`, if the caller has them.
+    stored :func:`product_pair_weights`, if only some products are to be scored.
     """
     scored = edges if customers is None else edges.join(
         customers.select("customer_id").distinct(), "customer_id", "left_semi")
@@ -142,11 +142,9 @@ def _with_names(df: DataFrame, vertices: DataFrame) -> DataFrame:
 
 
 def recommend_landing(edges: DataFrame, vertices: DataFrame,
-                      customers: DataFrame | None = None, k: int = LANDING_K,
-                      weights: DataFrame | None = None) -> DataFrame:
+                      customers: DataFrame | None = None, k: int = LANDING_K) -> DataFrame:
     """Top ``k`` landing products per customer by score, ties by smaller product id."""
-    scores = landing_scores(edges, customers, k, weights) if weights else best_landing_scores(edges, customers, k)
-    ranked = top_k(scores, ["customer_id"],
+    ranked = top_k(best_landing_scores(edges, customers, k), ["customer_id"],
                    [F.desc("score"), F.asc("product_id")], k)
     return _with_names(ranked, vertices).select(
         "customer_id", "rank", "product_id", "product_name", "score")

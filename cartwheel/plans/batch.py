@@ -225,9 +225,8 @@ def landing_explanations(spark: SparkSession, root: str) -> DataFrame:
     """Who and what contributes most to each product of every customer's landing list."""
     t = RawTables(spark, root)
     edges = stored_purchase_edges(t)
-    weights = cut_lineage(recommend.product_pair_weights(edges))
-    lists = recommend.recommend_landing(edges, catalog.product_vertices(t.products), weights=weights)
-    return explanations.landing_explanations(cut_lineage(lists), edges, weights)
+    lists = cut_lineage(recommend.recommend_landing(edges, catalog.product_vertices(t.products)))
+    return explanations.landing_explanations(lists, edges)
 
 
 def _both_page_requests(t: RawTables) -> DataFrame:

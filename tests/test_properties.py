@@ -313,9 +313,8 @@ def test_explanations_do_not_depend_on_how_many_neighbours_are_tried_first(spark
 
 def test_explanations_add_up_to_the_score(spark, roots):
     edges = batch.stored_purchase_edges(RawTables(spark, roots["sf0.001"]))
-    weights = recommend.product_pair_weights(edges)
     lists = recommend.recommend_landing(edges, edges.select("product_id", F.lit("").alias("product_name")).distinct())
-    everything = explanations.landing_explanations(lists, edges, weights, k=10_000)
+    everything = explanations.landing_explanations(lists, edges, k=10_000)
     sums = everything.groupBy("customer_id", "product_id", "kind", "score").agg(F.sum("contribution").alias("n"))
     assert sums.count() == 2 * lists.count()
     assert sums.where("n != score").count() == 0
