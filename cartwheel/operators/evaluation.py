@@ -54,33 +54,36 @@ def bestsellers(popularity: DataFrame, k: int = 10) -> DataFrame:
 
 
 def follow_through(answers: DataFrame, requests: DataFrame, sources: list[DataFrame]) -> DataFrame:
-    """Per page and rank, how often the product shown was viewed, added or bought before the next request."""
+    """Per page and rank, how often the product shown was viewed, added or bought before the next request.
+
+    An event belongs to the latest request that showed its product to the customer, if
+    no other request came in between.
+    """
     times = requests.select("customer_id", "requested_at").distinct()
     until = F.lead("requested_at").over(Window.partitionBy("customer_id").orderBy("requested_at"))
     spans = requests.select("request_id", "customer_id", "requested_at").join(
         times.withColumn("until", until), ["customer_id", "requested_at"]).select(
         "request_id", "requested_at", "until")
+    shown = answers.select("request_id", "page", "rank", *CP).join(spans, "request_id")
     events = reduce(DataFrame.unionByName, [
         source.where(F.col("event").isin(*KNOWN_EVENT_TYPES)).select(
             F.col("visitor_id").alias("customer_id"), F.col("item_id").alias("product_id"),
-            "event", "event_ts") for source in sources])
-    # One row per customer and product that was shown to them, so that a promoted
-    # product's many events are not joined one by one.
-    histories = (events.join(answers.select(*CP).distinct(), CP, "left_semi").groupBy(*CP)
-                 .agg(F.collect_set(F.struct("event", "event_ts")).alias("history")))
-    shown = answers.select("request_id", "page", "rank", *CP).join(spans, "request_id").join(
-        histories, CP, "left")
-
-    def happened(event: str) -> Column:
-        return F.coalesce(F.exists("history", lambda e: (
-            (e["event"] == event) & (e["event_ts"] >= F.col("requested_at"))
-            & (F.col("until").isNull() | (e["event_ts"] < F.col("until"))))), F.lit(False))
-
+            "event", F.col("event_ts").alias("at")) for source in sources])
+    # At one instant the request comes first: what happens then counts for it.
+    starts = shown.select(*CP, F.col("requested_at").alias("at"), F.struct("requested_at", "until").alias("span"),
+                          F.lit(False).alias("happened")).distinct()
+    rows = starts.unionByName(events.join(answers.select(*CP).distinct(), CP, "left_semi").withColumn(
+        "happened", F.lit(True)), allowMissingColumns=True)
+    so_far = Window.partitionBy(*CP).orderBy("at", "happened").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
     names = ("viewed", "added", "bought")
-    return shown.groupBy("page", "rank").agg(
-        F.count("*").alias("shown"),
-        *[F.count_if(happened(event)).alias(name)
-          for name, (event, _) in zip(names, EVENT_COUNTERS)])
+    followed = (rows.withColumn("span", F.max("span").over(so_far)).where(
+        F.col("happened") & F.col("span").isNotNull()
+        & (F.col("span.until").isNull() | (F.col("at") < F.col("span.until"))))
+        .groupBy(*CP, F.col("span.requested_at").alias("requested_at")).agg(*[
+            F.max(F.col("event") == event).alias(name) for name, (event, _) in zip(names, EVENT_COUNTERS)]))
+    return shown.join(followed, [*CP, "requested_at"], "left").groupBy("page", "rank").agg(
+        F.count("*").alias("shown"), *[F.count_if(name).alias(name) for name in names])
 
 
 BESTSELLERS_SQL = f"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import CART, PRIOR, VIEW
-from cartwheel.operators import (catalog, evaluation, explanations, graph, patterns, prepare, quality, recommend,
+from cartwheel.operators import (catalog, evaluation, explanations, graph, influence, patterns, prepare, quality, recommend,
                                   similarity, trends, visits)
 from cartwheel.operators.graph import Graph
 from cartwheel.session import checkpoint_edges, checkpoint_purchases, cut_lineage
@@ -319,7 +319,7 @@ def evaluate_recommendations(spark: SparkSession, root: str) -> DataFrame:
 
 def recommendation_follow_through(spark: SparkSession, root: str) -> DataFrame:
     t = RawTables(spark, root)
-    return evaluation.follow_through(answer_request_log(spark, root), t.rec_requests,
+    return evaluation.follow_through(cut_lineage(answer_request_log(spark, root)), t.rec_requests,
                                      t.event_sources())
 
 
@@ -351,6 +351,10 @@ def customer_communities(spark: SparkSession, root: str) -> DataFrame:
     return communities.customer_communities(*_similarity_of(RawTables(spark, root)))
 
 
+def customer_influence(spark: SparkSession, root: str) -> DataFrame:
+    return influence.customer_influence(*_similarity_of(RawTables(spark, root)))
+
+
 def learned_landing_model(spark: SparkSession, root: str) -> DataFrame:
     from cartwheel.operators import model
 

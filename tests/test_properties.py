@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.functions import pair_sums
-from cartwheel.operators import communities, explanations, graph, model, prepare, recommend, similarity
+from cartwheel.operators import communities, explanations, graph, influence, model, prepare, recommend, similarity
 from cartwheel.plans import batch, stored
 from cartwheel.sources import csv
 from cartwheel.sources.tables import SCHEMAS, RawTables
@@ -341,3 +341,23 @@ def test_landing_lists_do_not_depend_on_how_many_products_are_tried_first(spark,
     monkeypatch.setattr(recommend, "TRIED", tried)
     for scale in ("sf0.001", "odd"):
         assert_matches(batch.recommend_landing(spark, roots[scale]), roots[scale], recommend.RECOMMEND_LANDING_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_influence_solves_its_equation(spark, roots, scale):
+    """Against the linear system, also with customers who resemble nobody."""
+    edges = batch.stored_purchase_edges(RawTables(spark, roots[scale]))
+    customers = graph.customer_vertices(edges)
+    similar = similarity.similar_customers(similarity.jaccard_pairs(edges), 3).where("customer_id % 4 != 0")
+    found = {r.customer_id: r.influence for r in influence.customer_influence(customers, similar).collect()}
+    ids = sorted(r.customer_id for r in customers.collect())
+    place, n = {c: i for i, c in enumerate(ids)}, len(ids)
+    passed_on = np.zeros((n, n))
+    for r in similar.collect():
+        passed_on[place[r.neighbor_id], place[r.customer_id]] = r.score
+    sums = passed_on.sum(axis=0)
+    passed_on = np.where(sums > 0, passed_on / np.where(sums > 0, sums, 1), 1 / n)
+    exact = np.linalg.solve(np.eye(n) - 0.85 * passed_on, np.full(n, 0.15 / n))
+    assert (sums == 0).any() and sorted(found) == ids
+    assert np.abs(np.array([found[c] for c in ids]) / exact - 1).max() < 1e-4
+    assert sum(found.values()) == pytest.approx(1)

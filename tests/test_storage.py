@@ -5,7 +5,7 @@ import tempfile
 from cartwheel.operators import prepare
 from cartwheel.plans import stored
 from cartwheel.sources import csv, graph_store
-from cartwheel.sources.tables import RawTables
+from cartwheel.sources.tables import SCHEMAS, RawTables
 from tests.oracle import assert_matches
 
 
@@ -63,3 +63,20 @@ def test_publish_twice_changes_nothing(spark, roots):
     served = stored.publish_landing_lists(spark, root)
     from cartwheel.operators import recommend
     assert_matches(served, root, recommend.LANDING_ALL_CUSTOMERS_SQL)
+
+
+def test_one_large_log_is_read_by_many_tasks(spark, roots):
+    """A catalog beside it keeps the line breaks in its names."""
+    t, folder = RawTables(spark, roots["sf0.01"]), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    names = spark.createDataFrame([(1, "two\nlines, \"quoted\"", 3, 4)], SCHEMAS["products"])
+    for name, rows in (("order_products", t.order_products), ("products", names)):
+        rows.coalesce(1).write.options(**csv.WRITE_OPTIONS).option("header", "true").csv(f"{folder}/{name}")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        read = csv.CsvTables(spark, folder)
+        assert read.order_products.rdd.getNumPartitions() > 4
+        assert read.order_products.exceptAll(t.order_products).isEmpty()
+        assert t.order_products.exceptAll(read.order_products).isEmpty()
+        assert read.products.collect() == names.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
