@@ -34,6 +34,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.functions.columns import splittable
 from cartwheel.llm.common import stored, table
 from cartwheel.session import new_run_dir
 
@@ -65,7 +66,7 @@ def with_originals(pages: DataFrame) -> DataFrame:
         F.concat(F.lit("page "), F.col("page_id").cast("string"))))
     repeated = records.groupBy("payload_key").agg(
         F.min("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return records.join(repeated, "payload_key", "left").select(
+    return records.join(splittable(repeated), "payload_key", "left").select(
         "page_id", "url", "payload", "digest",
         F.when((F.octet_length("payload") >= MIN_REVISIT_BYTES)
                & (F.col("page_id") > F.col("original")), F.col("original")).alias("refers_to"))
