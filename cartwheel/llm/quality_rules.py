@@ -30,7 +30,7 @@ RATES = {"symbols_per_word": 0.1, "dup_line_share": 0.1, "repeat_word_share": 0.
          "chars_per_word": 0.5}
 SPREADS = 4.0
 # Groups with fewer documents borrow the limits of their language, and
-# languages with fewer those of the whole corpus.  A smaller corpus has none.
+# languages with fewer those of the whole corpus.
 MIN_GROUP = 100
 
 
@@ -93,8 +93,9 @@ def group_limits(rated: DataFrame) -> DataFrame:
 
     The limit of a measure is its median plus ``SPREADS`` times the distance
     between the 10% quantile and the median, or the measure's smallest spread.
+    Documents that fail the fixed rules say nothing about good ones and do not count.
     """
-    sketches = rated.groupBy("lang", "source").agg(
+    sketches = rated.where(~F.col("base_failed")).groupBy("lang", "source").agg(
         F.count("*").alias("n"),
         *[F.kll_sketch_agg_double(F.col(m).cast("double")).alias(m) for m in RATES])
 
@@ -113,8 +114,7 @@ def group_limits(rated: DataFrame) -> DataFrame:
     lang = limits(merged("lang"), "by_lang", "lang")
     whole = limits(merged(), "whole")
     chosen = F.when(F.col("own.n") >= MIN_GROUP, F.col("own")).when(
-        F.col("by_lang.n") >= MIN_GROUP, F.col("by_lang")).when(
-        F.col("whole.n") >= MIN_GROUP, F.col("whole"))
+        F.col("by_lang.n") >= MIN_GROUP, F.col("by_lang")).otherwise(F.col("whole"))
     return (own.join(lang, F.col("own_lang").eqNullSafe(F.col("by_lang_lang")))
             .join(F.broadcast(whole))  # one row
             .select(F.col("own_lang").alias("limit_lang"), F.col("own_source").alias("limit_source"),

@@ -38,6 +38,12 @@ def test_limits_follow_the_language(spark):
     assert rejected == [120]
 
 
+def test_a_small_corpus_has_limits_too(spark):
+    for size in (10, 99, 100):
+        docs = documents(spark, [prose(100, i) for i in range(size)] + [prose(100, 999).replace(" ", "| ")])
+        assert [r.doc_id for r in quality_verdicts(docs).where("not kept").collect()] == [size]
+
+
 def test_filter_keeps_columns_and_rows(spark):
     docs = documents(spark, ODD, [None, "en"] * 6)
     kept = keep_good(docs)
