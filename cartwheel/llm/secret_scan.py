@@ -17,6 +17,8 @@ an empty result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +50,28 @@ REACH = 200
 SPANS = "array<struct<start:int,rank:int,end:int>>"
 
 
+# A fold copies its list at every element, so long lists are folded in slices of this length.
+SLICE = 256
+
+
+def _fold_slices(items: Column, results: str, fold: Callable[[Column, Column], Column], field: str) -> Column:
+    """The ``field`` of ``fold(at, slice)`` for each slice of ``items``, as an array of type ``results``.
+
+    Each slice starts at the position ``at`` in the text where the one before it ended.
+    """
+    def over(bound: Column) -> Column:
+        def step(a: Column, i: Column) -> Column:
+            part = F.slice(bound, i * SLICE + 1, F.lit(SLICE))
+            return bind(bind(part, lambda p: fold(a["at"], p)), lambda done: F.struct(
+                done["at"].alias("at"), F.concat(a["results"], F.array(done[field])).alias("results")))
+
+        slices = F.sequence(F.lit(0), F.floor(F.size(bound) / SLICE).cast("int"))
+        return F.aggregate(slices, F.struct(F.lit(0).alias("at"), F.array().cast(results).alias("results")), step,
+                           lambda a: a["results"])
+
+    return bind(items, over)
+
+
 def _spans(text: Column, kind: str) -> Column:
     """The kind's matches as structs (start, rank of the kind, end), in text order."""
     pattern, group, least = (STRONG | WEAK)[kind]
@@ -57,7 +81,6 @@ def _spans(text: Column, kind: str) -> Column:
         F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.length).alias("size"),
         F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), F.length)
         .alias("value"))
-    state = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
 
     def step(a: Column, m: Column) -> Column:
         start = a["at"] + m["before"]
@@ -67,8 +90,11 @@ def _spans(text: Column, kind: str) -> Column:
             m["value"] >= least, F.concat(a["spans"], F.array(span))).otherwise(a["spans"])
             .alias("spans"))
 
-    return F.when(text.rlike(pattern), F.aggregate(found, state, step)["spans"]).otherwise(
-        F.array().cast(SPANS))
+    def fold(at: Column, matches: Column) -> Column:
+        return F.aggregate(matches, F.struct(at.alias("at"), F.array().cast(SPANS).alias("spans")), step)
+
+    spans = F.flatten(_fold_slices(found, f"array<{SPANS}>", fold, "spans"))
+    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(SPANS))
 
 
 def _role(rank: Column) -> Column:
@@ -159,17 +185,21 @@ def _masked(text: Column, spans: Column) -> Column:
     """``text`` with every span, or run of overlapping spans, replaced by its kind."""
     name = F.array(*[F.lit(f"[{k}]") for k in KINDS])
 
-    def step(a: Column, s: Column) -> Column:
-        piece = F.array(F.substring(text, a["at"] + 1, s["start"] - a["at"]),
-                        F.get(name, s["rank"]))
-        return F.struct(
-            F.greatest(a["at"], s["end"]).alias("at"),
-            F.when(s["start"] >= a["at"], F.concat(a["pieces"], piece)).otherwise(a["pieces"])
-            .alias("pieces"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("pieces"))
-    return F.aggregate(spans, start, step, lambda a: F.concat(
-        F.array_join(a["pieces"], ""), F.substring(text, a["at"] + 1, F.length(text))))
+    def fold(base: Column, part: Column) -> Column:
+        # Cut once from the whole text, as finding a position means counting from its start.
+        last = F.coalesce(F.get(part, F.size(part) - 1)["start"], base)
+        return bind(F.substring(text, base + 1, last - base), lambda cut: F.aggregate(
+            part, F.struct(base.alias("at"), F.array().cast("array<string>").alias("pieces")),
+            lambda a, s: F.struct(
+                F.greatest(a["at"], s["end"]).alias("at"),
+                F.when(s["start"] >= a["at"], F.concat(a["pieces"], F.array(
+                    F.substring(cut, a["at"] - base + 1, s["start"] - a["at"]), F.get(name, s["rank"]))))
+                .otherwise(a["pieces"]).alias("pieces")),
+            lambda a: F.struct(a["at"].alias("at"), F.array_join(a["pieces"], "").alias("masked"))))
+
+    end = F.array_max(F.transform(spans, lambda s: s["end"]))
+    return F.concat(F.array_join(_fold_slices(spans, "array<string>", fold, "masked"), ""),
+                    F.substring(text, end + 1, F.length(text)))
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 import hashlib
 import re
+import time
 
 from cartwheel.llm.secret_scan import mask_secrets, secret_spans
 from tests.llm.samples import documents, prose
@@ -53,3 +54,16 @@ def test_masking_removes_every_span_and_nothing_else(spark):
     assert {r.doc_id: r.text for r in masked.collect()} == {
         0: "é [access] and [endpoint]", 1: None, 2: "plain text", 3: "", 4: "[assign] end"}
     assert mask_secrets(docs.limit(0)).count() == 0
+
+
+def test_a_text_with_very_many_secrets_takes_seconds(spark):
+    """Slices of the list of matches join without a gap, and time grows with their number only."""
+    n = 100_000
+    text = "é token=abcdef1 " * n
+    docs = documents(spark, [text])
+    began = time.monotonic()
+    row = secret_spans(docs).first()
+    assert row.n_assign == n
+    assert row.base_sha256 == hashlib.sha256(expected(text).encode()).hexdigest()
+    assert mask_secrets(docs).first().text == "é [assign] " * n
+    assert time.monotonic() - began < 120
