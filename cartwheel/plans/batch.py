@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import CART, PRIOR, VIEW
-from cartwheel.operators import (catalog, evaluation, explanations, graph, influence, patterns, prepare, quality, recommend,
+from cartwheel.operators import (catalog, evaluation, explanations, forecast, graph, influence, patterns, prepare, quality, recommend,
                                   similarity, trends, visits)
 from cartwheel.operators.graph import Graph
 from cartwheel.session import checkpoint_edges, checkpoint_purchases, cut_lineage
@@ -363,6 +363,12 @@ def learned_landing_model(spark: SparkSession, root: str) -> DataFrame:
                                        catalog.product_vertices(t.products))
 
 
+def reorder_forecast(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return forecast.reorder_forecast(raw_order_lines(t), t.customer_orders, t.order_products,
+                                     raw_purchase_edges(t))
+
+
 # Profiles
 
 
