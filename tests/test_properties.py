@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.functions import pair_sums
+from cartwheel.functions import baskets, pair_sums
 from cartwheel.operators import communities, explanations, graph, influence, model, prepare, recommend, similarity
 from cartwheel.plans import batch, stored
 from cartwheel.sources import csv
@@ -35,6 +35,24 @@ def test_pair_sums_equal_the_matrix_product(spark, monkeypatch):
     assert {(r.left_id, r.right_id) for r in upper} == {k for k in expected if k[0] < k[1]}
 
 
+@pytest.mark.parametrize("cells", [7, 2_000_000])
+def test_best_neighbours_from_blocks_equal_those_of_all_pairs(spark, monkeypatch, cells):
+    """Made-up baskets with many equal scores and copies, some of the customers only."""
+    monkeypatch.setattr(baskets, "CELLS", cells)
+    monkeypatch.setattr(similarity, "POPULAR", 5)
+    rng = np.random.default_rng(5)
+    held = {c: set(rng.integers(0, 30, rng.integers(1, 9)).tolist()) if c % 5 else {1, 2, 29} for c in range(90)}
+    edges = spark.createDataFrame([(c, p) for c, x in held.items() for p in x], "customer_id long, product_id long")
+    some = spark.createDataFrame([(c,) for c in range(0, 90, 2)], "customer_id long")
+    expected = set()
+    for c in range(0, 90, 2):
+        scores = sorted((-len(held[c] & x) / len(held[c] | x), n) for n, x in held.items() if n != c)
+        expected |= {(c, i + 1, n, -s) for i, (s, n) in enumerate(scores[:3]) if -s >= 0.1}
+    pairs = similarity.jaccard_pairs(edges, 0.1, some, best=3)
+    assert {tuple(r) for r in similarity.similar_customers(pairs, 3).collect()} == expected
+    assert pairs.count() < similarity.jaccard_pairs(edges, 0.1, some).count()
+
+
 @pytest.mark.parametrize("list_size", [5, 2000])
 def test_popular_products_in_several_lists_give_the_same_answers(spark, roots, monkeypatch, list_size):
     monkeypatch.setattr(pair_sums, "LIST_SIZE", list_size)
