@@ -35,6 +35,14 @@ def test_pair_sums_equal_the_matrix_product(spark, monkeypatch):
     assert {(r.left_id, r.right_id) for r in upper} == {k for k in expected if k[0] < k[1]}
 
 
+def test_products_of_lists_stay_small():
+    """Made up: long lists with few common members."""
+    lists = [(np.arange(i * 1000, i * 1000 + 2000), None) * 2 for i in range(30)]
+    portions = list(pair_sums._products(iter(lists)))
+    assert sum(map(len, portions)) == 30
+    assert max(len(np.unique([x[0] for x in p])) ** 2 for p in portions) <= pair_sums.MAX_CELLS
+
+
 @pytest.mark.parametrize("cells", [7, 2_000_000])
 def test_best_neighbours_from_blocks_equal_those_of_all_pairs(spark, monkeypatch, cells):
     """Made-up baskets with many equal scores and copies, some of the customers only."""
