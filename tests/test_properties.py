@@ -61,6 +61,25 @@ def test_best_neighbours_from_blocks_equal_those_of_all_pairs(spark, monkeypatch
     assert pairs.count() < similarity.jaccard_pairs(edges, 0.1, some).count()
 
 
+def test_co_purchasers_from_blocks_equal_those_of_all_pairs(spark, monkeypatch):
+    """Made-up purchases, a few pairs counted at a time and no row sent on to be added up."""
+    monkeypatch.setattr(baskets, "CELLS", 7)
+    monkeypatch.setattr(similarity, "POPULAR", 5)
+    rng = np.random.default_rng(8)
+    held = rng.integers(1, 9, (60, 30)) * (rng.random((60, 30)) < 0.1)
+    edges = spark.createDataFrame([(int(c), int(p), int(held[c, p])) for c, p in zip(*np.nonzero(held))],
+                                  "customer_id long, product_id long, total_order long")
+    some = spark.createDataFrame([(c,) for c in range(0, 60, 2)], "customer_id long")
+    shared, weight = (held > 0).astype(int) @ (held > 0).T, (held > 0) @ held.T
+    expected = {(c, n, shared[c, n], weight[c, n]) for c, n in zip(*np.nonzero(shared)) if c != n and c % 2 == 0}
+    found = similarity.co_purchasers(edges, some)
+    assert {tuple(r) for r in found.collect()} == expected
+    assert "left_id" not in found._jdf.queryExecution().toString()
+    closest = {c: sorted((-w, n) for a, n, _, w in expected if a == c)[:4] for c in range(0, 60, 2)}
+    assert {tuple(r) for r in similarity.closest_purchasers(edges, some, 4).collect()} == {
+        (c, n, -w) for c, near in closest.items() for w, n in near}
+
+
 @pytest.mark.parametrize("list_size", [5, 2000])
 def test_popular_products_in_several_lists_give_the_same_answers(spark, roots, monkeypatch, list_size):
     monkeypatch.setattr(pair_sums, "LIST_SIZE", list_size)
