@@ -35,6 +35,24 @@ def test_pair_sums_equal_the_matrix_product(spark, monkeypatch):
     assert {(r.left_id, r.right_id) for r in upper} == {k for k in expected if k[0] < k[1]}
 
 
+def test_best_sums_from_blocks_equal_the_matrix_product(spark, monkeypatch):
+    """Made-up numbers with equal sums; every left id has all its sums in one place."""
+    monkeypatch.setattr(pair_sums, "BLOCK_IDS", 4)
+    monkeypatch.setattr(pair_sums, "SOME_IDS", 2)
+    rng = np.random.default_rng(4)
+    left, right, more = (rng.integers(0, 3, size) for size in ((9, 50), (9, 6), (50, 6)))
+    left = left > 0
+    rows = [[(*map(int, at), int(m[at])) for at in zip(*np.nonzero(m))] for m in (left, right, -more)]
+    edges, weights, also = (spark.createDataFrame(x, f"{names}, weight long") for x, names in zip(
+        rows, ("group long, left_id long", "group long, right_id long", "left_id long, right_id long")))
+    sums = left.T.astype(int) @ right - more
+    expected = {(i, r, sums[i, r]) for i in range(50) if left[:, i].any()
+                for r in np.argsort(-sums[i], kind="stable")[:2].tolist() if sums[i, r] > 0}
+    found = pair_sums.best_of_few(edges.drop("weight"), weights, also.join(edges, "left_id", "left_semi"),
+                                  list(range(6)), 2)
+    assert {tuple(r) for r in found.collect()} == expected
+
+
 def test_products_of_lists_stay_small():
     """Made up: long lists with few common members."""
     lists = [(np.arange(i * 1000, i * 1000 + 2000), None) * 2 for i in range(30)]
