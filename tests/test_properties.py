@@ -37,8 +37,8 @@ def test_pair_sums_equal_the_matrix_product(spark, monkeypatch):
 
 def test_best_sums_from_blocks_equal_the_matrix_product(spark, monkeypatch):
     """Made-up numbers with equal sums; every left id has all its sums in one place."""
-    monkeypatch.setattr(pair_sums, "BLOCK_IDS", 4)
-    monkeypatch.setattr(pair_sums, "SOME_IDS", 2)
+    monkeypatch.setattr(pair_sums, "BLOCK_SUMS", 24)
+    monkeypatch.setattr(pair_sums, "SOME_SUMS", 12)
     rng = np.random.default_rng(4)
     left, right, more = (rng.integers(0, 3, size) for size in ((9, 50), (9, 6), (50, 6)))
     left = left > 0
