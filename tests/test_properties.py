@@ -98,6 +98,14 @@ def test_co_purchasers_from_blocks_equal_those_of_all_pairs(spark, monkeypatch):
         (c, n, -w) for c, near in closest.items() for w, n in near}
 
 
+def test_baskets_reach_comparisons_in_rows_of_their_own(spark):
+    """Rows that hold a whole block of baskets would fill the memory of a task."""
+    edges = spark.createDataFrame([(c, p, 1) for c in range(9) for p in range(c, 9)],
+                                  "customer_id long, product_id long, total_order long")
+    for pairs in (similarity.jaccard_pairs(edges, 0.1), similarity.co_purchasers(edges)):
+        assert "collect_list" not in pairs._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("list_size", [5, 2000])
 def test_popular_products_in_several_lists_give_the_same_answers(spark, roots, monkeypatch, list_size):
     monkeypatch.setattr(pair_sums, "LIST_SIZE", list_size)
