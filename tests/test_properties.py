@@ -1,6 +1,7 @@
 """Laws, brute-force comparisons and skew cases that the reference SQL cannot state."""
 
 import tempfile
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -61,6 +62,21 @@ def test_products_of_lists_stay_small():
     assert max(len(np.unique([x[0] for x in p])) ** 2 for p in portions) <= pair_sums.MAX_CELLS
 
 
+def test_many_lists_with_few_right_ids_take_little_memory(monkeypatch):
+    """Made up: the lists have no left id in common, so that all of them together are wide and long."""
+    monkeypatch.setattr(pair_sums, "FACTOR_CELLS", 100_000)
+    few = np.arange(2)
+    lists = [(np.arange(i * 10, i * 10 + 10), np.ones(10), few, np.ones(2)) for i in range(1000)]
+    tracemalloc.start()
+    try:
+        met = sum(len(row[1]) for parts in pair_sums._products(iter(lists))
+                  for row in pair_sums._multiplied(parts, False, False))
+        assert met == 20_000
+        assert tracemalloc.get_traced_memory()[1] < 10_000_000
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("cells", [7, 2_000_000])
 def test_best_neighbours_from_blocks_equal_those_of_all_pairs(spark, monkeypatch, cells):
     """Made-up baskets with many equal scores and copies, some of the customers only."""
