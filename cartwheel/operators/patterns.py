@@ -24,17 +24,17 @@ LEAST_PRODUCTS = 3
 FIRST_PRODUCTS = 32
 
 
-def _single(held: DataFrame) -> DataFrame:
-    """Every holder's paths of one product and the place where they end at the earliest."""
-    return held.groupBy("holder", F.array("product_id").alias("items")).agg(F.min("place").alias("end"))
-
-
 def _grown(paths: DataFrame, held: DataFrame, on: list[str]) -> DataFrame:
-    """``paths`` with one more product, which lies behind their end."""
+    """``paths`` with one more product, which lies behind their end.
+
+    A holder has one row per path and one per product, so every longer path is made once
+    and nothing has to be grouped, however many paths there are.
+    """
+    later = F.filter("places", lambda place: place > F.col("end"))
     return (paths.join(held, on)
-            .where((F.col("place") > F.col("end")) & ~F.array_contains("items", F.col("product_id")))
-            .groupBy("holder", F.concat("items", F.array("product_id")).alias("items"))
-            .agg(F.min("place").alias("end")))
+            .where((F.col("last") > F.col("end")) & ~F.array_contains("items", F.col("product_id")))
+            .select("holder", F.concat("items", F.array("product_id")).alias("items"),
+                    F.array_min(later).alias("end")))
 
 
 def _counted(paths: DataFrame) -> DataFrame:
@@ -46,8 +46,11 @@ def _order() -> list[Column]:
 
 
 def _shortest(held: DataFrame, least: int) -> DataFrame:
-    """Every holder's paths of ``LEAST_PRODUCTS`` products, leaving out what fewer than ``least`` follow."""
-    paths = _single(held)
+    """Every holder's paths of ``LEAST_PRODUCTS`` products and the places where they end at the earliest.
+
+    Paths that fewer than ``least`` holders follow are left out on the way.
+    """
+    paths = held.select("holder", F.array("product_id").alias("items"), F.array_min("places").alias("end"))
     for length in range(2, LEAST_PRODUCTS + 1):
         paths = _grown(paths, held, ["holder"])
         if least > 1 and length < LEAST_PRODUCTS:
@@ -76,8 +79,9 @@ def common_paths(held: DataFrame, k: int) -> DataFrame:
     ``held`` has ``holder``, ``product_id`` and ``place``.  Ties go to fewer products, then
     to the smaller ids from first to last.
     """
-    held = cut_lineage(held.select("holder", "product_id", "place").distinct())
-    products = cut_lineage(held.groupBy("product_id").agg(F.countDistinct("holder").alias("holders")))
+    held = cut_lineage(held.groupBy("holder", "product_id").agg(
+        F.collect_set("place").alias("places"), F.max("place").alias("last")))
+    products = cut_lineage(held.groupBy("product_id").agg(F.count("holder").alias("holders")))
     least = _least_holders(held, products, k)
     held = cut_lineage(held.join(products.where(F.col("holders") >= least), "product_id", "left_semi"))
     paths = cut_lineage(_shortest(held, least))

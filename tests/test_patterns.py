@@ -70,6 +70,15 @@ def test_sequences_are_the_best_of_all_ways(spark, n, products, largest, k):
     assert [tuple(r) for r in found] == best(counts, k)
 
 
+def test_longer_paths_are_not_grouped(spark):
+    """Grouping would hold all paths of a task's holders in memory, far more than their purchases."""
+    held = spark.createDataFrame([(1, 5, [1, 3], 3), (1, 6, [2], 2), (1, 7, [3], 3)],
+                                 "holder bigint, product_id bigint, places array<bigint>, last bigint")
+    paths = patterns._shortest(held, 1)
+    assert "Aggregate" not in paths._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in paths.collect()] == [(1, [5, 6, 7], 3)]
+
+
 def test_nothing_in_common(spark):
     rows = lines(spark, [(1, 1, 0, 5), (2, 1, 1, 6)])
     catalog = spark.range(10).withColumnRenamed("id", "product_id")
