@@ -192,7 +192,7 @@ def test_a_hot_seed_is_split_in_the_final_plan(spark):
     try:
         for key, value in low.items():
             spark.conf.set(key, value)
-        for query in (batch.seed_peers, batch.recommend_view, batch.rejected_event_rows):
+        for query in (batch.seed_peers, batch.recommend_view, batch.rejected_event_rows, batch.interaction_edges):
             df = query(spark, root)
             df.collect()
             assert "skew=true" in df._jdf.queryExecution().executedPlan().toString(), query.__name__
